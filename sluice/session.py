@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,18 +32,20 @@ def build_session(master: str | None = None, app_name: str = "sluice",
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The shared checkpoint folder (``spark.checkpoint.dir``).
 
     Job outputs that cut lineage, streaming checkpoints and intermediate tables
-    live here.  A missing setting is an error: a machine-local folder would
-    not survive the loss of an executor.
+    live here.  On a cluster a missing setting is an error, since a
+    machine-local folder would not survive the loss of an executor; a
+    single-machine session (``local`` master) gets a fresh temporary folder.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    spark.sparkContext.setCheckpointDir(d)
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        d = tempfile.mkdtemp(prefix="sluice-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 

@@ -32,11 +32,25 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of stored broker records as a stream of new files."""
+    """Read stored broker records as a stream of new files.
+
+    ``path`` may be a folder of record files or a single file; a single file
+    is addressed through a one-match glob, since a file stream watches a
+    folder.
+    """
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(_stream_glob(spark, path))
+
+
+def _stream_glob(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
 
 
 def kafka_options(servers: str, topic: str | None, start_time: str | None = None,
