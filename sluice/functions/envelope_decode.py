@@ -113,6 +113,7 @@ class EnvelopeDecoder:
         self.required = required
         self.defaults = defaults or {}
         self.p = prefix
+        self._stages: dict[str, list[list[Column]]] = {}
         self.objects: list[_Obj] = []
         self.leaves: list[_Leaf] = []
         self._index(root, ())
@@ -156,11 +157,25 @@ class EnvelopeDecoder:
         ``has_<object>`` flag per nested object, and, in strict mode, the
         ``__dec_code`` and ``__dec_trace`` columns; in lenient mode
         ``__dec_keep``.  Intermediate columns are dropped.
+
+        The column expressions depend only on the schema and the text column,
+        so they are built once per decoder and reused for every input.
         """
+        stages = self._stages.get(text_col)
+        if stages is None:
+            stages = self._build(text_col)
+            self._stages[text_col] = stages
+        for cols in stages:
+            df = df.select("*", *cols)
+        keep = [c for c in df.columns if not c.startswith(self.p) or c in self._outputs()]
+        return df.select(*[F.col(f"`{c}`") for c in keep])
+
+    def _build(self, text_col: str) -> list[list[Column]]:
         v = self._c("v")
         text = F.col(text_col)
+        stages = []
         # Stage 1: one parse per message.
-        df = df.withColumn(v, self.parse(text))
+        stages.append([self.parse(text).alias(v)])
         # Stage 2: object nodes as maps (for key sets), every node as a variant.
         s2 = []
         for o in self.objects:
@@ -172,7 +187,7 @@ class EnvelopeDecoder:
                 s2.append(F.col(v).alias(o.col + "n"))
         for lf in self.leaves:
             s2.append(F.try_variant_get(F.col(v), _json_path(lf.path), "variant").alias(lf.col + "n"))
-        df = df.select("*", *s2)
+        stages.append(s2)
         # Stage 3: token kinds of leaves and of array elements.
         s3 = []
         for lf in self.leaves:
@@ -180,7 +195,7 @@ class EnvelopeDecoder:
             if lf.node.kind == "strings":
                 elems = F.try_variant_get(F.col(lf.col + "n"), "$", "array<variant>")
                 s3.append(F.transform(elems, lambda e: F.schema_of_variant(e)).alias(lf.col + "ek"))
-        df = df.select("*", *s3)
+        stages.append(s3)
         # Stage 4: integer values, per-leaf verdicts, the optional second parse.
         s4 = []
         need_text = []
@@ -204,8 +219,8 @@ class EnvelopeDecoder:
         for c in need_text:
             need = need | F.coalesce(c, F.lit(False))
         s4.append(F.when(need & F.col(v).isNotNull(), self.quoted(text)).alias(self._c("v2")))
-        df = df.select("*", *s4)
-        # Stage 5: string values, flags and the verdict.
+        stages.append(s4)
+        # Stage 5: string values, flags and the offending paths.
         out = []
         v2 = F.col(self._c("v2"))
         for lf in self.leaves:
@@ -223,14 +238,12 @@ class EnvelopeDecoder:
                     F.try_variant_get(n, "$", "array<string>"))
             out.append(val.alias(lf.node.name))
         for o in self.objects[1:]:
-            out.append(F.col(o.col + "m").isNotNull().alias("has_" + o.path[-1].lower()
-                                                           if o.path[-1] != "ChangeEventHeader"
-                                                           else "has_header"))
-        lists = self._verdict_lists(text)
-        df = df.select("*", *out, *lists)
-        df = self._verdict(df, text)
-        keep = [c for c in df.columns if not c.startswith(self.p) or c in self._outputs()]
-        return df.select(*[F.col(f"`{c}`") for c in keep])
+            name = "has_header" if o.path[-1] == "ChangeEventHeader" else "has_" + o.path[-1].lower()
+            out.append(F.col(o.col + "m").isNotNull().alias(name))
+        stages.append(out + self._verdict_lists(text))
+        # Stage 6 and 7: the verdict.
+        stages.extend(self._verdict(text))
+        return stages
 
     def _outputs(self) -> tuple[str, ...]:
         if self.strict:
@@ -306,24 +319,23 @@ class EnvelopeDecoder:
             cols.append(F.array_sort(F.concat(*unknown)).alias(self._c("unknown")))
         return cols
 
-    def _verdict(self, df: DataFrame, text: Column) -> DataFrame:
+    def _verdict(self, text: Column) -> list[list[Column]]:
         parsed = F.col(self._c("parsed"))
         mismatches = F.col(self._c("mismatch"))
         missing = F.col(self._c("missing"))
         root_is_obj = F.col(self.objects[0].col + "m").isNotNull()
         if not self.strict:
             keep = parsed & root_is_obj & (F.size(mismatches) == 0) & (F.size(missing) == 0)
-            return df.withColumn(self._c("keep"), F.coalesce(keep, F.lit(False)))
+            return [[F.coalesce(keep, F.lit(False)).alias(self._c("keep"))]]
         unknowns = F.col(self._c("unknown"))
         code = (F.when(text.isNull(), F.lit("NULL_VALUE"))
                 .when(~parsed, F.lit("MALFORMED_JSON"))
                 .when(F.size(unknowns) > 0, F.lit("UNKNOWN_FIELD"))
                 .when(F.size(mismatches) > 0, F.lit("TYPE_MISMATCH"))
                 .when(F.size(missing) > 0, F.lit("MISSING_REQUIRED")))
-        df = df.withColumn(self._c("code"), code)
         c = F.col(self._c("code"))
         trace = (F.when(c == "UNKNOWN_FIELD", unknowns)
                  .when(c == "TYPE_MISMATCH", mismatches)
                  .when(c == "MISSING_REQUIRED", missing)
                  .when(c.isNotNull(), F.array().cast("array<string>")))
-        return df.withColumn(self._c("trace"), trace)
+        return [[code.alias(self._c("code"))], [trace.alias(self._c("trace"))]]

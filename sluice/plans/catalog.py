@@ -355,7 +355,8 @@ def facility_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def facility_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "facility_state_stream")
     s = src.read_log_stream(spark, src.table_path(data_dir, "change_log"))
-    stream.facility_state_stream(s, f"{base}/state", f"{base}/checkpoint")
+    stream.facility_state_stream(s, f"{base}/state", f"{base}/checkpoint",
+                                 partitions=spark.sparkContext.defaultParallelism)
     return stream.read_versioned(spark, f"{base}/state").select(*stream.STATE_COLUMNS)
 
 
@@ -510,7 +511,8 @@ def validate_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the validate-and-route job over the whole input topic; return what it published."""
     base = run_dir(spark, "validate_and_route")
     s = src.read_log_stream(spark, src.table_path(data_dir, "change_log"))
-    stream.validate_and_route_stream(s, f"{base}/out", f"{base}/checkpoint")
+    stream.validate_and_route_stream(s, f"{base}/out", f"{base}/checkpoint",
+                                     partitions=spark.sparkContext.defaultParallelism)
     return spark.read.parquet(f"{base}/out").select("topic", "key", "value")
 
 
@@ -538,7 +540,8 @@ def lenient_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def lenient_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "lenient_ingest_stream")
     s = src.read_log_stream(spark, src.table_path(data_dir, "change_log"))
-    stream.lenient_ingest_stream(s, f"{base}/table", f"{base}/checkpoint")
+    stream.lenient_ingest_stream(s, f"{base}/table", f"{base}/checkpoint",
+                                 partitions=spark.sparkContext.defaultParallelism)
     return spark.read.parquet(f"{base}/table")
 
 

@@ -45,9 +45,22 @@ def file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: str | Non
     return _run(w, path, available_now)
 
 
-def validate_and_route_stream(log_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
+def spread(stream: DataFrame, partitions: int | None) -> DataFrame:
+    """Spread each micro-batch over ``partitions`` tasks.
+
+    Decoding is CPU-bound; when a batch arrives in fewer splits than the
+    cluster has cores (one large file, few broker partitions) a round-robin
+    repartition lets every core decode.  Kafka sources can do the same
+    without a shuffle through their ``minPartitions`` option.
+    """
+    return stream.repartition(partitions) if partitions else stream
+
+
+def validate_and_route_stream(log_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
+                              partitions: int | None = None):
     """Validate and route a log stream into a folder per topic (one read serves both topics)."""
-    return file_sink(validate_and_route(log_stream), out_path, checkpoint, "topic", available_now)
+    return file_sink(validate_and_route(spread(log_stream, partitions)), out_path, checkpoint, "topic",
+                     available_now)
 
 
 def filter_and_rekey_stream(log_stream: DataFrame, out_path: str, checkpoint: str, needle: str = "india",
@@ -56,8 +69,9 @@ def filter_and_rekey_stream(log_stream: DataFrame, out_path: str, checkpoint: st
     return file_sink(kept, f"{out_path}/topic={output_topic}", checkpoint, None, available_now)
 
 
-def lenient_ingest_stream(log_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
-    flat, _ = lenient_ingest(log_stream)
+def lenient_ingest_stream(log_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
+                          partitions: int | None = None):
+    flat, _ = lenient_ingest(spread(log_stream, partitions))
     return file_sink(flat, out_path, checkpoint, None, available_now)
 
 
@@ -166,7 +180,8 @@ STATE_COLUMNS = ["facility_id", *[snake_case(n) for n in PAYLOAD_FIELDS if n !=
                  "replay_id", "event_time", "change_type", "deleted", "n_events"]
 
 
-def facility_state_stream(log_stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
+def facility_state_stream(log_stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
+                          partitions: int | None = None):
     """Current facility state maintained from a change-event stream.
 
     Re-delivered records are dropped by a watermarked de-duplication; each
@@ -175,7 +190,7 @@ def facility_state_stream(log_stream: DataFrame, table_path: str, checkpoint: st
     timestamp, partition, offset) wins and event counts add up.
     """
     spark = log_stream.sparkSession
-    decoded = decode_strict(with_message_text(log_stream))
+    decoded = decode_strict(with_message_text(spread(log_stream, partitions)))
     ev = (decoded.filter(F.col("error").isNull() & F.col("has_payload") & F.col("FacilityID").isNotNull()
                          & (F.col("FacilityID") != "") & F.col("replayId").isNotNull())
           .select("topic", "partition", "offset", "timestamp", *PAYLOAD_FIELDS, "replayId", "changeType")
