@@ -16,6 +16,7 @@ def spark():
     s = build_session("local[4]", app_name="sluice-tests", extra={
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
+        "spark.sql.debug.maxToStringFields": "100000",
     })
     s.sparkContext.setLogLevel("ERROR")
     s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
