@@ -59,7 +59,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def change_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return src.with_message_text(log_table(spark, data_dir, "change_log"))
+    """Change-log records as text with their broker position; raw bytes are not carried along."""
+    log = src.with_message_text(log_table(spark, data_dir, "change_log"))
+    return log.select("topic", "partition", "offset", "timestamp", "original")
 
 
 def strict(spark: SparkSession, data_dir: str) -> DataFrame:
