@@ -185,9 +185,14 @@ class EnvelopeDecoder:
                 s2.append(F.try_variant_get(F.col(v), jp, "variant").alias(o.col + "n"))
             else:
                 s2.append(F.col(v).alias(o.col + "n"))
-        for lf in self.leaves:
-            s2.append(F.try_variant_get(F.col(v), _json_path(lf.path), "variant").alias(lf.col + "n"))
+            leaves = [c for c in o.node.children if c.kind != "object"]
+            if leaves:
+                fields = ", ".join(f"`{c.name}`: variant" for c in leaves)
+                s2.append(F.try_variant_get(F.col(v), jp, f"struct<{fields}>").alias(o.col + "s"))
         stages.append(s2)
+        # Leaves as variants: one struct cast per object instead of one lookup per leaf.
+        parents = {lf.col: self._obj(lf.path[:-1]) for lf in self.leaves}
+        stages.append([F.col(parents[lf.col].col + "s")[lf.node.name].alias(lf.col + "n") for lf in self.leaves])
         # Stage 3: token kinds of leaves and of array elements.
         s3 = []
         for lf in self.leaves:
