@@ -21,6 +21,7 @@ drops the messages it cannot map.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +84,19 @@ def _is_number(kind: Column) -> Column:
     return kind.isNotNull() & ~(kind.isin("STRING", "BOOLEAN", "VOID") | _is_container(kind))
 
 
+@lru_cache(maxsize=None)
+def _kind_is_container(name: str) -> Column:
+    """``_is_container`` for a named kind column, as one SQL expression."""
+    return F.expr(f"startswith(`{name}`, 'OBJECT') OR startswith(`{name}`, 'ARRAY')")
+
+
+@lru_cache(maxsize=None)
+def _kind_is_number(name: str) -> Column:
+    """``_is_number`` for a named kind column, as one SQL expression."""
+    return F.expr(f"`{name}` IS NOT NULL AND NOT (`{name}` IN ('STRING', 'BOOLEAN', 'VOID') "
+                  f"OR startswith(`{name}`, 'OBJECT') OR startswith(`{name}`, 'ARRAY'))")
+
+
 def _nullish(node: Column) -> Column:
     """Absent from the document, or JSON null."""
     return node.isNull() | F.is_variant_null(node)
@@ -212,8 +226,8 @@ class EnvelopeDecoder:
                 val, bad = self._integer(lf, n, k)
                 s4 += [val.alias(lf.col + "v"), bad.alias(lf.col + "bad")]
             elif kind == "string":
-                s4.append(_is_container(k).alias(lf.col + "bad"))
-                need_text.append(_is_number(k))
+                s4.append(_kind_is_container(lf.col + "k").alias(lf.col + "bad"))
+                need_text.append(_kind_is_number(lf.col + "k"))
             else:
                 ek = F.col(lf.col + "ek")
                 wrong = F.exists(ek, lambda e: _is_container(e))
@@ -235,7 +249,7 @@ class EnvelopeDecoder:
             if lf.node.kind in _INT_TYPES:
                 val = F.col(lf.col + "v")
             elif lf.node.kind == "string":
-                val = F.when(_is_number(k), F.try_variant_get(v2, jp, "string")).otherwise(
+                val = F.when(_kind_is_number(lf.col + "k"), F.try_variant_get(v2, jp, "string")).otherwise(
                     F.try_variant_get(n, "$", "string"))
             else:
                 has_num = F.coalesce(F.exists(F.col(lf.col + "ek"), lambda e: _is_number(e)), F.lit(False))
@@ -263,9 +277,9 @@ class EnvelopeDecoder:
         if self.strict:
             # integers, digit strings, fractions truncated toward zero; '' is null
             val = (F.when(k == "STRING", F.when(s == "", F.lit(None)).otherwise(as_text))
-                   .when(_is_number(k), as_number))
-            bad = ((k == "BOOLEAN") | _is_container(k)
-                   | (_is_number(k) & as_number.isNull())
+                   .when(_kind_is_number(lf.col + "k"), as_number))
+            bad = ((k == "BOOLEAN") | _kind_is_container(lf.col + "k")
+                   | (_kind_is_number(lf.col + "k") & as_number.isNull())
                    | ((k == "STRING") & (s != "") & as_text.isNull()))
         else:
             # integers or digit strings only; anything else drops the message
