@@ -52,6 +52,19 @@ def validate_and_route(log: DataFrame, valid_topic: str = VALID_TOPIC, invalid_t
     return route_decoded(decoded, valid_topic, invalid_topic)
 
 
+def with_route_metrics(routed: DataFrame, name: str = "validate_and_route") -> DataFrame:
+    """Count messages, published records and dead letters as they pass.
+
+    The counts are observed metrics: a streaming query reports them in its
+    progress for every micro-batch, without a second pass over the data.
+    """
+    return routed.observe(
+        name,
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("key").isNotNull(), F.lit(1))).alias("published"),
+        F.count(F.when(F.col("key").isNull(), F.lit(1))).alias("dead_letters"))
+
+
 def filter_and_rekey(log: DataFrame, needle: str = "india", key: str = "IN") -> tuple[DataFrame, DataFrame]:
     """Messages containing ``needle`` under ``key``, plus audit lines of every incoming value."""
     texts = with_message_text(log, target="value_text").select(F.col("value_text").alias("value"))

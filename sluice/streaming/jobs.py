@@ -19,7 +19,7 @@ from sluice.operators.facility import ORDER, facility_events
 from sluice.operators.failures import parse_failure
 from sluice.functions.text import utf8_text
 from sluice.operators.logstats import route_by_rules
-from sluice.plans.jobs import filter_and_rekey, lenient_ingest, validate_and_route
+from sluice.plans.jobs import filter_and_rekey, lenient_ingest, validate_and_route, with_route_metrics
 from sluice.schemas import PAYLOAD_FIELDS, snake_case
 from sluice.sources.log import with_message_text
 
@@ -58,9 +58,13 @@ def spread(stream: DataFrame, partitions: int | None) -> DataFrame:
 
 def validate_and_route_stream(log_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
                               partitions: int | None = None):
-    """Validate and route a log stream into a folder per topic (one read serves both topics)."""
-    return file_sink(validate_and_route(spread(log_stream, partitions)), out_path, checkpoint, "topic",
-                     available_now)
+    """Validate and route a log stream into a folder per topic (one read serves both topics).
+
+    Each micro-batch's progress carries the observed counts of messages,
+    published records and dead letters.
+    """
+    routed = with_route_metrics(validate_and_route(spread(log_stream, partitions)))
+    return file_sink(routed, out_path, checkpoint, "topic", available_now)
 
 
 def filter_and_rekey_stream(log_stream: DataFrame, out_path: str, checkpoint: str, needle: str = "india",

@@ -1,5 +1,6 @@
 """Streams equal their batch queries, across several micro-batches and a restart."""
 
+import time
 from collections import Counter
 
 import pytest
@@ -41,8 +42,14 @@ def test_validate_and_route_stream_restart(spark, sf001, split_log, tmp_path):
         s = read_log_stream(spark, split_log, max_files_per_trigger=max_files)
         if first:
             q = stream.validate_and_route_stream(s, out, cp, available_now=False)
-            q.processAllAvailable()
-            q.stop()
+            deadline = time.time() + 120
+            while not any(p.get("numInputRows", 0) > 0 for p in q.recentProgress) and time.time() < deadline:
+                time.sleep(0.2)
+            q.stop()  # stopped part-way; the restart below must pick up the rest
+            metrics = [p["observedMetrics"]["validate_and_route"] for p in q.recentProgress
+                       if p.get("observedMetrics")]
+            assert metrics and all(m["messages"] == m["published"] + m["dead_letters"] for m in metrics)
+            assert spark.read.parquet(out).count() < spark.read.parquet(split_log).count()
         else:
             stream.validate_and_route_stream(s, out, cp)
 
