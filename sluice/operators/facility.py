@@ -217,3 +217,21 @@ def facility_daily_activity(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_events"),
         F.count_distinct(F.col("Status")).alias("n_status_values"),
         F.max("replayId").alias("last_replay_id"))
+
+
+def facility_field_changes(events: DataFrame) -> DataFrame:
+    """Audit trail: each payload field whose value changed between consecutive events of a facility.
+
+    One row per (event, changed field) with the previous and the new text;
+    the first event of a facility sets values and is not listed.  Null and
+    text differ; two nulls agree.
+    """
+    fields = [n for n in PAYLOAD_FIELDS if n != "FacilityID"]
+    scanned = ordered_scan(events.select("FacilityID", *ORDER, *fields),
+                           group=["FacilityID"], order=ORDER, lag=fields)
+    pairs = [F.struct(F.lit(n).alias("field"), F.col(f"prev_{n}").alias("old_value"), F.col(n).alias("new_value"))
+             for n in fields]
+    later = scanned.filter(F.col("seq") > 1).select(
+        F.col("FacilityID").alias("facility_id"), F.col("replayId").alias("replay_id"),
+        F.col("timestamp").alias("event_time"), F.inline(F.array(*pairs)))
+    return later.filter(~F.col("old_value").eqNullSafe(F.col("new_value")))

@@ -350,6 +350,18 @@ def maturity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return fac.maturity_profile(facility_state(spark, data_dir))
 
 
+def facility_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which payload fields each facility event changed, with old and new text."""
+    return fac.facility_field_changes(facility_events(spark, data_dir))
+
+
+def failure_reason_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict validation failures per UTC day of record time and reason code."""
+    f = dec.failed_records(strict(spark, data_dir))
+    return f.groupBy(fac.utc_day(F.col("timestamp")).alias("day"), F.col("error.message").alias("exception")).agg(
+        F.count(F.lit(1)).alias("n_failures"))
+
+
 def facility_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return fac.facility_daily_activity(facility_events(spark, data_dir))
 

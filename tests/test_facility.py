@@ -100,3 +100,18 @@ def test_merge_is_idempotent(spark, world):
     assert len(ids) == len(set(ids))
     deleted = {f for f, evs in events.items() if evs[-1].changeType == "DELETE"}
     assert not deleted & set(ids)
+
+
+def test_field_changes_and_daily_failures(spark, world):
+    data_dir, events, _ = world
+    fields = [n for n in PAYLOAD_FIELDS if n != "FacilityID"]
+    expect = Counter()
+    for f, evs in events.items():
+        for a, b in zip(evs, evs[1:]):
+            for n in fields:
+                if getattr(a, n) != getattr(b, n):
+                    expect[(f, b.replayId, b.timestamp, n, getattr(a, n), getattr(b, n))] += 1
+    got = Counter(tuple(r) for r in catalog.facility_field_changes(spark, data_dir).collect())
+    assert got == expect
+    failed = catalog.strict(spark, data_dir).filter("error is not null").count()
+    assert sum(r.n_failures for r in catalog.failure_reason_daily(spark, data_dir).collect()) == failed
