@@ -129,3 +129,17 @@ def test_one_row_per_input_and_repeats_kept(spark):
     d = decode_strict(df)
     assert d.count() == len(rows)
     assert d.filter(F.col("error").isNull()).count() + d.filter(F.col("error").isNotNull()).count() == len(rows)
+
+
+def test_lenient_relaxed_syntax_keeps_number_text(spark):
+    # made-up relaxed-syntax messages: single quotes, unquoted names with digits, comments with quotes
+    texts = [
+        "{'data':{'payload':{'GrossAmt':123.40,'Status':'A1'},'event':{'replayId':'0042'}}}",
+        "{data:{payload:{GrossAmt:-1.50e3, x1: 7}, event:{replayId:5}} /* it's 9 */, channel:'c'}",
+        "{\"data\":{\"payload\":{\"NetAmt\":10.10}}, // trailing note 3\n \"channel\":\"/d\"}",
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "offset long, original string")
+    got = {r.offset: r for r in decode_lenient(df).collect()}
+    assert (got[0].GrossAmt, got[0].Status, got[0].replayId) == ("123.40", "A1", 42)
+    assert (got[1].GrossAmt, got[1].replayId, got[1].channel) == ("-1.50e3", 5, "c")
+    assert (got[2].NetAmt, got[2].channel) == ("10.10", "/d")
