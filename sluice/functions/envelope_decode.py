@@ -21,6 +21,7 @@ drops the messages it cannot map.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+import re
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
@@ -97,6 +98,46 @@ def _kind_is_number(name: str) -> Column:
                   f"OR startswith(`{name}`, 'OBJECT') OR startswith(`{name}`, 'ARRAY'))")
 
 
+def _utf8_order(names):
+    return sorted(names, key=lambda n: n.encode("utf-8"))
+
+
+def plain_shape_pattern(node: Node) -> str:
+    """A pattern for ``schema_of_variant`` of documents that need no slow checks.
+
+    It accepts exactly the documents whose names are all declared, whose
+    objects are objects or null, whose text fields hold strings, booleans or
+    null, whose integer fields hold strings, integers or null, and whose list
+    fields hold lists of strings.  Fields are listed in byte order of their
+    names, each one optional.
+    """
+    def obj(n: Node) -> str:
+        parts = []
+        for c in sorted(n.children, key=lambda c: c.name.encode("utf-8")):
+            parts.append(f"(?:{re.escape(c.name)}: {kind(c)}(?:, |(?=>)))?")
+        return "OBJECT<" + "".join(parts) + ">"
+
+    def kind(c: Node) -> str:
+        if c.kind == "object":
+            return f"(?:{obj(c)}|VOID)"
+        if c.kind == "string":
+            return "(?:STRING|BOOLEAN|VOID)"
+        if c.kind in _INT_TYPES:
+            return "(?:STRING|BIGINT|VOID)"
+        return "(?:ARRAY<(?:STRING|VOID)>|VOID)"
+
+    return "^" + obj(node) + "$"
+
+
+def plain_struct_type(node: Node) -> str:
+    """Spark type that reads a plain document in one cast (integer fields stay variants)."""
+    def t(c: Node) -> str:
+        if c.kind == "object":
+            return "struct<" + ", ".join(f"`{k.name}`: {t(k)}" for k in c.children) + ">"
+        return {"string": "string", "strings": "array<string>"}.get(c.kind, "variant")
+    return t(node)
+
+
 def _nullish(node: Column) -> Column:
     """Absent from the document, or JSON null."""
     return node.isNull() | F.is_variant_null(node)
@@ -121,13 +162,15 @@ class EnvelopeDecoder:
     """Builds the decoding stages for one document schema and one mode."""
 
     def __init__(self, root: Node, strict: bool, required: tuple[str, ...] = ("data",),
-                 defaults: dict[str, int] | None = None, prefix: str = "__dec"):
+                 defaults: dict[str, int] | None = None, prefix: str = "__dec", plain_path: bool = True):
         self.root = root
         self.strict = strict
+        self.plain_path = plain_path and strict
         self.required = required
         self.defaults = defaults or {}
         self.p = prefix
         self._stages: dict[str, list[list[Column]]] = {}
+        self._drops: dict[tuple[str, int], list[str]] = {}
         self.objects: list[_Obj] = []
         self.leaves: list[_Leaf] = []
         self._index(root, ())
@@ -179,8 +222,11 @@ class EnvelopeDecoder:
         if stages is None:
             stages = self._build(text_col)
             self._stages[text_col] = stages
-        for cols in stages:
+        for i, cols in enumerate(stages):
             df = df.select("*", *cols)
+            done = self._drops.get((text_col, i))
+            if done:
+                df = df.drop(*done)
         keep = [c for c in df.columns if not c.startswith(self.p) or c in self._outputs()]
         return df.select(*[F.col(f"`{c}`") for c in keep])
 
@@ -190,23 +236,46 @@ class EnvelopeDecoder:
         stages = []
         # Stage 1: one parse per message.
         stages.append([self.parse(text).alias(v)])
+        # Stage 1b: plain documents (most of them) are read by one struct cast;
+        # their shape is recognised from the variant's schema.
+        fast = self._c("fast")
+        fs = self._c("fs")
+        if self.plain_path:
+            plain = F.col(v).isNotNull() & F.schema_of_variant(F.col(v)).rlike(plain_shape_pattern(self.root))
+            cast = F.try_variant_get(F.col(v), "$", plain_struct_type(self.root))
+            stages.append([F.when(plain, cast).alias(fs)])
+            stages.append([F.coalesce(F.col(fs).isNotNull(), F.lit(False)).alias(fast)])
+        else:
+            stages.append([F.lit(None).cast(plain_struct_type(self.root)).alias(fs), F.lit(False).alias(fast)])
+        slow = ~F.col(fast)
         # Stage 2: object nodes as maps (for key sets), every node as a variant.
         s2 = []
         for o in self.objects:
             jp = _json_path(o.path)
-            s2.append(F.try_variant_get(F.col(v), jp, "map<string,variant>").alias(o.col + "m"))
+            s2.append(F.when(slow, F.try_variant_get(F.col(v), jp, "map<string,variant>")).alias(o.col + "m"))
             if o.path:
-                s2.append(F.try_variant_get(F.col(v), jp, "variant").alias(o.col + "n"))
+                s2.append(F.when(slow, F.try_variant_get(F.col(v), jp, "variant")).alias(o.col + "n"))
             else:
-                s2.append(F.col(v).alias(o.col + "n"))
+                s2.append(F.when(slow, F.col(v)).alias(o.col + "n"))
             leaves = [c for c in o.node.children if c.kind != "object"]
             if leaves:
                 fields = ", ".join(f"`{c.name}`: variant" for c in leaves)
-                s2.append(F.try_variant_get(F.col(v), jp, f"struct<{fields}>").alias(o.col + "s"))
+                s2.append(F.when(slow, F.try_variant_get(F.col(v), jp, f"struct<{fields}>")).alias(o.col + "s"))
         stages.append(s2)
         # Leaves as variants: one struct cast per object instead of one lookup per leaf.
+        # Integer leaves of plain documents come from the plain struct.
         parents = {lf.col: self._obj(lf.path[:-1]) for lf in self.leaves}
-        stages.append([F.col(parents[lf.col].col + "s")[lf.node.name].alias(lf.col + "n") for lf in self.leaves])
+        s2b = []
+        for lf in self.leaves:
+            from_slow = F.col(parents[lf.col].col + "s")[lf.node.name]
+            if lf.node.kind in _INT_TYPES:
+                s2b.append(F.when(F.col(fast), self._plain(lf.path)).otherwise(from_slow).alias(lf.col + "n"))
+            else:
+                s2b.append(from_slow.alias(lf.col + "n"))
+        stages.append(s2b)
+        # the per-object structs are not needed once the leaves are out
+        self._drops[(text_col, len(stages) - 1)] = [o.col + "s" for o in self.objects
+                                                     if any(c.kind != "object" for c in o.node.children)]
         # Stage 3: token kinds of leaves and of array elements.
         s3 = []
         for lf in self.leaves:
@@ -251,19 +320,39 @@ class EnvelopeDecoder:
             elif lf.node.kind == "string":
                 val = F.when(_kind_is_number(lf.col + "k"), F.try_variant_get(v2, jp, "string")).otherwise(
                     F.try_variant_get(n, "$", "string"))
+                val = F.when(F.col(fast), self._plain(lf.path)).otherwise(val)
             else:
                 has_num = F.coalesce(F.exists(F.col(lf.col + "ek"), lambda e: _is_number(e)), F.lit(False))
                 val = F.when(has_num, F.try_variant_get(v2, jp, "array<string>")).otherwise(
                     F.try_variant_get(n, "$", "array<string>"))
+                val = F.when(F.col(fast), self._plain(lf.path)).otherwise(val)
             out.append(val.alias(lf.node.name))
         for o in self.objects[1:]:
             name = "has_header" if o.path[-1] == "ChangeEventHeader" else "has_" + o.path[-1].lower()
-            out.append(F.col(o.col + "m").isNotNull().alias(name))
+            out.append(F.when(F.col(fast), self._plain(o.path).isNotNull())
+                       .otherwise(F.col(o.col + "m").isNotNull()).alias(name))
         stages.append(out + self._verdict_lists(text))
+        spent = [v, self._c("v2"), fs, fast]
+        for o in self.objects:
+            spent += [o.col + "m", o.col + "n"]
+        for lf in self.leaves:
+            spent += [lf.col + "n", lf.col + "k", lf.col + "bad"]
+            if lf.node.kind in _INT_TYPES:
+                spent.append(lf.col + "v")
+            if lf.node.kind == "strings":
+                spent.append(lf.col + "ek")
+        self._drops[(text_col, len(stages) - 1)] = spent
         # Stage 6 and 7: the verdict.
         stages.extend(self._verdict(text))
         return stages
 
+    def _plain(self, path: tuple[str, ...]) -> Column:
+        """A field of the plain-document struct."""
+        c = F.col(self._c("fs"))
+        for p in path:
+            c = c[p]
+        return c
+
     def _outputs(self) -> tuple[str, ...]:
         if self.strict:
             return (self._c("code"), self._c("trace"))
@@ -324,9 +413,16 @@ class EnvelopeDecoder:
         # required children of the root: absent or null
         missing = [F.when(root_null | (root_is_obj & _nullish(F.col(self._obj((r,)).col + "n"))),
                           F.lit(_json_path((r,)))) for r in self.required]
-        cols = [parsed.alias(self._c("parsed")),
-                F.array_sort(mismatches).alias(self._c("mismatch")),
-                F.filter(F.array(*missing), lambda x: x.isNotNull()).alias(self._c("missing"))]
+        fast = F.col(self._c("fast"))
+        int_bad = [F.when(F.col(lf.col + "bad"), F.lit(_json_path(lf.path)))
+                   for lf in self.leaves if lf.node.kind in _INT_TYPES]
+        plain_mismatch = F.array_sort(F.filter(F.array(*int_bad), lambda x: x.isNotNull())) if int_bad else empty
+        plain_missing = F.filter(F.array(*[F.when(self._plain((r,)).isNull(), F.lit(_json_path((r,))))
+                                           for r in self.required]), lambda x: x.isNotNull())
+        cols = [parsed.alias(self._c("parsed")), root_is_obj.alias(self._c("rootobj")),
+                F.when(fast, plain_mismatch).otherwise(F.array_sort(mismatches)).alias(self._c("mismatch")),
+                F.when(fast, plain_missing).otherwise(F.filter(F.array(*missing), lambda x: x.isNotNull()))
+                .alias(self._c("missing"))]
         if self.strict:
             unknown = []
             for o in self.objects:
@@ -335,14 +431,14 @@ class EnvelopeDecoder:
                 keys = F.array_except(F.map_keys(F.col(o.col + "m")), declared)
                 unknown.append(F.when(F.size(keys) > 0, F.transform(keys, lambda kk: F.concat(F.lit(prefix), kk)))
                                .otherwise(empty))
-            cols.append(F.array_sort(F.concat(*unknown)).alias(self._c("unknown")))
+            cols.append(F.when(fast, empty).otherwise(F.array_sort(F.concat(*unknown))).alias(self._c("unknown")))
         return cols
 
     def _verdict(self, text: Column) -> list[list[Column]]:
         parsed = F.col(self._c("parsed"))
         mismatches = F.col(self._c("mismatch"))
         missing = F.col(self._c("missing"))
-        root_is_obj = F.col(self.objects[0].col + "m").isNotNull()
+        root_is_obj = F.col(self._c("rootobj"))
         if not self.strict:
             keep = parsed & root_is_obj & (F.size(mismatches) == 0) & (F.size(missing) == 0)
             return [[F.coalesce(keep, F.lit(False)).alias(self._c("keep"))]]
