@@ -162,10 +162,14 @@ class EnvelopeDecoder:
     """Builds the decoding stages for one document schema and one mode."""
 
     def __init__(self, root: Node, strict: bool, required: tuple[str, ...] = ("data",),
-                 defaults: dict[str, int] | None = None, prefix: str = "__dec", plain_path: bool = True):
+                 defaults: dict[str, int] | None = None, prefix: str = "__dec", plain_path: bool = True,
+                 plain_shape: Node | None = None):
         self.root = root
         self.strict = strict
-        self.plain_path = plain_path and strict
+        # Documents of this shape skip the per-field checks (see plain_shape_pattern);
+        # lenient decoding may list fields it ignores, such as the change-event header.
+        self.plain_path = plain_path
+        self.plain_shape = plain_shape or root
         self.required = required
         self.defaults = defaults or {}
         self.p = prefix
@@ -241,7 +245,7 @@ class EnvelopeDecoder:
         fast = self._c("fast")
         fs = self._c("fs")
         if self.plain_path:
-            plain = F.col(v).isNotNull() & F.schema_of_variant(F.col(v)).rlike(plain_shape_pattern(self.root))
+            plain = F.col(v).isNotNull() & F.schema_of_variant(F.col(v)).rlike(plain_shape_pattern(self.plain_shape))
             cast = F.try_variant_get(F.col(v), "$", plain_struct_type(self.root))
             stages.append([F.when(plain, cast).alias(fs)])
             stages.append([F.coalesce(F.col(fs).isNotNull(), F.lit(False)).alias(fast)])
@@ -377,7 +381,9 @@ class EnvelopeDecoder:
             bad = ~(k.isNull() | (k == "VOID")) & val.isNull()
             if lf.node.name in self.defaults:
                 parent = self._obj(lf.path[:-1])
-                val = F.when(_nullish(n) & F.col(parent.col + "m").isNotNull(),
+                present = F.when(F.col(self._c("fast")), self._plain(parent.path).isNotNull()).otherwise(
+                    F.col(parent.col + "m").isNotNull())
+                val = F.when(_nullish(n) & present,
                              F.lit(self.defaults[lf.node.name])).otherwise(val)
         return val.cast(sql_type), F.coalesce(bad, F.lit(False))
 
@@ -419,7 +425,7 @@ class EnvelopeDecoder:
         plain_mismatch = F.array_sort(F.filter(F.array(*int_bad), lambda x: x.isNotNull())) if int_bad else empty
         plain_missing = F.filter(F.array(*[F.when(self._plain((r,)).isNull(), F.lit(_json_path((r,))))
                                            for r in self.required]), lambda x: x.isNotNull())
-        cols = [parsed.alias(self._c("parsed")), root_is_obj.alias(self._c("rootobj")),
+        cols = [parsed.alias(self._c("parsed")), (fast | root_is_obj).alias(self._c("rootobj")),
                 F.when(fast, plain_mismatch).otherwise(F.array_sort(mismatches)).alias(self._c("mismatch")),
                 F.when(fast, plain_missing).otherwise(F.filter(F.array(*missing), lambda x: x.isNotNull()))
                 .alias(self._c("missing"))]

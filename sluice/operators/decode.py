@@ -24,7 +24,7 @@ from sluice.schemas import (
 
 STRICT_DECODER = EnvelopeDecoder(STRICT_ENVELOPE, strict=True, required=("data",))
 LENIENT_DECODER = EnvelopeDecoder(LENIENT_ENVELOPE, strict=False, required=("data",),
-                                  defaults={"replayId": 0})
+                                  defaults={"replayId": 0}, plain_shape=STRICT_ENVELOPE)
 
 RECORD_NAMES = tuple(n for n, _ in STRICT_RECORD_COLUMNS)
 LENIENT_NAMES = tuple(n for n, _ in LENIENT_RECORD_COLUMNS)

@@ -10,8 +10,11 @@ from pyspark.sql import SparkSession
 from sluice.functions.envelope_decode import DUPLICATE_KEYS_CONF
 
 # Settings for the jobs: adaptive execution (runtime coalescing and skew-join
-# splitting), UTC session time, and JSON repeated names keeping the last value.
+# splitting), UTC session time, JSON repeated names keeping the last value, and
+# no Python call-site capture per column function (the decoders build several
+# thousand column expressions).
 RECOMMENDED_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
