@@ -163,12 +163,14 @@ class EnvelopeDecoder:
 
     def __init__(self, root: Node, strict: bool, required: tuple[str, ...] = ("data",),
                  defaults: dict[str, int] | None = None, prefix: str = "__dec", plain_path: bool = True,
-                 plain_shape: Node | None = None):
+                 plain_shape: Node | None = None, empty_as_null_objects: bool = False):
         self.root = root
         self.strict = strict
         # Documents of this shape skip the per-field checks (see plain_shape_pattern);
         # lenient decoding may list fields it ignores, such as the change-event header.
         self.plain_path = plain_path
+        # Read "" given for an object or a list as null instead of a wrong kind.
+        self.empty_as_null_objects = empty_as_null_objects
         self.plain_shape = plain_shape or root
         self.required = required
         self.defaults = defaults or {}
@@ -304,7 +306,7 @@ class EnvelopeDecoder:
             else:
                 ek = F.col(lf.col + "ek")
                 wrong = F.exists(ek, lambda e: _is_container(e))
-                arr_ok = k.isNull() | (k == "VOID") | k.startswith("ARRAY")
+                arr_ok = k.isNull() | (k == "VOID") | k.startswith("ARRAY") | self._empty_text(n, k)
                 s4.append((~arr_ok | F.coalesce(wrong, F.lit(False))).alias(lf.col + "bad"))
                 need_text.append(F.coalesce(F.exists(ek, lambda e: _is_number(e)), F.lit(False)))
         need = F.lit(False)
@@ -350,6 +352,12 @@ class EnvelopeDecoder:
         stages.extend(self._verdict(text))
         return stages
 
+    def _empty_text(self, node: Column, kind: Column) -> Column:
+        """True for the empty string when "" stands for null in objects and lists."""
+        if not self.empty_as_null_objects:
+            return F.lit(False)
+        return F.coalesce((kind == "STRING") & (F.try_variant_get(node, "$", "string") == ""), F.lit(False))
+
     def _plain(self, path: tuple[str, ...]) -> Column:
         """A field of the plain-document struct."""
         c = F.col(self._c("fs"))
@@ -397,14 +405,18 @@ class EnvelopeDecoder:
         # type mismatches: the root or an object node of the wrong kind, leaves of the wrong kind
         mismatch = [F.when(parsed & ~root_is_obj & ~root_null, F.lit("$"))]
         for o in self.objects[1:]:
-            wrong = ~_nullish(F.col(o.col + "n")) & F.col(o.col + "m").isNull()
+            on = F.col(o.col + "n")
+            wrong = ~_nullish(on) & F.col(o.col + "m").isNull()
+            if self.empty_as_null_objects:
+                wrong = wrong & ~self._empty_text(on, F.schema_of_variant(on))
             mismatch.append(F.when(wrong, F.lit(_json_path(o.path))))
         elem_paths = []
         for lf in self.leaves:
             jp = _json_path(lf.path)
             if lf.node.kind == "strings":
                 k = F.col(lf.col + "k")
-                arr_ok = k.isNull() | (k == "VOID") | k.startswith("ARRAY")
+                arr_ok = (k.isNull() | (k == "VOID") | k.startswith("ARRAY")
+                          | self._empty_text(F.col(lf.col + "n"), k))
                 mismatch.append(F.when(~arr_ok, F.lit(jp)))
                 ek = F.col(lf.col + "ek")
                 bad_elem = F.exists(ek, lambda e: _is_container(e))

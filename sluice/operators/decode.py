@@ -26,6 +26,23 @@ STRICT_DECODER = EnvelopeDecoder(STRICT_ENVELOPE, strict=True, required=("data",
 LENIENT_DECODER = EnvelopeDecoder(LENIENT_ENVELOPE, strict=False, required=("data",),
                                   defaults={"replayId": 0}, plain_shape=STRICT_ENVELOPE)
 
+_DECODERS: dict[tuple[bool, bool], EnvelopeDecoder] = {
+    (True, False): STRICT_DECODER, (False, False): LENIENT_DECODER}
+
+
+def _decoder(strict: bool, empty_as_null_objects: bool) -> EnvelopeDecoder:
+    key = (strict, empty_as_null_objects)
+    if key not in _DECODERS:
+        if strict:
+            _DECODERS[key] = EnvelopeDecoder(STRICT_ENVELOPE, strict=True, required=("data",), prefix="__dec",
+                                             empty_as_null_objects=empty_as_null_objects)
+        else:
+            _DECODERS[key] = EnvelopeDecoder(LENIENT_ENVELOPE, strict=False, required=("data",),
+                                             defaults={"replayId": 0}, plain_shape=STRICT_ENVELOPE,
+                                             empty_as_null_objects=empty_as_null_objects)
+    return _DECODERS[key]
+
+
 RECORD_NAMES = tuple(n for n, _ in STRICT_RECORD_COLUMNS)
 LENIENT_NAMES = tuple(n for n, _ in LENIENT_RECORD_COLUMNS)
 STRING_LEAVES = ("schema", *PAYLOAD_FIELDS,
@@ -33,7 +50,8 @@ STRING_LEAVES = ("schema", *PAYLOAD_FIELDS,
 ARRAY_LEAVES = tuple(n for n, k in HEADER_FIELDS if k == "strings")
 
 
-def decode_strict(df: DataFrame, text_col: str = "original", step: str = "decode_strict") -> DataFrame:
+def decode_strict(df: DataFrame, text_col: str = "original", step: str = "decode_strict",
+                  empty_as_null_objects: bool = False) -> DataFrame:
     """Strictly decode message text into the envelope's flat record.
 
     Adds the record columns (schema, the 22 payload strings, the ten header
@@ -42,10 +60,11 @@ def decode_strict(df: DataFrame, text_col: str = "original", step: str = "decode
     record columns and flags; ``error.message`` is the first reason that
     applies (NULL_VALUE, MALFORMED_JSON, UNKNOWN_FIELD, TYPE_MISMATCH,
     MISSING_REQUIRED) and ``error.trace`` the sorted offending paths.  Every
-    input row yields exactly one output row.
+    input row yields exactly one output row.  With ``empty_as_null_objects``
+    an empty string given for an object or a list reads as null.
     """
     keep_last_duplicate_keys(df.sparkSession)
-    out = STRICT_DECODER.apply(df, text_col)
+    out = _decoder(True, empty_as_null_objects).apply(df, text_col)
     code, trace = F.col("__dec_code"), F.col("__dec_trace")
     ok = code.isNull()
     passthrough = [F.col(f"`{c}`") for c in df.columns]
@@ -54,7 +73,7 @@ def decode_strict(df: DataFrame, text_col: str = "original", step: str = "decode
     return evaluate_once(out.select(*passthrough, *record, error.alias("error")))
 
 
-def decode_lenient(df: DataFrame, text_col: str = "original") -> DataFrame:
+def decode_lenient(df: DataFrame, text_col: str = "original", empty_as_null_objects: bool = False) -> DataFrame:
     """Leniently decode message text; messages that cannot be mapped are dropped.
 
     Accepts single quotes, unquoted names and comments; ignores undeclared
@@ -63,7 +82,7 @@ def decode_lenient(df: DataFrame, text_col: str = "original") -> DataFrame:
     columns and the ``has_payload``/``has_event`` flags.
     """
     keep_last_duplicate_keys(df.sparkSession)
-    out = LENIENT_DECODER.apply(df, text_col)
+    out = _decoder(False, empty_as_null_objects).apply(df, text_col)
     passthrough = [F.col(f"`{c}`") for c in df.columns]
     cols = [F.col(n) for n in (*LENIENT_NAMES, *LENIENT_FLAGS)]
     kept = evaluate_once(out.select(*passthrough, *cols, F.col("__dec_keep")))

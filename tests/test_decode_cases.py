@@ -143,3 +143,18 @@ def test_lenient_relaxed_syntax_keeps_number_text(spark):
     assert (got[0].GrossAmt, got[0].Status, got[0].replayId) == ("123.40", "A1", 42)
     assert (got[1].GrossAmt, got[1].replayId, got[1].channel) == ("-1.50e3", 5, "c")
     assert (got[2].NetAmt, got[2].channel) == ("10.10", "/d")
+
+
+def test_empty_string_for_objects_and_lists_option(spark):
+    texts = ['{"data":{"payload":""}}', '{"data":{"payload":{"ChangeEventHeader":{"recordIds":""}}}}',
+             '{"data":{"event":""}}', '{"data":{"payload":" "}}']
+    df = spark.createDataFrame(list(enumerate(texts)), "offset long, original string")
+    plain = {r.offset: r for r in decode_strict(df).collect()}
+    assert all(plain[i].error.message == "TYPE_MISMATCH" for i in range(4))
+    opt = {r.offset: r for r in decode_strict(df, empty_as_null_objects=True).collect()}
+    assert opt[0].error is None and opt[0].has_payload is False
+    assert opt[1].error is None and opt[1].recordIds is None and opt[1].has_header is True
+    assert opt[2].error is None and opt[2].has_event is False
+    assert opt[3].error.message == "TYPE_MISMATCH"
+    kept = {r.offset for r in decode_lenient(df, empty_as_null_objects=True).collect()}
+    assert kept == {0, 1, 2}  # the header is not part of the lenient record
