@@ -24,6 +24,21 @@ def failure_rows(decoded: DataFrame, text_col: str = "original", keys: tuple[str
     )
 
 
+def apply_step(tracked: DataFrame, step: str, failed, message="REJECTED") -> DataFrame:
+    """Run a further validation step over tracked rows; the first error wins.
+
+    Rows that are still valid and for which ``failed`` is true get this
+    step's error (``step``, ``message``, no paths).  The original text stays
+    beside the record, so a failure found late is still dead-lettered with the
+    message as it arrived.
+    """
+    msg = F.lit(message) if isinstance(message, str) else message
+    new = F.when(F.col("error").isNull() & F.coalesce(failed, F.lit(False)),
+                 F.struct(F.lit(step).alias("step"), msg.alias("message"),
+                          F.array().cast("array<string>").alias("trace")))
+    return tracked.withColumn("error", F.coalesce(F.col("error"), new))
+
+
 def split_failures(decoded: DataFrame, text_col: str = "original",
                    keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Each decoded row exactly once, on side ``valid`` or ``failed``.
