@@ -12,6 +12,11 @@ variant normalises numbers.  Only for rows that have such a number, the text
 is parsed a second time after every bare number token has been wrapped in
 quotes; string fields then read from that copy.
 
+Most messages have a plain shape: every name declared, text fields holding
+strings, integer fields holding integers or digit strings.  The variant's
+schema (one short string per message) recognises them, and they are read by a
+single struct cast; only the others go through the per-field checks.
+
 Strict mode follows standard JSON (double quotes only, no comments, no leading
 zeros, no NaN) and reports why a message fails.  Lenient mode accepts single
 quotes, unquoted names and comments, ignores undeclared fields and simply
@@ -20,9 +25,8 @@ drops the messages it cannot map.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
 import re
-from functools import lru_cache
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,31 +81,6 @@ def _json_path(path: tuple[str, ...]) -> str:
     return "$" + "".join("." + p for p in path)
 
 
-def _is_container(kind: Column) -> Column:
-    return kind.startswith("OBJECT") | kind.startswith("ARRAY")
-
-
-def _is_number(kind: Column) -> Column:
-    return kind.isNotNull() & ~(kind.isin("STRING", "BOOLEAN", "VOID") | _is_container(kind))
-
-
-@lru_cache(maxsize=None)
-def _kind_is_container(name: str) -> Column:
-    """``_is_container`` for a named kind column, as one SQL expression."""
-    return F.expr(f"startswith(`{name}`, 'OBJECT') OR startswith(`{name}`, 'ARRAY')")
-
-
-@lru_cache(maxsize=None)
-def _kind_is_number(name: str) -> Column:
-    """``_is_number`` for a named kind column, as one SQL expression."""
-    return F.expr(f"`{name}` IS NOT NULL AND NOT (`{name}` IN ('STRING', 'BOOLEAN', 'VOID') "
-                  f"OR startswith(`{name}`, 'OBJECT') OR startswith(`{name}`, 'ARRAY'))")
-
-
-def _utf8_order(names):
-    return sorted(names, key=lambda n: n.encode("utf-8"))
-
-
 def plain_shape_pattern(node: Node) -> str:
     """A pattern for ``schema_of_variant`` of documents that need no slow checks.
 
@@ -138,11 +117,6 @@ def plain_struct_type(node: Node) -> str:
     return t(node)
 
 
-def _nullish(node: Column) -> Column:
-    """Absent from the document, or JSON null."""
-    return node.isNull() | F.is_variant_null(node)
-
-
 @dataclass
 class _Leaf:
     path: tuple[str, ...]
@@ -204,14 +178,19 @@ class EnvelopeDecoder:
                 return o
         raise KeyError(path)
 
-    def parse(self, text: Column) -> Column:
+    # ------------------------------------------------------------------ SQL text
+    # The stages are written as SQL expressions: one ``expr`` per column keeps
+    # building them cheap, and the plan is the same as with column functions.
+
+    def _parse_sql(self, text_sql: str) -> str:
         if self.strict:
-            return F.try_parse_json(text)
-        return F.from_json(text, "variant", RELAXED_OPTIONS)
+            return f"try_parse_json({text_sql})"
+        opts = ", ".join(f"{_lit(k)}, {_lit(v)}" for k, v in RELAXED_OPTIONS.items())
+        return f"from_json({text_sql}, 'variant', map({opts}))"
 
-    def quoted(self, text: Column) -> Column:
+    def _quoted_sql(self, text_sql: str) -> str:
         pattern = STRICT_NUMBER_TOKEN if self.strict else RELAXED_NUMBER_TOKEN
-        return self.parse(F.regexp_replace(text, F.lit(pattern), F.lit(QUOTE_NUMBER)))
+        return self._parse_sql(f"regexp_replace({text_sql}, {_lit(pattern)}, {_lit(QUOTE_NUMBER)})")
 
     def apply(self, df: DataFrame, text_col: str) -> DataFrame:
         """Add decode columns to ``df``; ``text_col`` holds the message text.
@@ -226,7 +205,7 @@ class EnvelopeDecoder:
         """
         stages = self._stages.get(text_col)
         if stages is None:
-            stages = self._build(text_col)
+            stages = [[F.expr(sql).alias(name) for name, sql in stage] for stage in self._build(text_col)]
             self._stages[text_col] = stages
         for i, cols in enumerate(stages):
             df = df.select("*", *cols)
@@ -236,109 +215,114 @@ class EnvelopeDecoder:
         keep = [c for c in df.columns if not c.startswith(self.p) or c in self._outputs()]
         return df.select(*[F.col(f"`{c}`") for c in keep])
 
-    def _build(self, text_col: str) -> list[list[Column]]:
-        v = self._c("v")
-        text = F.col(text_col)
-        stages = []
+    def _outputs(self) -> tuple[str, ...]:
+        if self.strict:
+            return (self._c("code"), self._c("trace"))
+        return (self._c("keep"),)
+
+    def _plain(self, path: tuple[str, ...]) -> str:
+        """A field of the plain-document struct."""
+        return _q(self._c("fs")) + "".join("." + _q(p) for p in path)
+
+    def _empty_text(self, node: str, kind: str) -> str:
+        """True for the empty string when "" stands for null in objects and lists."""
+        if not self.empty_as_null_objects:
+            return "false"
+        return f"coalesce({kind} = 'STRING' AND try_variant_get({node}, '$', 'string') = '', false)"
+
+    def _build(self, text_col: str) -> list[list[tuple[str, str]]]:
+        v, fs, fast, v2 = (self._c(n) for n in ("v", "fs", "fast", "v2"))
+        V, FS, FAST, V2 = (_q(n) for n in (v, fs, fast, v2))
+        text = _q(text_col)
+        stages: list[list[tuple[str, str]]] = []
         # Stage 1: one parse per message.
-        stages.append([self.parse(text).alias(v)])
+        stages.append([(v, self._parse_sql(text))])
         # Stage 1b: plain documents (most of them) are read by one struct cast;
         # their shape is recognised from the variant's schema.
-        fast = self._c("fast")
-        fs = self._c("fs")
+        plain_type = plain_struct_type(self.root)
         if self.plain_path:
-            plain = F.col(v).isNotNull() & F.schema_of_variant(F.col(v)).rlike(plain_shape_pattern(self.plain_shape))
-            cast = F.try_variant_get(F.col(v), "$", plain_struct_type(self.root))
-            stages.append([F.when(plain, cast).alias(fs)])
-            stages.append([F.coalesce(F.col(fs).isNotNull(), F.lit(False)).alias(fast)])
+            shape = _lit(plain_shape_pattern(self.plain_shape))
+            stages.append([(fs, f"CASE WHEN {V} IS NOT NULL AND schema_of_variant({V}) RLIKE {shape} "
+                                f"THEN try_variant_get({V}, '$', {_lit(plain_type)}) END")])
+            stages.append([(fast, f"coalesce({FS} IS NOT NULL, false)")])
         else:
-            stages.append([F.lit(None).cast(plain_struct_type(self.root)).alias(fs), F.lit(False).alias(fast)])
-        slow = ~F.col(fast)
-        # Stage 2: object nodes as maps (for key sets), every node as a variant.
+            stages.append([(fs, f"CAST(NULL AS {plain_type})"), (fast, "false")])
+        # Stage 2: object nodes as maps (for key sets) and variants; leaf children as one struct.
         s2 = []
         for o in self.objects:
-            jp = _json_path(o.path)
-            s2.append(F.when(slow, F.try_variant_get(F.col(v), jp, "map<string,variant>")).alias(o.col + "m"))
-            if o.path:
-                s2.append(F.when(slow, F.try_variant_get(F.col(v), jp, "variant")).alias(o.col + "n"))
-            else:
-                s2.append(F.when(slow, F.col(v)).alias(o.col + "n"))
+            jp = _lit(_json_path(o.path))
+            s2.append((o.col + "m", f"CASE WHEN NOT {FAST} THEN try_variant_get({V}, {jp}, 'map<string,variant>') END"))
+            node = f"try_variant_get({V}, {jp}, 'variant')" if o.path else V
+            s2.append((o.col + "n", f"CASE WHEN NOT {FAST} THEN {node} END"))
             leaves = [c for c in o.node.children if c.kind != "object"]
             if leaves:
                 fields = ", ".join(f"`{c.name}`: variant" for c in leaves)
-                s2.append(F.when(slow, F.try_variant_get(F.col(v), jp, f"struct<{fields}>")).alias(o.col + "s"))
+                s2.append((o.col + "s", f"CASE WHEN NOT {FAST} THEN try_variant_get({V}, {jp}, "
+                                        f"{_lit('struct<' + fields + '>')}) END"))
         stages.append(s2)
-        # Leaves as variants: one struct cast per object instead of one lookup per leaf.
-        # Integer leaves of plain documents come from the plain struct.
+        # Leaves as variants; integer leaves of plain documents come from the plain struct.
         parents = {lf.col: self._obj(lf.path[:-1]) for lf in self.leaves}
         s2b = []
         for lf in self.leaves:
-            from_slow = F.col(parents[lf.col].col + "s")[lf.node.name]
+            from_slow = f"{_q(parents[lf.col].col + 's')}.{_q(lf.node.name)}"
             if lf.node.kind in _INT_TYPES:
-                s2b.append(F.when(F.col(fast), self._plain(lf.path)).otherwise(from_slow).alias(lf.col + "n"))
+                s2b.append((lf.col + "n", f"CASE WHEN {FAST} THEN {self._plain(lf.path)} ELSE {from_slow} END"))
             else:
-                s2b.append(from_slow.alias(lf.col + "n"))
+                s2b.append((lf.col + "n", from_slow))
         stages.append(s2b)
-        # the per-object structs are not needed once the leaves are out
         self._drops[(text_col, len(stages) - 1)] = [o.col + "s" for o in self.objects
                                                      if any(c.kind != "object" for c in o.node.children)]
-        # Stage 3: token kinds of leaves and of array elements.
+        # Stage 3: token kinds of leaves and of list elements.
         s3 = []
         for lf in self.leaves:
-            s3.append(F.schema_of_variant(F.col(lf.col + "n")).alias(lf.col + "k"))
+            n = _q(lf.col + "n")
+            s3.append((lf.col + "k", f"schema_of_variant({n})"))
             if lf.node.kind == "strings":
-                elems = F.try_variant_get(F.col(lf.col + "n"), "$", "array<variant>")
-                s3.append(F.transform(elems, lambda e: F.schema_of_variant(e)).alias(lf.col + "ek"))
+                s3.append((lf.col + "ek",
+                           f"transform(try_variant_get({n}, '$', 'array<variant>'), e -> schema_of_variant(e))"))
         stages.append(s3)
         # Stage 4: integer values, per-leaf verdicts, the optional second parse.
         s4 = []
-        need_text = []
+        need = []
         for lf in self.leaves:
-            k = F.col(lf.col + "k")
-            n = F.col(lf.col + "n")
-            kind = lf.node.kind
-            if kind in _INT_TYPES:
-                val, bad = self._integer(lf, n, k)
-                s4 += [val.alias(lf.col + "v"), bad.alias(lf.col + "bad")]
-            elif kind == "string":
-                s4.append(_kind_is_container(lf.col + "k").alias(lf.col + "bad"))
-                need_text.append(_kind_is_number(lf.col + "k"))
+            n, k = _q(lf.col + "n"), _q(lf.col + "k")
+            if lf.node.kind in _INT_TYPES:
+                val, bad = self._integer_sql(lf, n, k)
+                s4 += [(lf.col + "v", val), (lf.col + "bad", bad)]
+            elif lf.node.kind == "string":
+                s4.append((lf.col + "bad", f"coalesce({_container_sql(k)}, false)"))
+                need.append(f"coalesce({_number_sql(k)}, false)")
             else:
-                ek = F.col(lf.col + "ek")
-                wrong = F.exists(ek, lambda e: _is_container(e))
-                arr_ok = k.isNull() | (k == "VOID") | k.startswith("ARRAY") | self._empty_text(n, k)
-                s4.append((~arr_ok | F.coalesce(wrong, F.lit(False))).alias(lf.col + "bad"))
-                need_text.append(F.coalesce(F.exists(ek, lambda e: _is_number(e)), F.lit(False)))
-        need = F.lit(False)
-        for c in need_text:
-            need = need | F.coalesce(c, F.lit(False))
-        s4.append(F.when(need & F.col(v).isNotNull(), self.quoted(text)).alias(self._c("v2")))
+                ek = _q(lf.col + "ek")
+                arr_ok = f"({k} IS NULL OR {k} = 'VOID' OR startswith({k}, 'ARRAY') OR {self._empty_text(n, k)})"
+                s4.append((lf.col + "bad", f"(NOT {arr_ok} OR coalesce(exists({ek}, e -> {_container_sql('e')}), false))"))
+                need.append(f"coalesce(exists({ek}, e -> {_number_sql('e')}), false)")
+        need_sql = " OR ".join(need) if need else "false"
+        s4.append((v2, f"CASE WHEN ({need_sql}) AND {V} IS NOT NULL THEN {self._quoted_sql(text)} END"))
         stages.append(s4)
-        # Stage 5: string values, flags and the offending paths.
+        # Stage 5: values, flags and the offending paths.
         out = []
-        v2 = F.col(self._c("v2"))
         for lf in self.leaves:
-            n = F.col(lf.col + "n")
-            k = F.col(lf.col + "k")
-            jp = _json_path(lf.path)
+            n, k = _q(lf.col + "n"), _q(lf.col + "k")
+            jp = _lit(_json_path(lf.path))
             if lf.node.kind in _INT_TYPES:
-                val = F.col(lf.col + "v")
+                out.append((lf.node.name, _q(lf.col + "v")))
             elif lf.node.kind == "string":
-                val = F.when(_kind_is_number(lf.col + "k"), F.try_variant_get(v2, jp, "string")).otherwise(
-                    F.try_variant_get(n, "$", "string"))
-                val = F.when(F.col(fast), self._plain(lf.path)).otherwise(val)
+                out.append((lf.node.name, f"CASE WHEN {FAST} THEN {self._plain(lf.path)} "
+                                          f"WHEN {_number_sql(k)} THEN try_variant_get({V2}, {jp}, 'string') "
+                                          f"ELSE try_variant_get({n}, '$', 'string') END"))
             else:
-                has_num = F.coalesce(F.exists(F.col(lf.col + "ek"), lambda e: _is_number(e)), F.lit(False))
-                val = F.when(has_num, F.try_variant_get(v2, jp, "array<string>")).otherwise(
-                    F.try_variant_get(n, "$", "array<string>"))
-                val = F.when(F.col(fast), self._plain(lf.path)).otherwise(val)
-            out.append(val.alias(lf.node.name))
+                ek = _q(lf.col + "ek")
+                out.append((lf.node.name, f"CASE WHEN {FAST} THEN {self._plain(lf.path)} "
+                                          f"WHEN coalesce(exists({ek}, e -> {_number_sql('e')}), false) "
+                                          f"THEN try_variant_get({V2}, {jp}, 'array<string>') "
+                                          f"ELSE try_variant_get({n}, '$', 'array<string>') END"))
         for o in self.objects[1:]:
             name = "has_header" if o.path[-1] == "ChangeEventHeader" else "has_" + o.path[-1].lower()
-            out.append(F.when(F.col(fast), self._plain(o.path).isNotNull())
-                       .otherwise(F.col(o.col + "m").isNotNull()).alias(name))
-        stages.append(out + self._verdict_lists(text))
-        spent = [v, self._c("v2"), fs, fast]
+            out.append((name, f"CASE WHEN {FAST} THEN {self._plain(o.path)} IS NOT NULL "
+                              f"ELSE {_q(o.col + 'm')} IS NOT NULL END"))
+        stages.append(out + self._verdict_lists_sql(text))
+        spent = [v, v2, fs, fast]
         for o in self.objects:
             spent += [o.col + "m", o.col + "n"]
         for lf in self.leaves:
@@ -349,126 +333,125 @@ class EnvelopeDecoder:
                 spent.append(lf.col + "ek")
         self._drops[(text_col, len(stages) - 1)] = spent
         # Stage 6 and 7: the verdict.
-        stages.extend(self._verdict(text))
+        stages.extend(self._verdict_sql(text))
         return stages
 
-    def _empty_text(self, node: Column, kind: Column) -> Column:
-        """True for the empty string when "" stands for null in objects and lists."""
-        if not self.empty_as_null_objects:
-            return F.lit(False)
-        return F.coalesce((kind == "STRING") & (F.try_variant_get(node, "$", "string") == ""), F.lit(False))
-
-    def _plain(self, path: tuple[str, ...]) -> Column:
-        """A field of the plain-document struct."""
-        c = F.col(self._c("fs"))
-        for p in path:
-            c = c[p]
-        return c
-
-    def _outputs(self) -> tuple[str, ...]:
-        if self.strict:
-            return (self._c("code"), self._c("trace"))
-        return (self._c("keep"),)
-
-    def _integer(self, lf: _Leaf, n: Column, k: Column) -> tuple[Column, Column]:
-        sql_type = _INT_TYPES[lf.node.kind]
-        s = F.try_variant_get(n, "$", "string")
-        as_text = F.when(s.rlike(_INT_TEXT), s.try_cast(sql_type))
-        as_number = F.try_variant_get(n, "$", sql_type)
+    def _integer_sql(self, lf: _Leaf, n: str, k: str) -> tuple[str, str]:
+        t = _INT_TYPES[lf.node.kind]
+        s = f"try_variant_get({n}, '$', 'string')"
+        as_text = f"CASE WHEN {s} RLIKE {_lit(_INT_TEXT)} THEN try_cast({s} AS {t}) END"
+        as_number = f"try_variant_get({n}, '$', '{t}')"
         if self.strict:
             # integers, digit strings, fractions truncated toward zero; '' is null
-            val = (F.when(k == "STRING", F.when(s == "", F.lit(None)).otherwise(as_text))
-                   .when(_kind_is_number(lf.col + "k"), as_number))
-            bad = ((k == "BOOLEAN") | _kind_is_container(lf.col + "k")
-                   | (_kind_is_number(lf.col + "k") & as_number.isNull())
-                   | ((k == "STRING") & (s != "") & as_text.isNull()))
+            val = (f"CASE WHEN {k} = 'STRING' THEN (CASE WHEN {s} = '' THEN NULL ELSE {as_text} END) "
+                   f"WHEN {_number_sql(k)} THEN {as_number} END")
+            bad = (f"coalesce({k} = 'BOOLEAN' OR {_container_sql(k)} OR ({_number_sql(k)} AND {as_number} IS NULL) "
+                   f"OR ({k} = 'STRING' AND {s} <> '' AND ({as_text}) IS NULL), false)")
         else:
             # integers or digit strings only; anything else drops the message
-            whole = k == "BIGINT"
-            val = F.when(k == "STRING", as_text).when(whole, as_number)
-            bad = ~(k.isNull() | (k == "VOID")) & val.isNull()
+            val = f"CASE WHEN {k} = 'STRING' THEN {as_text} WHEN {k} = 'BIGINT' THEN {as_number} END"
+            bad = f"coalesce(NOT ({k} IS NULL OR {k} = 'VOID') AND ({val}) IS NULL, false)"
             if lf.node.name in self.defaults:
                 parent = self._obj(lf.path[:-1])
-                present = F.when(F.col(self._c("fast")), self._plain(parent.path).isNotNull()).otherwise(
-                    F.col(parent.col + "m").isNotNull())
-                val = F.when(_nullish(n) & present,
-                             F.lit(self.defaults[lf.node.name])).otherwise(val)
-        return val.cast(sql_type), F.coalesce(bad, F.lit(False))
+                present = (f"CASE WHEN {_q(self._c('fast'))} THEN {self._plain(parent.path)} IS NOT NULL "
+                           f"ELSE {_q(parent.col + 'm')} IS NOT NULL END")
+                val = (f"CASE WHEN ({n} IS NULL OR is_variant_null({n})) AND {present} "
+                       f"THEN {int(self.defaults[lf.node.name])} ELSE {val} END")
+        return f"CAST({val} AS {t})", bad
 
-    def _verdict_lists(self, text: Column) -> list[Column]:
+    def _verdict_lists_sql(self, text: str) -> list[tuple[str, str]]:
         """Offending paths per reason, each computed once per row."""
         root = self.objects[0]
-        root_is_obj = F.col(root.col + "m").isNotNull()
-        root_null = F.is_variant_null(F.col(root.col + "n"))
-        parsed = F.col(self._c("v")).isNotNull()
-        empty = F.array().cast("array<string>")
+        root_m, root_n = _q(root.col + "m"), _q(root.col + "n")
+        fast = _q(self._c("fast"))
+        parsed = f"({_q(self._c('v'))} IS NOT NULL)"
+        root_is_obj = f"({root_m} IS NOT NULL)"
+        root_null = f"is_variant_null({root_n})"
+        empty = _EMPTY
         # type mismatches: the root or an object node of the wrong kind, leaves of the wrong kind
-        mismatch = [F.when(parsed & ~root_is_obj & ~root_null, F.lit("$"))]
+        mismatch = [f"CASE WHEN {parsed} AND NOT {root_is_obj} AND NOT {root_null} THEN '$' END"]
         for o in self.objects[1:]:
-            on = F.col(o.col + "n")
-            wrong = ~_nullish(on) & F.col(o.col + "m").isNull()
+            on = _q(o.col + "n")
+            wrong = f"NOT ({on} IS NULL OR is_variant_null({on})) AND {_q(o.col + 'm')} IS NULL"
             if self.empty_as_null_objects:
-                wrong = wrong & ~self._empty_text(on, F.schema_of_variant(on))
-            mismatch.append(F.when(wrong, F.lit(_json_path(o.path))))
+                wrong += f" AND NOT {self._empty_text(on, f'schema_of_variant({on})')}"
+            mismatch.append(f"CASE WHEN {wrong} THEN {_lit(_json_path(o.path))} END")
         elem_paths = []
         for lf in self.leaves:
             jp = _json_path(lf.path)
             if lf.node.kind == "strings":
-                k = F.col(lf.col + "k")
-                arr_ok = (k.isNull() | (k == "VOID") | k.startswith("ARRAY")
-                          | self._empty_text(F.col(lf.col + "n"), k))
-                mismatch.append(F.when(~arr_ok, F.lit(jp)))
-                ek = F.col(lf.col + "ek")
-                bad_elem = F.exists(ek, lambda e: _is_container(e))
-                elem_paths.append(F.when(bad_elem, F.filter(
-                    F.transform(ek, lambda e, i: F.when(_is_container(e), F.format_string(jp + "[%d]", i))),
-                    lambda x: x.isNotNull())).otherwise(empty))
+                n, k, ek = _q(lf.col + "n"), _q(lf.col + "k"), _q(lf.col + "ek")
+                arr_ok = f"({k} IS NULL OR {k} = 'VOID' OR startswith({k}, 'ARRAY') OR {self._empty_text(n, k)})"
+                mismatch.append(f"CASE WHEN NOT {arr_ok} THEN {_lit(jp)} END")
+                elem_paths.append(
+                    f"CASE WHEN coalesce(exists({ek}, e -> {_container_sql('e')}), false) "
+                    f"THEN filter(transform({ek}, (e, i) -> CASE WHEN {_container_sql('e')} "
+                    f"THEN format_string({_lit(jp + '[%d]')}, i) END), x -> x IS NOT NULL) ELSE {empty} END")
             else:
-                mismatch.append(F.when(F.col(lf.col + "bad"), F.lit(jp)))
-        mismatches = F.filter(F.array(*mismatch), lambda x: x.isNotNull())
+                mismatch.append(f"CASE WHEN {_q(lf.col + 'bad')} THEN {_lit(jp)} END")
+        slow_mismatch = f"filter(array({', '.join(mismatch)}), x -> x IS NOT NULL)"
         if elem_paths:
-            mismatches = F.concat(mismatches, *elem_paths)
-        # required children of the root: absent or null
-        missing = [F.when(root_null | (root_is_obj & _nullish(F.col(self._obj((r,)).col + "n"))),
-                          F.lit(_json_path((r,)))) for r in self.required]
-        fast = F.col(self._c("fast"))
-        int_bad = [F.when(F.col(lf.col + "bad"), F.lit(_json_path(lf.path)))
+            slow_mismatch = f"concat({slow_mismatch}, {', '.join(elem_paths)})"
+        missing = [f"CASE WHEN {root_null} OR ({root_is_obj} AND "
+                   f"({_q(self._obj((r,)).col + 'n')} IS NULL OR is_variant_null({_q(self._obj((r,)).col + 'n')}))) "
+                   f"THEN {_lit(_json_path((r,)))} END" for r in self.required]
+        int_bad = [f"CASE WHEN {_q(lf.col + 'bad')} THEN {_lit(_json_path(lf.path))} END"
                    for lf in self.leaves if lf.node.kind in _INT_TYPES]
-        plain_mismatch = F.array_sort(F.filter(F.array(*int_bad), lambda x: x.isNotNull())) if int_bad else empty
-        plain_missing = F.filter(F.array(*[F.when(self._plain((r,)).isNull(), F.lit(_json_path((r,))))
-                                           for r in self.required]), lambda x: x.isNotNull())
-        cols = [parsed.alias(self._c("parsed")), (fast | root_is_obj).alias(self._c("rootobj")),
-                F.when(fast, plain_mismatch).otherwise(F.array_sort(mismatches)).alias(self._c("mismatch")),
-                F.when(fast, plain_missing).otherwise(F.filter(F.array(*missing), lambda x: x.isNotNull()))
-                .alias(self._c("missing"))]
+        plain_mismatch = (f"array_sort(filter(array({', '.join(int_bad)}), x -> x IS NOT NULL))"
+                          if int_bad else empty)
+        plain_missing = ("filter(array(" + ", ".join(
+            f"CASE WHEN {self._plain((r,))} IS NULL THEN {_lit(_json_path((r,)))} END" for r in self.required)
+            + "), x -> x IS NOT NULL)")
+        cols = [(self._c("parsed"), parsed),
+                (self._c("rootobj"), f"{fast} OR {root_is_obj}"),
+                (self._c("mismatch"), f"CASE WHEN {fast} THEN {plain_mismatch} ELSE array_sort({slow_mismatch}) END"),
+                (self._c("missing"), f"CASE WHEN {fast} THEN {plain_missing} "
+                                     f"ELSE filter(array({', '.join(missing)}), x -> x IS NOT NULL) END")]
         if self.strict:
             unknown = []
             for o in self.objects:
-                declared = F.array(*[F.lit(c.name) for c in o.node.children])
-                prefix = _json_path(o.path) + "."
-                keys = F.array_except(F.map_keys(F.col(o.col + "m")), declared)
-                unknown.append(F.when(F.size(keys) > 0, F.transform(keys, lambda kk: F.concat(F.lit(prefix), kk)))
-                               .otherwise(empty))
-            cols.append(F.when(fast, empty).otherwise(F.array_sort(F.concat(*unknown))).alias(self._c("unknown")))
+                declared = ", ".join(_lit(c.name) for c in o.node.children)
+                keys = f"array_except(map_keys({_q(o.col + 'm')}), array({declared}))"
+                prefix = _lit(_json_path(o.path) + ".")
+                unknown.append(f"CASE WHEN size({keys}) > 0 THEN transform({keys}, kk -> concat({prefix}, kk)) "
+                               f"ELSE {empty} END")
+            cols.append((self._c("unknown"),
+                         f"CASE WHEN {fast} THEN {empty} ELSE array_sort(concat({', '.join(unknown)})) END"))
         return cols
 
-    def _verdict(self, text: Column) -> list[list[Column]]:
-        parsed = F.col(self._c("parsed"))
-        mismatches = F.col(self._c("mismatch"))
-        missing = F.col(self._c("missing"))
-        root_is_obj = F.col(self._c("rootobj"))
+    def _verdict_sql(self, text: str) -> list[list[tuple[str, str]]]:
+        parsed, mismatch, missing = (_q(self._c(n)) for n in ("parsed", "mismatch", "missing"))
         if not self.strict:
-            keep = parsed & root_is_obj & (F.size(mismatches) == 0) & (F.size(missing) == 0)
-            return [[F.coalesce(keep, F.lit(False)).alias(self._c("keep"))]]
-        unknowns = F.col(self._c("unknown"))
-        code = (F.when(text.isNull(), F.lit("NULL_VALUE"))
-                .when(~parsed, F.lit("MALFORMED_JSON"))
-                .when(F.size(unknowns) > 0, F.lit("UNKNOWN_FIELD"))
-                .when(F.size(mismatches) > 0, F.lit("TYPE_MISMATCH"))
-                .when(F.size(missing) > 0, F.lit("MISSING_REQUIRED")))
-        c = F.col(self._c("code"))
-        trace = (F.when(c == "UNKNOWN_FIELD", unknowns)
-                 .when(c == "TYPE_MISMATCH", mismatches)
-                 .when(c == "MISSING_REQUIRED", missing)
-                 .when(c.isNotNull(), F.array().cast("array<string>")))
-        return [[code.alias(self._c("code"))], [trace.alias(self._c("trace"))]]
+            keep = (f"coalesce({parsed} AND {_q(self._c('rootobj'))} AND size({mismatch}) = 0 "
+                    f"AND size({missing}) = 0, false)")
+            return [[(self._c("keep"), keep)]]
+        unknown = _q(self._c("unknown"))
+        code = (f"CASE WHEN {text} IS NULL THEN 'NULL_VALUE' WHEN NOT {parsed} THEN 'MALFORMED_JSON' "
+                f"WHEN size({unknown}) > 0 THEN 'UNKNOWN_FIELD' WHEN size({mismatch}) > 0 THEN 'TYPE_MISMATCH' "
+                f"WHEN size({missing}) > 0 THEN 'MISSING_REQUIRED' END")
+        c = _q(self._c("code"))
+        trace = (f"CASE WHEN {c} = 'UNKNOWN_FIELD' THEN {unknown} WHEN {c} = 'TYPE_MISMATCH' THEN {mismatch} "
+                 f"WHEN {c} = 'MISSING_REQUIRED' THEN {missing} WHEN {c} IS NOT NULL THEN {_EMPTY} END")
+        return [[(self._c("code"), code)], [(self._c("trace"), trace)]]
+
+
+_EMPTY = "CAST(array() AS array<string>)"
+
+
+def _q(name: str) -> str:
+    """A quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    """A SQL string literal (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _container_sql(kind: str) -> str:
+    return f"(startswith({kind}, 'OBJECT') OR startswith({kind}, 'ARRAY'))"
+
+
+def _number_sql(kind: str) -> str:
+    return (f"({kind} IS NOT NULL AND NOT ({kind} IN ('STRING', 'BOOLEAN', 'VOID') "
+            f"OR startswith({kind}, 'OBJECT') OR startswith({kind}, 'ARRAY')))")
