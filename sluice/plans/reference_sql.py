@@ -66,7 +66,15 @@ SELECT "partition", "offset", "timestamp", prior AS max_prior_timestamp,
 FROM s WHERE "timestamp" < prior
 """
 
+# Each broker record once; copies share topic, partition and offset.
+DEDUPE_REDELIVERED = """
+SELECT DISTINCT ON (topic, "partition", "offset")
+       "key", "value", topic, "partition", "offset", "timestamp", "timestampType"
+FROM change_log
+"""
+
 QUERIES = {
+    "dedupe_redelivered": DEDUPE_REDELIVERED,
     "start_offsets_for_time": START_OFFSETS_FOR_TIME,
     "partition_offset_ranges": PARTITION_OFFSET_RANGES,
     "hourly_volume": HOURLY_VOLUME,
