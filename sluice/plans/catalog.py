@@ -504,12 +504,16 @@ def route_by_rules_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_and_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish kept text messages to their topic folder, audit every value; return what was published."""
+    """Publish kept text messages to their topic folder and audit every value, in one read.
+
+    The job checkpoints, so a restart resumes after the last committed input.
+    Returns what was published.
+    """
     base = run_dir(spark, "filter_and_rekey")
-    kept, audit = jobs.filter_and_rekey(log_table(spark, data_dir, "text_log"), TEXT_NEEDLE, TEXT_KEY)
-    audit.write.parquet(f"{base}/audit")
-    kept.write.parquet(f"{base}/topic={TEXT_OUTPUT_TOPIC}")
-    return spark.read.parquet(f"{base}/topic={TEXT_OUTPUT_TOPIC}")
+    s = src.read_log_stream(spark, src.table_path(data_dir, "text_log"))
+    out = f"{base}/topic={TEXT_OUTPUT_TOPIC}"
+    stream.filter_and_rekey_with_audit(s, out, f"{base}/audit", f"{base}/checkpoint", TEXT_NEEDLE, TEXT_KEY)
+    return stream.read_batches(spark, out, ["key", "value"])
 
 
 def filter_and_rekey_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -543,12 +547,16 @@ def validate_and_route_from_time(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def lenient_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land leniently decoded events as a flat table (audit lines beside it); return the table."""
+    """Land leniently decoded events as a flat table with audit lines beside it, in one read.
+
+    The job checkpoints, so a restart resumes after the last committed input.
+    Returns the landed table.
+    """
     base = run_dir(spark, "lenient_ingest")
-    flat, audit = jobs.lenient_ingest(log_table(spark, data_dir, "change_log"))
-    audit.write.parquet(f"{base}/audit")
-    flat.write.parquet(f"{base}/table")
-    return spark.read.parquet(f"{base}/table")
+    s = src.read_log_stream(spark, src.table_path(data_dir, "change_log"))
+    stream.lenient_ingest_with_audit(s, f"{base}/table", f"{base}/audit", f"{base}/checkpoint",
+                                     partitions=spark.sparkContext.defaultParallelism)
+    return stream.read_batches(spark, f"{base}/table", list(dec.LENIENT_NAMES))
 
 
 def lenient_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

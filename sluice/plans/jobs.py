@@ -68,6 +68,11 @@ def with_route_metrics(routed: DataFrame, name: str = "validate_and_route") -> D
 def filter_and_rekey(log: DataFrame, needle: str = "india", key: str = "IN") -> tuple[DataFrame, DataFrame]:
     """Messages containing ``needle`` under ``key``, plus audit lines of every incoming value."""
     texts = with_message_text(log, target="value_text").select(F.col("value_text").alias("value"))
+    return filter_and_rekey_texts(texts, needle, key)
+
+
+def filter_and_rekey_texts(texts: DataFrame, needle: str = "india", key: str = "IN") -> tuple[DataFrame, DataFrame]:
+    """``filter_and_rekey`` over message texts in column ``value``."""
     audit = audit_lines(texts, "ingested", "Ingested Messages: ")
     kept = key_by_constant(filter_contains(texts, needle), key)
     return kept, audit
@@ -75,9 +80,13 @@ def filter_and_rekey(log: DataFrame, needle: str = "india", key: str = "IN") ->
 
 def lenient_ingest(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Leniently decoded change events as a flat table, plus audit lines of every incoming value."""
-    texts = with_message_text(log)
+    return lenient_ingest_texts(with_message_text(log))
+
+
+def lenient_ingest_texts(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``lenient_ingest`` over message texts in column ``original``."""
     audit = audit_lines(texts, "ingested", "Ingested Messages: ", col="original")
-    flat = decode_lenient(texts).select(*LENIENT_NAMES)
+    flat = decode_lenient(texts.select("original")).select(*LENIENT_NAMES)
     return flat, audit
 
 

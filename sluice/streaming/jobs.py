@@ -19,7 +19,14 @@ from sluice.operators.facility import ORDER, facility_events
 from sluice.operators.failures import parse_failure
 from sluice.functions.text import utf8_text
 from sluice.operators.logstats import route_by_rules
-from sluice.plans.jobs import filter_and_rekey, lenient_ingest, validate_and_route, with_route_metrics
+from sluice.plans.jobs import (
+    filter_and_rekey,
+    filter_and_rekey_texts,
+    lenient_ingest,
+    lenient_ingest_texts,
+    validate_and_route,
+    with_route_metrics,
+)
 from sluice.schemas import PAYLOAD_FIELDS, snake_case
 from sluice.sources.log import with_message_text
 
@@ -79,6 +86,48 @@ def lenient_ingest_stream(log_stream: DataFrame, out_path: str, checkpoint: str,
     return file_sink(flat, out_path, checkpoint, None, available_now)
 
 
+def _write_batch_outputs(outputs, checkpoint: str, stream: DataFrame, available_now: bool):
+    """Run ``stream`` and write several outputs of every micro-batch from one read.
+
+    ``outputs`` maps a folder to a function of the batch.  The batch is kept
+    in memory (or on local disk) while its outputs are written, and each
+    output goes to a ``batch_id=N`` folder that a retried batch overwrites.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        for path, make in outputs.items():
+            make(batch).write.mode("overwrite").parquet(_batch_dir(path, batch_id))
+        batch.unpersist()
+
+    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _run(w, None, available_now)
+
+
+def lenient_ingest_with_audit(log_stream: DataFrame, table_path: str, audit_path: str, checkpoint: str,
+                              available_now: bool = True, partitions: int | None = None):
+    """Land leniently decoded events and audit lines of every incoming value, from one read."""
+    texts = spread(log_stream, partitions).select(utf8_text("value").alias("original"))
+    return _write_batch_outputs({
+        table_path: lambda b: lenient_ingest_texts(b)[0],
+        audit_path: lambda b: lenient_ingest_texts(b)[1],
+    }, checkpoint, texts, available_now)
+
+
+def filter_and_rekey_with_audit(text_stream: DataFrame, out_path: str, audit_path: str, checkpoint: str,
+                                needle: str = "india", key: str = "IN", available_now: bool = True):
+    """Publish kept text messages and audit lines of every incoming value, from one read."""
+    texts = text_stream.select(utf8_text("value").alias("value"))
+    return _write_batch_outputs({
+        out_path: lambda b: filter_and_rekey_texts(b, needle, key)[0],
+        audit_path: lambda b: filter_and_rekey_texts(b, needle, key)[1],
+    }, checkpoint, texts, available_now)
+
+
+def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """All micro-batch outputs written under ``path``, without the batch folder column."""
+    return spark.read.parquet(path).select(*columns)
+
+
 def route_by_rules_stream(text_stream: DataFrame, rules: DataFrame, out_path: str, checkpoint: str,
                           available_now: bool = True):
     """Rule routing on a text stream; the rule table is read once at start."""

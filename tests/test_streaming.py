@@ -93,3 +93,15 @@ def test_dead_letter_stream_once_per_record(spark, sf001, tmp_path):
     assert got.count() == got.select("partition", "offset").distinct().count()
     expect = catalog.parse_dead_letters(spark, sf001).select("partition", "offset").distinct().count()
     assert got.count() == expect
+
+
+def test_lenient_ingest_with_audit_one_read(spark, sf001, split_log, tmp_path):
+    base = str(tmp_path)
+    s = read_log_stream(spark, split_log, max_files_per_trigger=2)
+    stream.lenient_ingest_with_audit(s, f"{base}/t", f"{base}/a", f"{base}/cp")
+    table = stream.read_batches(spark, f"{base}/t", ["FacilityID", "replayId", "channel"])
+    expect = catalog.decode_lenient(spark, sf001).select("FacilityID", "replayId", "channel")
+    assert Counter(tuple(r) for r in table.collect()) == Counter(tuple(r) for r in expect.collect())
+    audit = stream.read_batches(spark, f"{base}/a", ["stage", "line"])
+    assert audit.count() == spark.read.parquet(f"{sf001}/change_log.parquet").count()
+    assert audit.filter(~F.col("line").startswith("Ingested Messages: ")).count() == 0
