@@ -65,8 +65,33 @@ def change_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select("topic", "partition", "offset", "timestamp", "original")
 
 
+# Landed strict decodes of change logs in this application, by input fingerprint.
+_LANDED: dict[tuple[str, str], str] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> str:
+    """Path, total size and modification time of an input, to tell its versions apart."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    st = fs.getFileStatus(p)
+    return f"{path}|{fs.getContentSummary(p).getLength()}|{st.getModificationTime()}"
+
+
 def strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dec.decode_strict(change_texts(spark, data_dir))
+    """The change log strictly decoded, landed once per input version and read back.
+
+    Decoding is the expensive step shared by most queries; it is written once
+    to the shared checkpoint folder (which also cuts the lineage) and later
+    queries read only the columns they need from it.
+    """
+    key = (spark.sparkContext.applicationId, _fingerprint(spark, src.table_path(data_dir, "change_log")))
+    path = _LANDED.get(key)
+    if path is None:
+        path = run_dir(spark, "change_log_decoded")
+        dec.decode_strict(change_texts(spark, data_dir)).write.parquet(path)
+        _LANDED[key] = path
+    return spark.read.parquet(path)
 
 
 def facility_events(spark: SparkSession, data_dir: str) -> DataFrame:
