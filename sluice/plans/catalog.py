@@ -78,6 +78,12 @@ def _fingerprint(spark: SparkSession, path: str) -> str:
     return f"{path}|{fs.getContentSummary(p).getLength()}|{st.getModificationTime()}"
 
 
+def _complete(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log strictly decoded, landed once per input version and read back.
 
@@ -87,7 +93,7 @@ def strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = (spark.sparkContext.applicationId, _fingerprint(spark, src.table_path(data_dir, "change_log")))
     path = _LANDED.get(key)
-    if path is None:
+    if path is None or not _complete(spark, path):
         path = run_dir(spark, "change_log_decoded")
         dec.decode_strict(change_texts(spark, data_dir)).write.parquet(path)
         _LANDED[key] = path
