@@ -286,7 +286,8 @@ def dead_letter_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "dead_letter_ingest_stream")
     s = src.read_log_stream(spark, src.table_path(data_dir, "dead_letters"))
     stream.dead_letter_ingest_stream(s, f"{base}/table", f"{base}/rejects", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+    return stream.read_batches(spark, f"{base}/table", ["partition", "offset", "timestamp", "pipeline_step",
+                                                          "input_element", "exception", "stack_trace"])
 
 
 # ---------------------------------------------------------------- headers
