@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.decode import decode_strict
-from sluice.operators.facility import ORDER, facility_events
+from sluice.operators.facility import ORDER
 from sluice.operators.failures import parse_failure
 from sluice.functions.text import utf8_text
 from sluice.operators.logstats import route_by_rules

@@ -3,7 +3,6 @@
 import random
 from collections import defaultdict
 
-from pyspark.sql import functions as F
 
 from sluice.operators.graph import connected_components
 from sluice.operators.sequence import ordered_scan
