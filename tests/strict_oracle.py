@@ -141,3 +141,63 @@ def decode(text: str | None):
         return "MISSING_REQUIRED", ["$.data"], None
     rec.update(flags)
     return None, None, rec
+
+
+def decode_lenient(text: str | None):
+    """Lenient record for standard-JSON text, or None when the message is dropped.
+
+    Undeclared names (the change-event header included) are ignored; a known
+    field of the wrong kind drops the message; replayId takes integers and
+    digit strings only, and is 0 when event is present without one.
+    """
+    if text is None:
+        return None
+    try:
+        doc = parse_first(text)
+    except ValueError:
+        return None
+    if not isinstance(doc, dict) or not isinstance(doc.get("data"), dict):
+        return None
+    data = doc["data"]
+    rec = {}
+    for name, v in (("schema", data.get("schema")), ("channel", doc.get("channel"))):
+        val, bad = _str_value(v)
+        if bad:
+            return None
+        rec[name] = val
+    payload = data.get("payload")
+    if payload is not None and not isinstance(payload, dict):
+        return None
+    for n in PAYLOAD_NAMES:
+        val, bad = _str_value((payload or {}).get(n))
+        if bad:
+            return None
+        rec[n] = val
+    event = data.get("event")
+    if event is not None and not isinstance(event, dict):
+        return None
+    rid = None
+    if isinstance(event, dict):
+        v = event.get("replayId")
+        if v is None:
+            rid = 0
+        elif isinstance(v, bool) or isinstance(v, (dict, list)):
+            return None
+        elif isinstance(v, Num):
+            if any(c in v for c in ".eE"):
+                return None
+            rid = int(v)
+        else:
+            t = v[1:] if v.startswith("-") else v
+            if not (t.isdigit() and t.isascii()):
+                return None
+            rid = int(v)
+        if not -(1 << 31) <= rid < (1 << 31):
+            return None
+    rec["replayId"] = rid
+    rec["has_payload"] = isinstance(payload, dict)
+    rec["has_event"] = isinstance(event, dict)
+    return rec
+
+
+PAYLOAD_NAMES = [c.name for c in STRICT_ENVELOPE.child("data").child("payload").children if c.kind == "string"]

@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 import strict_oracle
-from sluice.operators.decode import RECORD_NAMES, decode_strict, encode_canonical
+from sluice.operators.decode import LENIENT_NAMES, RECORD_NAMES, decode_lenient, decode_strict, encode_canonical
 from sluice.schemas import HEADER_FIELDS, PAYLOAD_FIELDS, STRICT_FLAGS
 
 text = st.text(alphabet=st.characters(codec="utf-8", exclude_categories=("Cs",)), max_size=8)
@@ -63,3 +63,16 @@ def test_random_envelopes(spark, docs):
     if valid:
         again = encode_canonical(decode_strict(spark.createDataFrame(valid, "offset long, original string")))
         assert {r.offset: r.value for r in again.collect()} == dict(valid)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(envelope(), min_size=40, max_size=80))
+def test_random_envelopes_lenient(spark, docs):
+    df = spark.createDataFrame(list(enumerate(docs)), "offset long, original string")
+    got = {r.offset: r for r in decode_lenient(df).collect()}
+    for i, d in enumerate(docs):
+        rec = strict_oracle.decode_lenient(d)
+        assert (i in got) == (rec is not None), d
+        if rec is not None:
+            for n in (*LENIENT_NAMES, "has_payload", "has_event"):
+                assert getattr(got[i], n) == rec[n], (n, d)
