@@ -73,7 +73,36 @@ SELECT DISTINCT ON (topic, "partition", "offset")
 FROM change_log
 """
 
+# Per replay request: is the start time valid, and how many records would a replay read?
+REPLAY_WINDOW_COUNTS = r"""
+WITH logs AS (
+  SELECT topic, "partition", "offset", "timestamp" FROM change_log
+  UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM text_log
+  UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM dead_letters),
+req AS (
+  SELECT request_id, input_topic AS topic,
+         CASE WHEN regexp_matches(read_start_time,
+                   '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$')
+              THEN TRY_CAST(read_start_time AS TIMESTAMPTZ) END AS start_time
+  FROM replay_requests),
+starts AS (
+  SELECT r.request_id, l.topic, l."partition", min(l."offset") AS start_offset
+  FROM req r JOIN logs l ON l.topic = r.topic
+  WHERE r.start_time IS NOT NULL AND l."timestamp" >= r.start_time
+  GROUP BY r.request_id, l.topic, l."partition"),
+counts AS (
+  SELECT s.request_id, count(*) AS n_records, count(DISTINCT s."partition") AS n_partitions
+  FROM starts s JOIN logs l
+    ON l.topic = s.topic AND l."partition" = s."partition" AND l."offset" >= s.start_offset
+  GROUP BY s.request_id)
+SELECT r.request_id, r.start_time IS NOT NULL AS valid, r.start_time,
+       CASE WHEN r.start_time IS NOT NULL THEN coalesce(c.n_records, 0) END AS n_records,
+       CASE WHEN r.start_time IS NOT NULL THEN coalesce(c.n_partitions, 0) END AS n_partitions
+FROM req r LEFT JOIN counts c USING (request_id)
+"""
+
 QUERIES = {
+    "replay_window_counts": REPLAY_WINDOW_COUNTS,
     "dedupe_redelivered": DEDUPE_REDELIVERED,
     "start_offsets_for_time": START_OFFSETS_FOR_TIME,
     "partition_offset_ranges": PARTITION_OFFSET_RANGES,

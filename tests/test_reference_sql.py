@@ -22,7 +22,7 @@ def _norm(v):
 def _duck(data_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ("change_log", "text_log", "dead_letters"):
+    for t in ("change_log", "text_log", "dead_letters", "replay_requests"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     rows = con.execute(sql).fetchall()
     con.close()
