@@ -94,3 +94,18 @@ def test_size_quantiles_and_distinct(spark, sf001):
              .groupBy("day").agg(F.count_distinct("FacilityID").alias("n")).collect()}
     for r in catalog.approx_distinct_facilities_daily(spark, sf001).collect():
         assert abs(r.n_facilities_approx - exact[r.day]) <= 0.05 * exact[r.day]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    def rows(name):
+        df = getattr(catalog, name)(spark, sf001)
+        return Counter(tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in df.collect())
+
+    names = ["failure_rate_by_hour", "dead_letter_summary", "typed_projection", "replay_window_counts"]
+    before = {n: rows(n) for n in names}
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert {n: rows(n) for n in names} == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
