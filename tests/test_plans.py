@@ -32,3 +32,13 @@ def test_valid_filter_does_not_parse_again(spark, sf001):
     d = decode_strict(with_message_text(read_log(spark, f"{sf001}/change_log.parquet")))
     plan = _plan(d.filter(F.col("error").isNull()).filter(F.col("replayId") > 5))
     assert plan.count("VariantExpressionEvalUtils.parseJson(") == 2
+
+
+def test_lenient_ingest_plan(spark, sf001):
+    flat, audit = jobs.lenient_ingest(read_log(spark, f"{sf001}/change_log.parquet"))
+    plan = _plan(flat)
+    assert "Exchange" not in plan
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    # one relaxed parse of every message, plus the second parse only for bare numbers in text fields
+    assert plan.count("from_json(") + plan.count("JsonToStructs") == 2
+    assert "Exchange" not in _plan(audit)
