@@ -69,8 +69,13 @@ def test_validate_and_route_stream_restart(spark, sf001, split_log, tmp_path):
 def test_facility_state_stream_equals_batch(spark, sf001, split_log, tmp_path):
     table, cp = str(tmp_path / "state"), str(tmp_path / "cp")
     s = read_log_stream(spark, split_log, max_files_per_trigger=2)
-    stream.facility_state_stream(s, table, cp)
-    # a restart on the same checkpoint with nothing new changes nothing
+    q = stream.facility_state_stream(s, table, cp, available_now=False)
+    deadline = time.time() + 120
+    while not any(p.get("numInputRows", 0) > 0 for p in q.recentProgress) and time.time() < deadline:
+        time.sleep(0.2)
+    q.stop()  # stopped part-way; the restart picks up the rest
+    stream.facility_state_stream(read_log_stream(spark, split_log, max_files_per_trigger=2), table, cp)
+    # a further restart with nothing new changes nothing
     stream.facility_state_stream(read_log_stream(spark, split_log), table, cp)
     got = stream.read_versioned(spark, table).select(*stream.STATE_COLUMNS)
     expect = catalog.latest_facility_state(spark, sf001).select(*stream.STATE_COLUMNS)
