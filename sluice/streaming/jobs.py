@@ -90,8 +90,9 @@ def _write_batch_outputs(outputs, checkpoint: str, stream: DataFrame, available_
     """Run ``stream`` and write several outputs of every micro-batch from one read.
 
     ``outputs`` maps a folder to a function of the batch.  The batch is kept
-    in memory (or on local disk) while its outputs are written, and each
-    output goes to a ``batch_id=N`` folder that a retried batch overwrites.
+    in memory (spilling to disk) while its outputs are written, so bound the
+    batch size at the source (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``);
+    each output goes to a ``batch_id=N`` folder that a retried batch overwrites.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
