@@ -164,54 +164,46 @@ def dead_letter_ingest_stream(dl_stream: DataFrame, table_path: str, reject_path
     return _run(w, None, available_now)
 
 
-def _latest_version(spark: SparkSession, table_path: str) -> str | None:
+def _versions(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
+    """Complete versions (``batch_id=N`` folders with a success marker) of a table, oldest first."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = p.getFileSystem(conf)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
-        return None
-    done = []
+        return []
+    out = []
     for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if re.fullmatch(r"batch_id=\d+", name) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            done.append(name)
-    return f"{table_path}/{max(done)}" if done else None
+        m = re.fullmatch(r"batch_id=(\d+)", st.getPath().getName())
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append((int(m.group(1)), f"{table_path}/{st.getPath().getName()}"))
+    return sorted(out)
 
 
 def read_versioned(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The newest complete version of a table written by an upserting stream."""
-    v = _latest_version(spark, table_path)
-    return spark.read.parquet(v) if v else None
+    versions = _versions(spark, table_path)
+    return spark.read.parquet(versions[-1][1]) if versions else None
 
 
 def _upsert(spark: SparkSession, table_path: str, batch_id: int, updates: DataFrame, key: list[str],
             combine=None) -> None:
-    """Write version ``batch_id`` = previous version with ``updates`` applied by ``key``."""
-    prev_dirs = [d for d in _versions_before(spark, table_path, batch_id)]
-    if prev_dirs:
-        prev = spark.read.parquet(prev_dirs[-1])
-        merged = combine(prev, updates) if combine else prev.join(updates.select(*key), key, "left_anti").unionByName(updates)
+    """Write version ``batch_id`` = the previous version with ``updates`` applied by ``key``.
+
+    The previous version is the newest one before ``batch_id``, so a retried
+    batch rebuilds the same version.
+    """
+    before = [path for n, path in _versions(spark, table_path) if n < batch_id]
+    if before:
+        prev = spark.read.parquet(before[-1])
+        if combine:
+            merged = combine(prev, updates)
+        else:
+            merged = prev.join(updates.select(*key), key, "left_anti").unionByName(updates)
     else:
         merged = updates
     merged.write.mode("overwrite").parquet(_batch_dir(table_path, batch_id))
 
 
-def _versions_before(spark: SparkSession, table_path: str, batch_id: int) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        m = re.fullmatch(r"batch_id=(\d+)", st.getPath().getName())
-        if m and int(m.group(1)) < batch_id and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(f"{table_path}/{st.getPath().getName()}")
-    return sorted(out)
-
-
 def hourly_volume_stream(log_stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
     """Records per one-hour event-time window, counting records up to three days late.
 
@@ -259,8 +251,8 @@ def facility_state_stream(log_stream: DataFrame, table_path: str, checkpoint: st
     return _run(w, None, available_now)
 
 
-def _state_order(prefix: str = ""):
-    return F.struct(*[F.col(prefix + c) for c in ("replay_id", "event_time", "_partition", "_offset")])
+def _state_order():
+    return F.struct(*[F.col(c) for c in ("replay_id", "event_time", "_partition", "_offset")])
 
 
 def _batch_state(events: DataFrame) -> DataFrame:
