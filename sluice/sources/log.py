@@ -54,11 +54,15 @@ def _stream_glob(spark: SparkSession, path: str) -> str:
 
 
 def kafka_options(servers: str, topic: str | None, start_time: str | None = None,
-                  streaming: bool = True) -> dict[str, str]:
+                  streaming: bool = True, min_partitions: int | None = None,
+                  max_offsets_per_trigger: int | None = None) -> dict[str, str]:
     """Options for Spark's Kafka source: one topic, optionally from a point in time.
 
     A start time seeks each partition to its first offset stamped at or after
     it (``startingTimestamp``), which is a seek and not a filter.
+    ``min_partitions`` splits broker partitions into more tasks without a
+    shuffle (decoding is CPU-bound), and ``max_offsets_per_trigger`` bounds a
+    micro-batch.
     """
     if not topic:
         raise ValueError("an input topic is required")
@@ -69,13 +73,17 @@ def kafka_options(servers: str, topic: str | None, start_time: str | None = None
         opts["startingOffsets"] = "latest"
     else:
         opts["startingOffsets"] = "earliest"
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
+    if max_offsets_per_trigger and streaming:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     return opts
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str | None, start_time: str | None = None,
-               streaming: bool = True) -> DataFrame:
+               streaming: bool = True, **options) -> DataFrame:
     """Subscribe to a Kafka topic (needs the Kafka connector on the classpath)."""
-    opts = kafka_options(servers, topic, start_time, streaming)
+    opts = kafka_options(servers, topic, start_time, streaming, **options)
     reader = spark.readStream if streaming else spark.read
     return reader.format("kafka").options(**opts).load()
 

@@ -13,6 +13,8 @@ def test_kafka_options():
     o = kafka_options("h:1", "t", start_time="2026-03-15T01:00:00+01:00")
     assert o["startingTimestamp"] == str(int(datetime(2026, 3, 15, tzinfo=timezone.utc).timestamp() * 1000))
     assert kafka_options("h:1", "t", streaming=False)["startingOffsets"] == "earliest"
+    o = kafka_options("h:1", "t", min_partitions=64, max_offsets_per_trigger=100000)
+    assert (o["minPartitions"], o["maxOffsetsPerTrigger"]) == ("64", "100000")
     with pytest.raises(ValueError):
         kafka_options("h:1", None)
     with pytest.raises(ValueError):
