@@ -110,3 +110,17 @@ def test_lenient_ingest_with_audit_one_read(spark, sf001, split_log, tmp_path):
     audit = stream.read_batches(spark, f"{base}/a", ["stage", "line"])
     assert audit.count() == spark.read.parquet(f"{sf001}/change_log.parquet").count()
     assert audit.filter(~F.col("line").startswith("Ingested Messages: ")).count() == 0
+
+
+def test_run_transform_stops_after_duration(spark, sf001, tmp_path):
+    from sluice.plans.jobs import run_transform
+    from sluice.sources.log import read_messages
+    s = read_log_stream(spark, f"{sf001}/change_log.parquet")
+    t = time.time()
+    q = run_transform(s, read_messages, str(tmp_path / "out"), str(tmp_path / "cp"), duration_s=3)
+    assert not q.isActive
+    assert time.time() - t >= 3
+    # a restart on the same checkpoint reads nothing twice
+    run_transform(read_log_stream(spark, f"{sf001}/change_log.parquet"), read_messages,
+                  str(tmp_path / "out"), str(tmp_path / "cp"), duration_s=-1)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == spark.read.parquet(f"{sf001}/change_log.parquet").count()
