@@ -35,21 +35,31 @@ from sluice.sources.log import with_message_text
 LATENESS = "4 days"
 
 
-def _run(writer, path: str | None = None, available_now: bool = True):
+def _run(writer, path: str | None = None, available_now: bool = True, duration_s: int | None = None):
+    """Start a streaming write.
+
+    With ``available_now`` the query drains what is there and stops.
+    Otherwise it keeps running; a positive ``duration_s`` stops it after that
+    many seconds (-1 or 0 leave it running).  The checkpoint makes a stopped
+    query resumable.
+    """
     if available_now:
         writer = writer.trigger(availableNow=True)
     q = writer.start(path) if path else writer.start()
     if available_now:
         q.awaitTermination()
+    elif duration_s is not None and duration_s > 0:
+        q.awaitTermination(duration_s)
+        q.stop()
     return q
 
 
 def file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: str | None = None,
-              available_now: bool = True):
+              available_now: bool = True, duration_s: int | None = None):
     w = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         w = w.partitionBy(partition_by)
-    return _run(w, path, available_now)
+    return _run(w, path, available_now, duration_s)
 
 
 def spread(stream: DataFrame, partitions: int | None) -> DataFrame:
@@ -64,14 +74,14 @@ def spread(stream: DataFrame, partitions: int | None) -> DataFrame:
 
 
 def validate_and_route_stream(log_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
-                              partitions: int | None = None):
+                              partitions: int | None = None, duration_s: int | None = None):
     """Validate and route a log stream into a folder per topic (one read serves both topics).
 
     Each micro-batch's progress carries the observed counts of messages,
     published records and dead letters.
     """
     routed = with_route_metrics(validate_and_route(spread(log_stream, partitions)))
-    return file_sink(routed, out_path, checkpoint, "topic", available_now)
+    return file_sink(routed, out_path, checkpoint, "topic", available_now, duration_s)
 
 
 def filter_and_rekey_stream(log_stream: DataFrame, out_path: str, checkpoint: str, needle: str = "india",
@@ -134,7 +144,7 @@ def route_by_rules_stream(text_stream: DataFrame, rules: DataFrame, out_path: st
     """Rule routing on a text stream; the rule table is read once at start."""
     msgs = text_stream.select(utf8_text("value").alias("value"))
     routed = route_by_rules(msgs, rules.cache())
-    return file_sink(routed, out_path, checkpoint, "topic", available_now)
+    return file_sink(routed, out_path, checkpoint, "topic", available_now, duration_s)
 
 
 def _batch_dir(path: str, batch_id: int) -> str:
