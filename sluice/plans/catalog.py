@@ -572,9 +572,7 @@ def validate_and_route_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_and_route_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the input topic from the start time, then validate and route."""
-    start = src.parse_start_time(START_TIME)
-    replayed = src.replay_from_time(log_table(spark, data_dir, "change_log"), start)
-    routed = jobs.validate_and_route(replayed)
+    routed = jobs.validate_and_route_from_time(log_table(spark, data_dir, "change_log"), START_TIME)
     return _written(spark, routed, "validate_and_route_from_time", "topic").select("topic", "key", "value")
 
 

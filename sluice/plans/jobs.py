@@ -24,7 +24,7 @@ from sluice.functions.canonical import canonical_json
 from sluice.functions.failure_text import render_failure
 from sluice.operators.decode import LENIENT_NAMES, decode_lenient, decode_strict
 from sluice.operators.messages import audit_lines, filter_contains, key_by_constant
-from sluice.sources.log import with_message_text
+from sluice.sources.log import parse_start_time, replay_from_time, with_message_text
 
 VALID_TOPIC = "output-events"
 INVALID_TOPIC = "error-events"
@@ -52,6 +52,17 @@ def validate_and_route(log: DataFrame, valid_topic: str = VALID_TOPIC, invalid_t
     return route_decoded(decoded, valid_topic, invalid_topic)
 
 
+def validate_and_route_from_time(log: DataFrame, start_time: str, valid_topic: str = VALID_TOPIC,
+                                 invalid_topic: str = INVALID_TOPIC) -> DataFrame:
+    """Replay a stored log from a point in time (a seek per partition), then validate and route.
+
+    An empty or unparseable start time raises ``ValueError`` before anything
+    is read.
+    """
+    start = parse_start_time(start_time)
+    return validate_and_route(replay_from_time(log, start), valid_topic, invalid_topic)
+
+
 def with_route_metrics(routed: DataFrame, name: str = "validate_and_route") -> DataFrame:
     """Count messages, published records and dead letters as they pass.
 

@@ -38,3 +38,11 @@ def test_read_messages_refuses_empty_topic(spark, sf001):
     with pytest.raises(ValueError):
         read_messages(log, topic="")
     assert read_messages(log, topic="input-events").count() == log.count()
+
+
+@pytest.mark.parametrize("bad", ["", None, "not-a-time", "2026-03-15"])
+def test_replay_job_refuses_bad_start_time(spark, sf001, bad):
+    from sluice.plans.jobs import validate_and_route_from_time
+    log = spark.read.parquet(f"{sf001}/change_log.parquet")
+    with pytest.raises(ValueError):
+        validate_and_route_from_time(log, bad)
