@@ -40,7 +40,8 @@ def test_query_matches_reference_sql(spark, request, name, folder):
 def test_replay_is_a_seek(spark, sf001):
     got = Counter((r.partition, r.offset) for r in catalog.replay_from_time(spark, sf001).collect())
     assert got == _duck(sf001, reference_sql.REPLAY_FROM_TIME_OFFSETS)
-    start = datetime(2026, 3, 15, tzinfo=timezone.utc).replace(tzinfo=None)
-    stamped_before = [r for r in catalog.replay_from_time(spark, sf001).select("partition", "offset").collect()]
-    assert len(stamped_before) == sum(got.values())
-    assert start is not None
+    # late records after a partition's start offset are read although stamped before the start time
+    log = spark.read.parquet(f"{sf001}/change_log.parquet")
+    stamp = {(r.partition, r.offset): r.timestamp for r in log.collect()}
+    start = datetime(2026, 3, 15)
+    assert any(stamp[k] < start for k in got)
