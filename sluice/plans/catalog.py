@@ -42,16 +42,19 @@ KEYS = ("partition", "offset")
 
 # ---------------------------------------------------------------- inputs
 
-def log_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored message log, spread over the cluster when the files are fewer than its cores.
+def log_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A stored message log.
 
-    Large inputs already arrive in many splits; only an input narrower than
-    the cluster (a few big, unsplittable files) is redistributed.
+    With ``spread``, an input narrower than the cluster (a few big,
+    unsplittable files) is redistributed over its cores first; that pays off
+    before CPU-heavy work such as JSON decoding, not before light scans.
+    Large inputs already arrive in many splits and are left alone.
     """
     df = src.read_log(spark, src.table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
     return df
 
 
@@ -61,7 +64,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def change_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change-log records as text with their broker position; raw bytes are not carried along."""
-    log = src.with_message_text(log_table(spark, data_dir, "change_log"))
+    log = src.with_message_text(log_table(spark, data_dir, "change_log", spread=True))
     return log.select("topic", "partition", "offset", "timestamp", "original")
 
 
@@ -572,7 +575,7 @@ def validate_and_route_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_and_route_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the input topic from the start time, then validate and route."""
-    routed = jobs.validate_and_route_from_time(log_table(spark, data_dir, "change_log"), START_TIME)
+    routed = jobs.validate_and_route_from_time(log_table(spark, data_dir, "change_log", spread=True), START_TIME)
     return _written(spark, routed, "validate_and_route_from_time", "topic").select("topic", "key", "value")
 
 
