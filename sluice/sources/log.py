@@ -147,6 +147,21 @@ def replay_from_time(log: DataFrame, start: datetime) -> DataFrame:
             .drop("start_offset"))
 
 
+def replay_stream_from_time(spark: SparkSession, path: str, start: datetime,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored log read as a stream from a point in time.
+
+    The per-partition start offsets come from one batch pass over the stored
+    records; the stream then keeps each partition's records from its start
+    offset on (a stream-static join with the small start table).
+    """
+    starts = start_offsets_for_time(read_log(spark, path), start)
+    stream = read_log_stream(spark, path, max_files_per_trigger)
+    return (stream.join(F.broadcast(starts), ["topic", "partition"])
+            .filter(F.col("offset") >= F.col("start_offset"))
+            .drop("start_offset"))
+
+
 def dedupe_redelivered(log: DataFrame) -> DataFrame:
     """Keep each broker record once; copies share topic, partition and offset."""
     return log.dropDuplicates(["topic", "partition", "offset"])

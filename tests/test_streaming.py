@@ -124,3 +124,17 @@ def test_run_transform_stops_after_duration(spark, sf001, tmp_path):
     run_transform(read_log_stream(spark, f"{sf001}/change_log.parquet"), read_messages,
                   str(tmp_path / "out"), str(tmp_path / "cp"), duration_s=-1)
     assert spark.read.parquet(str(tmp_path / "out")).count() == spark.read.parquet(f"{sf001}/change_log.parquet").count()
+
+
+def test_replay_stream_from_time_equals_batch(spark, sf001, split_log, tmp_path):
+    from datetime import datetime, timezone
+
+    from sluice.sources.log import replay_from_time, replay_stream_from_time
+    start = datetime(2026, 3, 15, tzinfo=timezone.utc)
+    s = replay_stream_from_time(spark, split_log, start, max_files_per_trigger=2)
+    q = s.select("partition", "offset").writeStream.format("parquet").option(
+        "checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start(str(tmp_path / "out"))
+    q.awaitTermination()
+    got = Counter(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    batch = replay_from_time(read_log(spark, f"{sf001}/change_log.parquet"), start).select("partition", "offset")
+    assert got == Counter(tuple(r) for r in batch.collect())
