@@ -42,3 +42,10 @@ def test_lenient_ingest_plan(spark, sf001):
     # one relaxed parse of every message, plus the second parse only for bare numbers in text fields
     assert plan.count("from_json(") + plan.count("JsonToStructs") == 2
     assert "Exchange" not in _plan(audit)
+
+
+def test_per_facility_results_combine_map_side(spark, sf001):
+    """A facility holding many events is reduced before the shuffle (partial aggregation)."""
+    from sluice.plans import catalog
+    plan = _plan(catalog.latest_facility_state(spark, sf001))
+    assert "partial_max_by" in plan and "partial_count" in plan
