@@ -36,16 +36,23 @@ def simple_lower(c: Column) -> Column:
     return F.lower(F.translate(c, "İΣ", "iσ"))
 
 
+# Cherokee is the one script whose case folding goes to the capital letters:
+# small letters U+AB70..U+ABBF fold to U+13A0..U+13EF, U+13F8..U+13FD to U+13F0..U+13F5.
+_CHEROKEE_SMALL = "".join(map(chr, range(0xAB70, 0xABC0))) + "".join(map(chr, range(0x13F8, 0x13FE)))
+_CHEROKEE_CAPITAL = "".join(map(chr, range(0x13A0, 0x13F0))) + "".join(map(chr, range(0x13F0, 0x13F6)))
+
+
 def case_fold(c: Column) -> Column:
     """Unicode default case folding, as far as Spark's case mappings reach.
 
-    Folding is upper-casing then lower-casing, with three repairs: dotless i
-    folds to itself, capital sharp s folds to ss, and sigma folds to the
-    non-final form.
+    Folding is upper-casing then lower-casing, with four repairs: dotless i
+    folds to itself, capital sharp s folds to ss, sigma folds to the
+    non-final form, and Cherokee folds to its capital letters.
     """
     guarded = F.translate(c, "\u0131", "\ue000")
     folded = F.lower(F.translate(F.replace(F.upper(guarded), F.lit("ẞ"), F.lit("SS")), "Σ", "σ"))
-    return F.translate(F.translate(folded, "\u03c2", "\u03c3"), "\ue000", "\u0131")
+    folded = F.translate(F.translate(folded, "\u03c2", "\u03c3"), "\ue000", "\u0131")
+    return F.translate(folded, _CHEROKEE_SMALL, _CHEROKEE_CAPITAL)
 
 
 def byte_length(c: Column | str) -> Column:

@@ -109,3 +109,14 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
         assert {n: rows(n) for n in names} == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_case_fold_matches_unicode_folding_over_the_bmp(spark):
+    import unicodedata
+
+    from sluice.functions.text import case_fold
+    chars = [chr(i) for i in range(0x20, 0x10000)
+             if not 0xD800 <= i < 0xE000 and unicodedata.category(chr(i)) not in ("Cn", "Co", "Cs")]
+    df = spark.createDataFrame([(c,) for c in chars], "c string")
+    bad = [r.c for r in df.select("c", case_fold(F.col("c")).alias("f")).collect() if r.f != r.c.casefold()]
+    assert bad == []
