@@ -120,3 +120,17 @@ def test_case_fold_matches_unicode_folding_over_the_bmp(spark):
     df = spark.createDataFrame([(c,) for c in chars], "c string")
     bad = [r.c for r in df.select("c", case_fold(F.col("c")).alias("f")).collect() if r.f != r.c.casefold()]
     assert bad == []
+
+
+def test_simple_lower_over_the_bmp(spark):
+    import unicodedata
+
+    from sluice.functions.text import simple_lower
+    chars = [chr(i) for i in range(0x20, 0x10000)
+             if not 0xD800 <= i < 0xE000 and unicodedata.category(chr(i)) not in ("Cn", "Co", "Cs")]
+    df = spark.createDataFrame([(c,) for c in chars], "c string")
+    expect = {c: ("i" if c == "İ" else c.lower()) for c in chars}  # simple mapping: capital dotted I to i
+    bad = [r.c for r in df.select("c", simple_lower(F.col("c")).alias("l")).collect() if r.l != expect[r.c]]
+    assert bad == []
+    words = spark.createDataFrame([("ΟΔΟΣ",)], "c string").select(simple_lower(F.col("c")).alias("l")).collect()
+    assert words[0].l == "οδοσ"  # no final-sigma form under simple mapping
