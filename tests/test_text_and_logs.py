@@ -134,3 +134,14 @@ def test_simple_lower_over_the_bmp(spark):
     assert bad == []
     words = spark.createDataFrame([("ΟΔΟΣ",)], "c string").select(simple_lower(F.col("c")).alias("l")).collect()
     assert words[0].l == "οδοσ"  # no final-sigma form under simple mapping
+
+
+def test_strip_space_over_the_bmp(spark):
+    import unicodedata
+
+    from sluice.functions.text import strip_space
+    chars = [chr(i) for i in range(0x0, 0x10000)
+             if not 0xD800 <= i < 0xE000 and unicodedata.category(chr(i)) not in ("Cn", "Co", "Cs")]
+    df = spark.createDataFrame([(c + "x" + c,) for c in chars], "c string")
+    bad = [r.c for r in df.select("c", strip_space(F.col("c")).alias("s")).collect() if r.s != r.c.strip()]
+    assert bad == []
