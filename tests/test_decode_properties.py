@@ -76,3 +76,15 @@ def test_random_envelopes_lenient(spark, docs):
         if rec is not None:
             for n in (*LENIENT_NAMES, "has_payload", "has_event"):
                 assert getattr(got[i], n) == rec[n], (n, d)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.binary(max_size=24), min_size=200, max_size=300))
+def test_text_of_bytes_replaces_bad_sequences_like_python(spark, blobs):
+    # made-up byte strings, mostly invalid UTF-8
+    from pyspark.sql import functions as F
+
+    from sluice.functions.text import utf8_text
+    df = spark.createDataFrame([(i, bytearray(b)) for i, b in enumerate(blobs)], "i int, b binary")
+    got = {r.i: r.t for r in df.select("i", utf8_text(F.col("b")).alias("t")).collect()}
+    assert got == {i: b.decode("utf-8", "replace") for i, b in enumerate(blobs)}
