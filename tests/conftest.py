@@ -36,4 +36,5 @@ def sf001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
-    return str(Path(data_root).parent / "odd") if not (Path(data_root) / "odd").exists() else f"{data_root}/odd"
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return f"{data_root}/odd"
