@@ -56,7 +56,9 @@ def test_route_by_rules(spark, sf001):
     assert streamed == expect
 
 
-def test_hot_keys_and_heavy_hitters(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_hot_keys_and_heavy_hitters(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     rows, _ = _texts(spark, sf001, "change_log")
     keys = [None if r.key is None else bytes(r.key).decode("utf-8", "replace") for r in rows]
     counts = Counter(keys)
