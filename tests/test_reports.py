@@ -9,9 +9,14 @@ import pytest
 from sluice.plans import catalog
 
 
+@pytest.fixture(scope="module", params=["sf001", "odd"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def decoded(spark, sf001):
-    rows = catalog.strict(spark, sf001).collect()
+def decoded(spark, folder):
+    rows = catalog.strict(spark, folder).collect()
     seen, once = set(), []
     for r in rows:
         if (r.topic, r.partition, r.offset) not in seen:
@@ -24,7 +29,8 @@ def _utc_day_ms(ms):
     return None if ms is None else datetime.fromtimestamp(ms / 1000, tz=timezone.utc).date()
 
 
-def test_header_reports(spark, sf001, decoded):
+def test_header_reports(spark, folder, decoded):
+    sf001 = folder
     _, once = decoded
     headers = [r for r in once if r.error is None and r.has_header]
     tx = defaultdict(list)
@@ -58,7 +64,8 @@ def test_header_reports(spark, sf001, decoded):
         assert got_users[u].n_facilities == len({e.FacilityID for e in evs if e.FacilityID is not None})
 
 
-def test_monitoring_reports(spark, sf001, decoded):
+def test_monitoring_reports(spark, folder, decoded):
+    sf001 = folder
     rows, once = decoded
     valid_once = [r for r in once if r.error is None]
     chan = Counter((r.channel, r.schema) for r in valid_once)
@@ -90,7 +97,8 @@ def test_monitoring_reports(spark, sf001, decoded):
     assert Counter({r.path: r.n_messages for r in catalog.unknown_field_report(spark, sf001).collect()}) == unknown
 
 
-def test_typed_projection(spark, sf001, decoded):
+def test_typed_projection(spark, folder, decoded):
+    sf001 = folder
     rows, _ = decoded
     valid = [r for r in rows if r.error is None]
     got = Counter((r.partition, r.offset, r.gross_amt, r.start_date, tuple(r.type_errors))
