@@ -19,12 +19,19 @@ def _amount(t):
     return Decimal(s) if re.fullmatch(r"-?[0-9]+(\.[0-9]{1,2})?", s) else None
 
 
+@pytest.fixture(scope="module", params=["sf001", "odd"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def latest(spark, sf001):
+def latest(spark, folder):
+    sf001 = folder
     return {r.facility_id: r for r in catalog.latest_facility_state(spark, sf001).collect()}
 
 
-def test_snapshot_reports(spark, sf001, latest):
+def test_snapshot_reports(spark, folder, latest):
+    sf001 = folder
     snap = {r.facility_id: r for r in spark.read.parquet(f"{sf001}/facility_snapshot.parquet").collect()}
     drift = set()
     for f, s in snap.items():
@@ -63,7 +70,8 @@ def test_snapshot_reports(spark, sf001, latest):
     assert got == dict(years)
 
 
-def test_state_as_of(spark, sf001):
+def test_state_as_of(spark, folder):
+    sf001 = folder
     as_of = datetime(2026, 3, 15, tzinfo=timezone.utc).replace(tzinfo=None)
     d = catalog.strict(spark, sf001).filter("error is null and has_payload and FacilityID != '' "
                                              "and replayId is not null").collect()
@@ -89,7 +97,8 @@ def test_state_as_of(spark, sf001):
     assert got == expect
 
 
-def test_dead_letter_reports(spark, sf001):
+def test_dead_letter_reports(spark, folder):
+    sf001 = folder
     parsed = catalog.parse_dead_letters(spark, sf001).collect()
     seen, once = set(), []
     for r in parsed:
