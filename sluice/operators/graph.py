@@ -3,9 +3,13 @@
 Labels start as each id's own value and repeatedly take the least label among
 neighbours (one join and one partially aggregated ``min`` per round), then
 jump to their label's label (pointer jumping), which shortens long chains
-quickly.  Every id ends with the least id of its component.  Each round's
-labels are checkpointed to the shared checkpoint folder, so the lineage stays
-short and a lost executor only repeats the current round.
+quickly.  Rounds go on until no label changes.  Each round's labels are
+checkpointed to the shared checkpoint folder, so the lineage stays short and a
+lost executor only repeats the current round.
+
+In a large group most ids carry the same label.  The lookup of a label's label
+therefore leaves out labels that are settled (their own label is themselves),
+and adaptive execution splits what remains skewed.
 """
 
 from __future__ import annotations
@@ -16,8 +20,8 @@ from pyspark.sql import functions as F
 from sluice.session import work_dir
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``edges(src, dst)`` (string ids) -> ``(id, group_id, group_size)``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``edges(src, dst)`` -> ``(id, group_id)``, group_id being the least id of the component.
 
     Self-edges make an id without neighbours a group of one.
     """
@@ -26,22 +30,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     both = e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     labels = both.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("label"))
     labels = labels.select("id", F.least("id", "label").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        # least label among neighbours
+    while True:
         hop = (both.join(labels.withColumnRenamed("id", "src"), "src")
-               .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nl")))
+               .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("near")))
         merged = labels.join(hop, "id", "left").select(
-            "id", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        # pointer jumping: take the label's own label
-        jumped = (merged.alias("a").join(merged.alias("b"), F.col("a.label") == F.col("b.id"), "left")
-                  .select(F.col("a.id").alias("id"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-                  ).checkpoint()
-        changed = (jumped.alias("n").join(labels.alias("o"), "id")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(F.col("id").alias("facility_id"),
-                                              F.col("label").alias("group_id"), "group_size")
+            "id", F.col("label").alias("old"), F.least("label", F.coalesce("near", "label")).alias("label"))
+        moved = merged.filter("id != label").select(F.col("id").alias("label"), F.col("label").alias("next"))
+        step = merged.join(moved, "label", "left").select(
+            "id", "old", F.coalesce("next", "label").alias("label")).checkpoint()
+        labels = step.select("id", "label")
+        if step.filter("old != label").isEmpty():
+            return labels.withColumnRenamed("label", "group_id")

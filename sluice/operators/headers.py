@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators.decode import valid_records
 from sluice.operators.facility import BROKER_KEY, utc_day
+from sluice.operators.graph import connected_components
 from sluice.schemas import HEADER_FIELDS
 
 
@@ -60,8 +61,16 @@ def changed_field_counts(headers: DataFrame) -> DataFrame:
 
 def co_change_links(headers: DataFrame) -> DataFrame:
     """Edges linking each event's facility to the other ids in its record list."""
-    ids = F.array_distinct(F.filter(F.concat(F.array(F.col("FacilityID")), F.col("recordIds")),
+    others = F.coalesce(F.col("recordIds"), F.array().cast("array<string>"))
+    ids = F.array_distinct(F.filter(F.concat(F.array(F.col("FacilityID")), others),
                                     lambda x: x.isNotNull() & (x != "")))
     sets = headers.select(ids.alias("ids")).filter(F.size("ids") > 0)
     anchor = sets.select(F.col("ids")[0].alias("src"), F.explode("ids").alias("dst"))
     return anchor
+
+
+def co_changed_facility_groups(headers: DataFrame) -> DataFrame:
+    """Facilities connected by shared events: each id with its group's least id and size."""
+    groups = connected_components(co_change_links(headers))
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select(F.col("id").alias("facility_id"), "group_id", "group_size")

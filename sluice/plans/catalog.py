@@ -20,7 +20,6 @@ from sluice.operators import failures as fail
 from sluice.operators import headers as hdr
 from sluice.operators import logstats as stats
 from sluice.operators import messages as msg
-from sluice.operators.graph import connected_components
 from sluice.operators.sequence import ordered_scan
 from sluice.plans import jobs
 from sluice.schemas import (
@@ -308,7 +307,7 @@ def header_record_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def co_changed_facility_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return connected_components(hdr.co_change_links(header_events(spark, data_dir)))
+    return hdr.co_changed_facility_groups(header_events(spark, data_dir))
 
 
 def change_type_daily(spark: SparkSession, data_dir: str) -> DataFrame:

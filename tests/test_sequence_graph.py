@@ -34,7 +34,7 @@ def test_ordered_scan_with_hot_group(spark):
 def test_connected_components(spark):
     rnd = random.Random(3)
     edges = [(f"n{rnd.randint(0, 60)}", f"n{rnd.randint(0, 60)}") for _ in range(50)]
-    edges += [(f"c{i}", f"c{i + 1}") for i in range(30)]  # a long chain
+    edges += [(f"c{i}", f"c{i + 1}") for i in range(300)]  # a long chain
     edges += [("solo", "solo")]
     parent = {}
 
@@ -52,7 +52,7 @@ def test_connected_components(spark):
     groups = defaultdict(list)
     for x in list(parent):
         groups[find(x)].append(x)
-    expect = {x: (min(m), len(m)) for m in groups.values() for x in m}
+    expect = {x: min(m) for m in groups.values() for x in m}
     df = spark.createDataFrame(edges, "src string, dst string")
-    got = {r.facility_id: (r.group_id, r.group_size) for r in connected_components(df).collect()}
+    got = {r.id: r.group_id for r in connected_components(df).collect()}
     assert got == expect
