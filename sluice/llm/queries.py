@@ -7,8 +7,17 @@ Every function takes ``(spark, data_dir)``; the folder holds one
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sluice.llm.decontamination import mark_contamination
+from sluice.llm.importance_resampling import importance_sample
+from sluice.llm.language_id import identify_languages, learn_languages
+from sluice.llm.mixing import mix_sources
 from sluice.llm.near_duplicates import near_duplicate_groups
+from sluice.llm.page_text import extract_main_text
+from sluice.llm.personal_data import mark_personal_data
+from sluice.llm.toxicity import learn_toxicity, toxicity_scores
+from sluice.llm.vector_search import scaled_vectors, top_inner_products
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,3 +27,63 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to nine tenths."""
     return near_duplicate_groups(_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def _fold(folds: int):
+    """Which of ``folds`` parts a document belongs to, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels outside fold 0 of 5."""
+    docs = _table(spark, data_dir, "documents")
+    machine = learn_toxicity(docs, _table(spark, data_dir, "labels").filter(_fold(5) != 0))
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out")
+    return toxicity_scores(docs.select("doc_id", "text", held_out), machine)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix with target weights by source takes."""
+    return mix_sources(_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from the labelled documents outside fold 1 of 3."""
+    docs = _table(spark, data_dir, "documents")
+    network = learn_languages(docs.filter(_fold(3) != 1))
+    held_out = F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out")
+    return identify_languages(docs.select("doc_id", "text", held_out), network)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold ten-word passages of benchmark items."""
+    marked = mark_contamination(_table(spark, data_dir, "documents").select("doc_id", "text"),
+                                _table(spark, data_dir, "benchmark"))
+    return marked.select("doc_id", "n_words", "n_hit", "n_items",
+                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated", "items", "spans")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    return mark_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four fifths of the documents, drawn by their likeness to documents labelled as good."""
+    docs = _table(spark, data_dir, "documents")
+    good = (_table(spark, data_dir, "labels").filter("quality = 1 and doc_id is not null").select("doc_id").distinct()
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(20_000))
+    return importance_sample(docs, docs.join(F.broadcast(good), "doc_id", "left_semi"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = scaled_vectors(_table(spark, data_dir, "embeddings"))
+    return top_inner_products(vectors, vectors.filter("vec_id % 50 = 0"), k=5).select(
+        "query_id", "rank", "vec_id", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(_table(spark, data_dir, "pages"))
