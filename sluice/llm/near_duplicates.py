@@ -11,8 +11,9 @@ a threshold.  The join never compares all pairs and loses no link:
   token, every set is first tried against the bucket's leader, and only sets
   not linked with it are compared with the others.  A large group of copies
   thus costs about one comparison a member.
-* A pair must also share leading tokens under each of the other orders before
-  its whole sets are fetched and counted.
+* A pair must also share leading tokens under each of the other orders, and
+  counts of its shingles by hash range must leave room for enough common ones,
+  before its whole sets are brought together.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.hashed_words import hash_words, mix, slices
@@ -121,16 +122,24 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _members(ids: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size that holds every id; it may seem to hold a few others."""
-    slot = F.pmod(F.xxhash64("node"), F.lit(1 << MEMBER_BITS))
-    rows = (ids.select(F.shiftright(slot, 6).alias("w"), F.expr(f"shiftleft(1L, int(pmod(xxhash64(node), {1 << MEMBER_BITS}) & 63))").alias("b"))
-            .groupBy("w").agg(F.bit_or("b").alias("b")).toPandas())
+def _slot(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(1 << MEMBER_BITS))
+
+
+def _members(pairs: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that holds every id in ``a`` and ``b``; it may seem to hold a few others."""
+    slots = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(_slot("node").alias("slot"))
+    rows = (slots.groupBy(F.shiftright("slot", 6).alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits")).toPandas())
     bits = np.zeros(1 << (MEMBER_BITS - 6), np.int64)
-    bits[rows["w"].to_numpy(np.int64)] = rows["b"].to_numpy(np.int64)
+    bits[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
     return bits
 
 
+def _among(slots: np.ndarray, members: np.ndarray) -> pa.Array:
+    return pa.array(((members[slots >> 6] >> (slots & 63)) & 1).astype(bool))
+
+
 def _close_enough(a: str, b: str, percent: int):
     """Whether sets of these sizes, first common at these positions, can reach the threshold."""
     return F.expr(f"least({a}.n - {a}.pos, {b}.n - {b}.pos) * {100 + percent} >= {percent} * ({a}.n + {b}.n)"
@@ -175,36 +184,43 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         tokens.select("*", F.count(F.lit(1)).over(bucket).alias("size"),
                       F.min(F.struct("pos", "n", "node")).over(bucket).alias("leader"))
         .filter("size > 1").drop("size"), "shared-tokens")
-    members = spark.sparkContext.broadcast(_members(shared.select("node").distinct()))
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slot = batch.column("slot").to_numpy()
-            known = (members.value[slot >> 6] >> (slot & 63)) & 1
-            for part in slices(batch.filter(pa.array(known.astype(bool))), "text"):
-                sets = shingle_sets(part.column("text"), width)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary()),
-                     *(pa.array([ordered_prefix(s, levels.value, k, percent) for s in sets], pa.list_(pa.int64()))
-                       for k in range(1, ORDERS))],
-                    ["node", "shingles", *(f"prefix{k}" for k in range(1, ORDERS))])
-
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << MEMBER_BITS)).alias("slot")
     others = [f"prefix{k}" for k in range(1, ORDERS)]
-    sets = _written(docs.filter("doc_id is not null").select("doc_id", "text", slot).mapInArrow(
-        fetch, "node long, shingles binary, " + ", ".join(f"{c} array<long>" for c in others)), "candidate-sets")
+    placed = docs.filter("doc_id is not null").select("doc_id", "text", _slot("doc_id").alias("slot"))
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        orders = sets.select("node", *others)
-        a = orders.select(F.col("node").alias("a"), *(F.col(c).alias(f"a_{c}") for c in others))
-        b = orders.select(F.col("node").alias("b"), *(F.col(c).alias(f"b_{c}") for c in others))
-        both = pairs.join(a, "a").join(b, "b")
+        """Those of the distinct pairs ``a, b`` that link."""
+        pairs = _written(pairs, f"{name}-pairs")
+        members = spark.sparkContext.broadcast(_members(pairs))
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                slots = batch.column("slot").to_numpy()
+                for part in slices(batch.filter(_among(slots, members.value)), "text"):
+                    sets = shingle_sets(part.column("text"), width)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("doc_id"), part.column("slot"), pa.array([s.tobytes() for s in sets], pa.binary()),
+                         pa.array([range_counts(s).tobytes() for s in sets], pa.binary()),
+                         *(pa.array([ordered_prefix(s, levels.value, k, percent) for s in sets], pa.list_(pa.int64()))
+                           for k in range(1, ORDERS))], ["node", "slot", "shingles", "counts", *others])
+
+        sets = _written(placed.mapInArrow(fetch, "node long, slot long, shingles binary, counts binary, " + ", ".join(
+            f"{c} array<long>" for c in others)), f"{name}-sets")
+        brief = ["counts", *others]
+        both = pairs
+        for side in ("a", "b"):
+            both = both.join(sets.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in brief)), side)
         for c in others:
             both = both.filter(F.arrays_overlap(f"a_{c}", f"b_{c}"))
-        left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-        right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-        counted = both.select("a", "b").join(left, "a").join(right, "b").mapInArrow(_linked(percent), "a long, b long")
-        return _written(counted, name)
+        both = _written(both.select("a", "b", F.col("a_counts").alias("left"), F.col("b_counts").alias("right"))
+                        .mapInArrow(_passing(_room, percent), "a long, b long"), f"{name}-candidates")
+        left = spark.sparkContext.broadcast(_members(both))
+        needed = sets.select("node", "slot", "shingles").mapInArrow(
+            lambda batches: (b.filter(_among(b.column("slot").to_numpy(), left.value)) for b in batches),
+            "node long, slot long, shingles binary")
+        for side, column in (("a", "left"), ("b", "right")):
+            both = both.join(needed.select(F.col("node").alias(side), F.col("shingles").alias(column)), side)
+        return _written(both.select("a", "b", "left", "right")
+                        .mapInArrow(_passing(_common, percent), "a long, b long"), name)
 
     led = shared.select("*", F.expr("leader.node").alias("lead"))
     tried = (led.select(F.struct("node", "n", "pos").alias("x"), F.col("leader").alias("y"))
@@ -231,14 +247,35 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
                     .alias("component_id")))
 
 
-def _linked(percent: int):
+def range_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each of equal hash ranges, about four to eight in each."""
+    bits = max(0, (len(shingles) // 4).bit_length() - 1)
+    cell = shingles >> np.uint64(64 - bits) if bits else np.zeros(len(shingles), np.uint64)
+    return np.bincount(cell.astype(np.int64), minlength=1 << bits).astype(np.uint32)
+
+
+def _room(left: memoryview, right: memoryview) -> tuple[int, int]:
+    """The most shingles two sets can have in common by their range counts, and the sum of their sizes."""
+    a, b = np.frombuffer(left, np.uint32), np.frombuffer(right, np.uint32)
+    size = min(len(a), len(b))
+    a, b = a.reshape(size, -1).sum(1), b.reshape(size, -1).sum(1)
+    return int(np.minimum(a, b).sum()), int(a.sum() + b.sum())
+
+
+def _common(left: memoryview, right: memoryview) -> tuple[int, int]:
+    """How many shingles two sets have in common, and the sum of their sizes."""
+    a, b = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+    return len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)
+
+
+def _passing(compare, percent: int):
+    """Keeps the pairs ``a, b`` whose common share, as ``compare`` sees it, reaches the threshold."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column("left"), batch.column("right")):
-                a, b = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * common >= percent * (len(a) + len(b) - common))
+                common, sizes = compare(left.as_buffer(), right.as_buffer())
+                keep.append(100 * common >= percent * (sizes - common))
             yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
     return check
 
