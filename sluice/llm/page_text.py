@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from typing import NamedTuple
@@ -32,7 +33,7 @@ ARTICLE, BODY = "article", "body"
 #: A text is the template's if at least so many pages have it, and all that have the block.
 TEMPLATE_PAGES = 5
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[^<]+|<""", re.S)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|[^<]+|<""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""", re.I)
 _RAW = ("script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "select", "object", "canvas")
 _BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
@@ -61,6 +62,7 @@ def read_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, without those in menus, footers, forms and the like."""
     out: list[Block] = []
     stack: list[tuple[str, int, str | None]] = [("", 0, BODY)]  # tag, hash of the chain, zone (None: left out)
+    opened: Counter[str] = Counter()
     text: list[str] = []
 
     def close_block() -> None:
@@ -89,16 +91,18 @@ def read_blocks(page: str) -> list[Block]:
                 end = page.find("</span>", at)
                 at = end if end >= 0 else at
         elif m[1]:
-            if any(s[0] == tag for s in reversed(stack)):
+            if opened[tag]:
                 close_block()
-                while stack.pop()[0] != tag:
-                    pass
+                while opened[tag] and (last := stack.pop()[0]):
+                    opened[last] -= 1
+                    if last == tag:
+                        break
             elif tag == "p":
                 close_block()
         else:
             close_block()
             if stack[-1][0] == "p" or tag == "li" and stack[-1][0] == "li":
-                stack.pop()
+                opened[stack.pop()[0]] -= 1
             if tag in _VOID:
                 continue
             names = " ".join(n.strip("\"'") for n in _NAMES.findall(m[3]))
@@ -108,6 +112,7 @@ def read_blocks(page: str) -> list[Block]:
             elif zone and (tag in ("article", "main") or _MAIN.search(names)):
                 zone = ARTICLE
             sign = f"{tag} {re.sub('[0-9]+', '', names)}".encode()
+            opened[tag] += 1
             # the same element within itself adds nothing to the chain
             stack.append((tag, chain if tag == stack[-1][0] and tag != "div" else crc32(sign, chain), zone))
     close_block()
