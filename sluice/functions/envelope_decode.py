@@ -69,7 +69,8 @@ RELAXED_OPTIONS = {
 DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 _INT_TYPES = {"int": "int", "long": "bigint"}
-_INT_TEXT = r"^-?[0-9]+$"
+# "$" would also match before a final line feed
+_INT_TEXT = r"^-?[0-9]+(?![^a]|a)"
 
 
 def keep_last_duplicate_keys(spark) -> None:

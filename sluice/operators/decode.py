@@ -94,7 +94,7 @@ def lenient_verdict(df: DataFrame, text_col: str = "original") -> DataFrame:
     keep_last_duplicate_keys(df.sparkSession)
     out = LENIENT_DECODER.apply(df, text_col)
     passthrough = [F.col(f"`{c}`") for c in df.columns]
-    return out.select(*passthrough, F.col("__dec_keep").alias("lenient_kept"))
+    return evaluate_once(out.select(*passthrough, F.col("__dec_keep").alias("lenient_kept")))
 
 
 def valid_records(decoded: DataFrame) -> DataFrame:

@@ -12,15 +12,6 @@ from sluice.operators.facility import utc_hour
 from sluice.operators.sequence import ordered_scan
 from sluice.sources.log import dedupe_redelivered, instant_from_text
 
-# Largest table broadcast to every task after its size has been counted.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise leave the join to shuffle."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
 
 def union_logs(*logs: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), logs)
@@ -101,16 +92,14 @@ def replay_window_counts(requests: DataFrame, log: DataFrame) -> DataFrame:
     """For each replay request: is its start time valid, and how much would it read?
 
     Per partition of the requested topic, the replay starts at the least offset
-    stamped at or after the start time and reads every row from there.  The
-    request table is broadcast only after a count proves it small.
+    stamped at or after the start time and reads every row from there.
     """
     req = requests.select("request_id", F.col("input_topic").alias("topic"),
                           instant_from_text(F.col("read_start_time")).alias("start_time"))
     valid = req.filter(F.col("start_time").isNotNull())
-    vb = broadcast_if_small(valid)
-    starts = (log.join(vb, "topic").filter(F.col("timestamp") >= F.col("start_time"))
+    starts = (log.join(valid, "topic").filter(F.col("timestamp") >= F.col("start_time"))
               .groupBy("request_id", "topic", "partition").agg(F.min("offset").alias("start")))
-    read = (log.join(broadcast_if_small(starts), ["topic", "partition"])
+    read = (log.join(starts, ["topic", "partition"])
             .filter(F.col("offset") >= F.col("start"))
             .groupBy("request_id").agg(F.count(F.lit(1)).alias("n_records"),
                                        F.count_distinct("partition").alias("n_partitions")))
@@ -129,19 +118,17 @@ def country_tag(text: Column) -> Column:
 
 def country_counts(log: DataFrame) -> DataFrame:
     """Text messages per country tag, each broker record once."""
-    once = dedupe_redelivered(log.select("topic", "partition", "offset", "value"))
-    return (once.select(country_tag(utf8_text("value")).alias("country"))
-            .groupBy("country").agg(F.count(F.lit(1)).alias("n_messages")))
+    tagged = log.select("topic", "partition", "offset", country_tag(utf8_text("value")).alias("country"))
+    return (dedupe_redelivered(tagged).groupBy("country").agg(F.count(F.lit(1)).alias("n_messages")))
 
 
 def route_by_rules(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per (message, active rule whose needle the text contains).
 
-    The rule table is small and its size is counted before it is broadcast;
-    each message is tested against each rule (the work substring routing
-    needs), with no shuffle of the messages.
+    Each message is tested against each rule, which is the work substring
+    routing needs; Spark broadcasts the rules if their size in bytes allows it.
     """
     active = rules.filter(F.col("active") & F.col("needle").isNotNull() & (F.col("needle") != "")).select(
         "rule_id", "needle", F.col("out_key").alias("key"), F.col("output_topic").alias("topic"))
-    j = messages.join(broadcast_if_small(active), F.contains(F.col("value"), F.col("needle")))
+    j = messages.join(active, F.contains(F.col("value"), F.col("needle")))
     return j.select("rule_id", "topic", "key", "value")

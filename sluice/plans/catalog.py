@@ -9,6 +9,8 @@ session's checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,22 +41,27 @@ TEXT_OUTPUT_TOPIC = "test-events-output"
 KEYS = ("partition", "offset")
 
 
+# Session setting: deal messages over this many tasks before decoding them.  It costs
+# a shuffle of the whole log and only helps where a few unsplittable files hold it, so
+# it is off unless set.
+PUBLISHED = "topic string, key string, value string"
+SPREAD_CONF = "spark.sluice.spreadPartitions"
+
 # ---------------------------------------------------------------- inputs
 
 def log_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """A stored message log.
 
-    With ``spread``, an input narrower than the cluster (a few big,
-    unsplittable files) is redistributed over its cores first; that pays off
-    before CPU-heavy work such as JSON decoding, not before light scans.
-    Large inputs already arrive in many splits and are left alone.
+    With ``spread``, the records are dealt over ``SPREAD_CONF`` tasks before
+    CPU-heavy work such as JSON decoding, if that setting is there.
     """
     df = src.read_log(spark, src.table_path(data_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return stream.spread(df, _spread(spark)) if spread else df
+
+
+def _spread(spark: SparkSession) -> int | None:
+    n = spark.conf.get(SPREAD_CONF, None)
+    return int(n) if n else None
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,12 +79,15 @@ _LANDED: dict[tuple[str, str], str] = {}
 
 
 def _fingerprint(spark: SparkSession, path: str) -> str:
-    """Path, total size and modification time of an input, to tell its versions apart."""
+    """Names, sizes and times of an input's files, to tell its versions apart."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    st = fs.getFileStatus(p)
-    return f"{path}|{fs.getContentSummary(p).getLength()}|{st.getModificationTime()}"
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+    seen = []
+    while files.hasNext():
+        f = files.next()
+        seen.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+    return sha256("\n".join(sorted(seen)).encode()).hexdigest()
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
@@ -125,7 +135,7 @@ def _written(spark: SparkSession, df: DataFrame, name: str, partition_by: str |
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)  # an empty result has no file to take the schema from
 
 
 # ---------------------------------------------------------------- decoding
@@ -405,8 +415,8 @@ def facility_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "facility_state_stream")
     s = src.read_log_stream(spark, src.table_path(data_dir, "change_log"))
     stream.facility_state_stream(s, f"{base}/state", f"{base}/checkpoint",
-                                 partitions=spark.sparkContext.defaultParallelism)
-    return stream.read_versioned(spark, f"{base}/state").select(*stream.STATE_COLUMNS)
+                                 partitions=_spread(spark))
+    return stream.read_facility_state(spark, f"{base}/state")
 
 
 # ---------------------------------------------------------------- valid-event monitoring
@@ -485,7 +495,7 @@ def dedupe_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = src.read_messages(log_table(spark, data_dir, "change_log")).select(
+    m = src.message_texts(log_table(spark, data_dir, "change_log")).select(
         F.lit(jobs.VALID_TOPIC).alias("topic"), "key", "value")
     return _written(spark, m, "write_messages", "topic").select("topic", "key", "value")
 
@@ -497,11 +507,11 @@ def write_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return msg.extract_values(src.read_messages(log_table(spark, data_dir, "change_log")))
+    return msg.extract_values(src.message_texts(log_table(spark, data_dir, "change_log")))
 
 
 def key_by_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return msg.key_by_uuid(src.read_messages(log_table(spark, data_dir, "change_log")))
+    return msg.key_by_uuid(src.message_texts(log_table(spark, data_dir, "change_log")))
 
 
 # ---------------------------------------------------------------- text topic
@@ -534,7 +544,7 @@ def route_by_rules_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "route_by_rules_stream")
     s = src.read_log_stream(spark, src.table_path(data_dir, "text_log"))
     stream.route_by_rules_stream(s, table(spark, data_dir, "route_rules"), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out").select("rule_id", "topic", "key", "value")
+    return spark.read.schema(f"rule_id bigint, {PUBLISHED}").parquet(f"{base}/out")
 
 
 def filter_and_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -564,8 +574,8 @@ def validate_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "validate_and_route")
     s = src.read_log_stream(spark, src.table_path(data_dir, "change_log"))
     stream.validate_and_route_stream(s, f"{base}/out", f"{base}/checkpoint",
-                                     partitions=spark.sparkContext.defaultParallelism)
-    return spark.read.parquet(f"{base}/out").select("topic", "key", "value")
+                                     partitions=_spread(spark))
+    return spark.read.schema(PUBLISHED).parquet(f"{base}/out")
 
 
 def validate_and_route_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -587,7 +597,7 @@ def lenient_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "lenient_ingest")
     s = src.read_log_stream(spark, src.table_path(data_dir, "change_log"))
     stream.lenient_ingest_with_audit(s, f"{base}/table", f"{base}/audit", f"{base}/checkpoint",
-                                     partitions=spark.sparkContext.defaultParallelism)
+                                     partitions=_spread(spark))
     return stream.read_batches(spark, f"{base}/table", list(dec.LENIENT_NAMES))
 
 
@@ -595,7 +605,7 @@ def lenient_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "lenient_ingest_stream")
     s = src.read_log_stream(spark, src.table_path(data_dir, "change_log"))
     stream.lenient_ingest_stream(s, f"{base}/table", f"{base}/checkpoint",
-                                 partitions=spark.sparkContext.defaultParallelism)
+                                 partitions=_spread(spark))
     return spark.read.parquet(f"{base}/table")
 
 
@@ -603,5 +613,5 @@ def run_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a transform (key and value as text) between the input topic and a folder sink."""
     base = run_dir(spark, "run_transform")
     s = src.read_log_stream(spark, src.table_path(data_dir, "change_log"))
-    jobs.run_transform(s, src.read_messages, f"{base}/out", f"{base}/checkpoint", duration_s=-1)
+    jobs.run_transform(s, src.message_texts, f"{base}/out", f"{base}/checkpoint", duration_s=-1)
     return spark.read.parquet(f"{base}/out")

@@ -18,7 +18,7 @@ from sluice.functions.text import utf8_text
 from sluice.schemas import LOG_SCHEMA
 
 # ISO-8601 date-time with seconds, optional fraction and a zone (Z or +hh:mm).
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})"
 
 
 def table_path(root: str, name: str) -> str:
@@ -90,7 +90,7 @@ def read_kafka(spark: SparkSession, servers: str, topic: str | None, start_time:
 
 def parse_start_time(text: str | None) -> datetime:
     """Parse an ISO-8601 instant (``Z`` or ``+hh:mm``); raise ValueError otherwise."""
-    if text is None or not re.match(ISO_INSTANT, text):
+    if text is None or not re.fullmatch(ISO_INSTANT, text):
         raise ValueError(f"not an ISO-8601 instant: {text!r}")
     return datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(timezone.utc)
 
@@ -102,7 +102,7 @@ def start_instant_millis(text: str) -> int:
 
 def instant_from_text(c: Column) -> Column:
     """Instant of an ISO-8601 text column, null unless it has seconds and a zone."""
-    return F.when(c.rlike(ISO_INSTANT), F.try_to_timestamp(c))
+    return F.when(c.rlike(ISO_INSTANT + r"\z"), F.try_to_timestamp(c))
 
 
 def with_message_text(log: DataFrame, source: str = "value", target: str = "original") -> DataFrame:
@@ -110,16 +110,18 @@ def with_message_text(log: DataFrame, source: str = "value", target: str = "orig
     return log.withColumn(target, utf8_text(source))
 
 
-def read_messages(log: DataFrame, topic: str | None = None) -> DataFrame:
-    """Key and value as text; broker metadata is dropped.
+def read_messages(log: DataFrame, topic: str | None) -> DataFrame:
+    """Key and value of one topic's records as text; broker metadata is dropped.
 
-    With a topic, only that topic's records are read, and an empty topic name
-    is refused before anything runs.
+    A null or empty topic name is refused before anything runs.
     """
-    if topic is not None:
-        if topic == "":
-            raise ValueError("topic name must not be empty")
-        log = log.filter(F.col("topic") == topic)
+    if not topic:
+        raise ValueError("topic name must not be null or empty")
+    return message_texts(log.filter(F.col("topic") == topic))
+
+
+def message_texts(log: DataFrame) -> DataFrame:
+    """Key and value of all records as text; broker metadata is dropped."""
     return log.select(utf8_text("key").alias("key"), utf8_text("value").alias("value"))
 
 

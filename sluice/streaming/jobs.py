@@ -30,27 +30,26 @@ from sluice.plans.jobs import (
 from sluice.schemas import PAYLOAD_FIELDS, snake_case
 from sluice.sources.log import with_message_text
 
-# Records may be stamped up to three days before the newest one seen; state is
-# kept a day longer than that.
+# Records may be stamped up to three days before the newest one seen; the open
+# windows of the hourly counts are kept a day longer than that.
 LATENESS = "4 days"
 
 
 def _run(writer, path: str | None = None, available_now: bool = True, duration_s: int | None = None):
     """Start a streaming write.
 
-    With ``available_now`` the query drains what is there and stops.
-    Otherwise it keeps running; a positive ``duration_s`` stops it after that
-    many seconds (-1 or 0 leave it running).  The checkpoint makes a stopped
-    query resumable.
+    With ``available_now`` the query drains what is there and stops, otherwise
+    it keeps running.  Either way a positive ``duration_s`` stops it after that
+    many seconds.  The checkpoint makes a stopped query resumable.
     """
     if available_now:
         writer = writer.trigger(availableNow=True)
     q = writer.start(path) if path else writer.start()
-    if available_now:
-        q.awaitTermination()
-    elif duration_s is not None and duration_s > 0:
+    if duration_s is not None and duration_s > 0:
         q.awaitTermination(duration_s)
         q.stop()
+    elif available_now:
+        q.awaitTermination()
     return q
 
 
@@ -99,16 +98,13 @@ def lenient_ingest_stream(log_stream: DataFrame, out_path: str, checkpoint: str,
 def _write_batch_outputs(outputs, checkpoint: str, stream: DataFrame, available_now: bool):
     """Run ``stream`` and write several outputs of every micro-batch from one read.
 
-    ``outputs`` maps a folder to a function of the batch.  The batch is kept
-    in memory (spilling to disk) while its outputs are written, so bound the
-    batch size at the source (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``);
-    each output goes to a ``batch_id=N`` folder that a retried batch overwrites.
+    ``outputs`` maps a folder to a function of the batch.  Every output reads
+    the batch's slice of the source again, so no batch has to fit in memory;
+    each goes to a ``batch_id=N`` folder that a retried batch overwrites.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         for path, make in outputs.items():
             make(batch).write.mode("overwrite").parquet(_batch_dir(path, batch_id))
-        batch.unpersist()
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(w, None, available_now)
@@ -143,7 +139,7 @@ def route_by_rules_stream(text_stream: DataFrame, rules: DataFrame, out_path: st
                           available_now: bool = True, duration_s: int | None = None):
     """Rule routing on a text stream; the rule table is read once at start."""
     msgs = text_stream.select(utf8_text("value").alias("value"))
-    routed = route_by_rules(msgs, rules.cache())
+    routed = route_by_rules(msgs, rules)
     return file_sink(routed, out_path, checkpoint, "topic", available_now, duration_s)
 
 
@@ -155,20 +151,24 @@ def dead_letter_ingest_stream(dl_stream: DataFrame, table_path: str, reject_path
                               available_now: bool = True):
     """Parsed dead letters to a table, unparseable records to a reject folder.
 
-    Re-deliveries of a record are dropped by a watermarked de-duplication on
-    the broker coordinates, so the table holds each record once.
+    The table holds each broker record once, however late and in whatever
+    order records and their re-deliveries arrive: the broker coordinates of
+    what has landed are kept beside the table and every batch leaves them out.
     """
-    once = (dl_stream.withWatermark("timestamp", LATENESS)
-            .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
-    parsed = once.select("*", parse_failure(utf8_text("value")).alias("f"))
+    key = ["topic", "partition", "offset", "timestamp"]
+    parsed = dl_stream.select("*", parse_failure(utf8_text("value")).alias("f"))
+    seen_path = f"{table_path}_keys"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = batch.dropDuplicates(key)
+        before = [path for n, path in _versions(batch.sparkSession, seen_path) if n < batch_id]
+        if before:
+            batch = batch.join(batch.sparkSession.read.parquet(*before).select(*key), key, "left_anti")
+        batch.select(*key).write.mode("overwrite").parquet(_batch_dir(seen_path, batch_id))
         ok = batch.filter(F.col("f").isNotNull()).select(
             "partition", "offset", "timestamp", "f.pipeline_step", "f.input_element", "f.exception", "f.stack_trace")
         ok.write.mode("overwrite").parquet(_batch_dir(table_path, batch_id))
         batch.filter(F.col("f").isNull()).drop("f").write.mode("overwrite").parquet(_batch_dir(reject_path, batch_id))
-        batch.unpersist()
 
     w = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("append")
     return _run(w, None, available_now)
@@ -240,20 +240,22 @@ def facility_state_stream(log_stream: DataFrame, table_path: str, checkpoint: st
                           partitions: int | None = None):
     """Current facility state maintained from a change-event stream.
 
-    Re-delivered records are dropped by a watermarked de-duplication; each
-    micro-batch's facility events are reduced to one row per facility and
+    Each micro-batch's facility events are reduced to one row per facility and
     combined with the previous state: the later event by (replayId, record
-    timestamp, partition, offset) wins and event counts add up.
+    timestamp, partition, offset) wins.  Re-deliveries can't change that, so no
+    event is held back or dropped, however late.  To count events once, the
+    broker coordinates of each facility's events land beside the state;
+    ``read_facility_state`` puts both together.
     """
     spark = log_stream.sparkSession
     decoded = decode_strict(with_message_text(spread(log_stream, partitions)))
     ev = (decoded.filter(F.col("error").isNull() & F.col("has_payload") & F.col("FacilityID").isNotNull()
                          & (F.col("FacilityID") != "") & F.col("replayId").isNotNull())
-          .select("topic", "partition", "offset", "timestamp", *PAYLOAD_FIELDS, "replayId", "changeType")
-          .withWatermark("timestamp", LATENESS)
-          .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
+          .select("topic", "partition", "offset", "timestamp", *PAYLOAD_FIELDS, "replayId", "changeType"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.select(F.col("FacilityID").alias("facility_id"), "topic", "partition", "offset").distinct()
+         .write.mode("overwrite").parquet(_batch_dir(f"{table_path}_events", batch_id)))
         part = _batch_state(batch)
         _upsert(spark, table_path, batch_id, part, ["facility_id"], combine=_combine_state)
 
@@ -261,6 +263,13 @@ def facility_state_stream(log_stream: DataFrame, table_path: str, checkpoint: st
     return _run(w, None, available_now)
 
 
+def read_facility_state(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest state written by ``facility_state_stream``, with each facility's number of distinct events."""
+    counts = (spark.read.parquet(f"{table_path}_events").select("facility_id", "topic", "partition", "offset").distinct()
+              .groupBy("facility_id").agg(F.count(F.lit(1)).alias("n_events")))
+    return read_versioned(spark, table_path).join(counts, "facility_id").select(*STATE_COLUMNS)
+
+
 def _state_order():
     return F.struct(*[F.col(c) for c in ("replay_id", "event_time", "_partition", "_offset")])
 
@@ -269,20 +278,19 @@ def _batch_state(events: DataFrame) -> DataFrame:
     """One row per facility of a batch, keeping the broker position for ordering."""
     latest = F.max_by(F.struct(*PAYLOAD_FIELDS, "replayId", "timestamp", "changeType", "partition", "offset"),
                       F.struct(*[F.col(c) for c in ORDER]))
-    agg = events.groupBy("FacilityID").agg(latest.alias("l"), F.count(F.lit(1)).alias("n_events"))
+    agg = events.groupBy("FacilityID").agg(latest.alias("l"))
     cols = [F.col("FacilityID").alias("facility_id")]
     cols += [F.col(f"l.{n}").alias(snake_case(n)) for n in PAYLOAD_FIELDS if n != "FacilityID"]
     cols += [F.col("l.replayId").alias("replay_id"), F.col("l.timestamp").alias("event_time"),
              F.col("l.changeType").alias("change_type"),
              F.coalesce(F.col("l.changeType") == "DELETE", F.lit(False)).alias("deleted"),
-             F.col("n_events"), F.col("l.partition").alias("_partition"), F.col("l.offset").alias("_offset")]
+             F.col("l.partition").alias("_partition"), F.col("l.offset").alias("_offset")]
     return agg.select(*cols)
 
 
 def _combine_state(prev: DataFrame, updates: DataFrame) -> DataFrame:
     both = prev.unionByName(updates)
     row = F.struct(*[F.col(c) for c in STATE_COLUMNS if c != "n_events"], "_partition", "_offset")
-    agg = both.groupBy("facility_id").agg(F.max_by(row, _state_order()).alias("r"),
-                                          F.sum("n_events").alias("n_events"))
+    agg = both.groupBy("facility_id").agg(F.max_by(row, _state_order()).alias("r"))
     return agg.select(*[F.col(f"r.{c}").alias(c) for c in STATE_COLUMNS if c != "n_events"],
-                      F.col("n_events").cast("bigint").alias("n_events"), "r._partition", "r._offset")
+                      "r._partition", "r._offset")

@@ -37,6 +37,8 @@ def test_read_messages_refuses_empty_topic(spark, sf001):
     log = spark.read.parquet(f"{sf001}/change_log.parquet")
     with pytest.raises(ValueError):
         read_messages(log, topic="")
+    with pytest.raises(ValueError):
+        read_messages(log, topic=None)
     assert read_messages(log, topic="input-events").count() == log.count()
 
 

@@ -29,6 +29,39 @@ def split_log(spark, sf001, tmp_path_factory):
     return folder
 
 
+def _newest_first(spark, path, folder):
+    """A log as one file per broker partition and half, the later half first: each batch reaches far back in time."""
+    log = read_log(spark, path)
+    half = F.ntile(2).over(Window.partitionBy("partition").orderBy(F.desc("timestamp"), "offset"))
+    rows = log.withColumn("_half", half).cache()
+    for h in (1, 2):
+        for p in sorted(r.partition for r in log.select("partition").distinct().collect()):
+            rows.filter((F.col("_half") == h) & (F.col("partition") == p)).drop("_half").coalesce(1).write.mode(
+                "append").parquet(folder)
+    rows.unpersist()
+    return folder
+
+
+def test_state_stream_keeps_events_that_arrive_late(spark, sf001, tmp_path):
+    folder = _newest_first(spark, f"{sf001}/change_log.parquet", str(tmp_path / "log"))
+    table, cp = str(tmp_path / "state"), str(tmp_path / "cp")
+    stream.facility_state_stream(read_log_stream(spark, folder, max_files_per_trigger=1), table, cp)
+    expect = catalog.latest_facility_state(spark, sf001).select(*stream.STATE_COLUMNS)
+    got = stream.read_facility_state(spark, table)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expect.collect())
+
+
+def test_dead_letter_stream_keeps_records_that_arrive_late(spark, sf001, tmp_path):
+    folder, base = _newest_first(spark, f"{sf001}/dead_letters.parquet", str(tmp_path / "log")), str(tmp_path)
+    for _ in range(2):  # the second run finds nothing new
+        s = read_log_stream(spark, folder, max_files_per_trigger=1)
+        stream.dead_letter_ingest_stream(s, f"{base}/t", f"{base}/r", f"{base}/cp")
+    columns = ["partition", "offset", "pipeline_step", "input_element", "exception"]
+    got = spark.read.parquet(f"{base}/t").select(*columns)
+    expect = catalog.parse_dead_letters(spark, sf001).select(*columns).distinct()
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expect.collect())
+
+
 def _run_twice(start):
     """Run a stream on one checkpoint for two files per batch, then restart it to drain the rest."""
     start(max_files=2, first=True)
@@ -77,7 +110,7 @@ def test_facility_state_stream_equals_batch(spark, sf001, split_log, tmp_path):
     stream.facility_state_stream(read_log_stream(spark, split_log, max_files_per_trigger=2), table, cp)
     # a further restart with nothing new changes nothing
     stream.facility_state_stream(read_log_stream(spark, split_log), table, cp)
-    got = stream.read_versioned(spark, table).select(*stream.STATE_COLUMNS)
+    got = stream.read_facility_state(spark, table)
     expect = catalog.latest_facility_state(spark, sf001).select(*stream.STATE_COLUMNS)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expect.collect())
 
@@ -114,14 +147,14 @@ def test_lenient_ingest_with_audit_one_read(spark, sf001, split_log, tmp_path):
 
 def test_run_transform_stops_after_duration(spark, sf001, tmp_path):
     from sluice.plans.jobs import run_transform
-    from sluice.sources.log import read_messages
+    from sluice.sources.log import message_texts
     s = read_log_stream(spark, f"{sf001}/change_log.parquet")
     t = time.time()
-    q = run_transform(s, read_messages, str(tmp_path / "out"), str(tmp_path / "cp"), duration_s=3)
+    q = run_transform(s, message_texts, str(tmp_path / "out"), str(tmp_path / "cp"), duration_s=3)
     assert not q.isActive
     assert time.time() - t >= 3
     # a restart on the same checkpoint reads nothing twice
-    run_transform(read_log_stream(spark, f"{sf001}/change_log.parquet"), read_messages,
+    run_transform(read_log_stream(spark, f"{sf001}/change_log.parquet"), message_texts,
                   str(tmp_path / "out"), str(tmp_path / "cp"), duration_s=-1)
     assert spark.read.parquet(str(tmp_path / "out")).count() == spark.read.parquet(f"{sf001}/change_log.parquet").count()
 
