@@ -48,7 +48,10 @@ def _characters() -> dict[str, str]:
 
 
 _PLAIN = _characters()
-_ODD = re.compile("[" + re.escape("".join(_PLAIN)) + "]")
+# Apart, since a character class is only fast without characters beyond the first plane.
+_ODD_NEAR = re.compile("[" + re.escape("".join(c for c in _PLAIN if c < "\U00010000")) + "]")
+_ODD_FAR = re.compile("[\U0001D400-\U0001D7FF]")
+_ODD = re.compile(f"{_ODD_NEAR.pattern}|{_ODD_FAR.pattern}")
 _WORDS = "|".join(_DIGITS)
 _SPELLED = rf"\b(?:{_WORDS})(?:[ \-]+(?:{_WORDS}))+\b"
 _DISGUISE = re.compile(
@@ -57,7 +60,10 @@ _DISGUISE = re.compile(
     rf"|(?P<dot>[ \t]*(?:\[[ ]?dot[ ]?\]|\([ ]?dot[ ]?\)|\{{[ ]?dot[ ]?\}}|<[ ]?dot[ ]?>)[ \t]*|(?<=[a-z0-9])[ ]dot[ ](?=[a-z0-9]))"
     rf"|(?P<plus>\bplus[ ](?=(?:{_WORDS}|[0-9])))"
     rf"|(?P<digits>{_SPELLED})", re.IGNORECASE)
-_HINT = re.compile(rf"\bat\b.{{0,80}}\bdot\b|[\[({{<] ?(?:at|dot) ?[\])}}>]|{_SPELLED}", re.IGNORECASE)
+# No disguise but look-alike characters does without one of these.
+_HINTS = ("dot", *(w for w in _DIGITS if len(w) > 3), "six", "two", "one one")
+_HINT_WORD = re.compile(r"\b(?:" + "|".join(_HINTS) + r")\b")
+_DIGIT = re.compile("[0-9]")
 
 
 def _luhn(digits: str) -> bool:
@@ -78,6 +84,8 @@ def find_plain(text: str) -> list[Span]:
             end = domain.end()
             out.append((start, 0, end))
         at = text.find("@", max(at + 1, end))
+    if not _DIGIT.search(text):
+        return out
     for m in _IP.finditer(text):
         if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
             out.append((m.start(), 1, m.end()))
@@ -138,10 +146,11 @@ def find_personal_data(text: str) -> tuple[list[Span], list[Span]]:
     """Plain spans, and the further ones that only show once disguises are undone."""
     plain = find_plain(text)
     steps: list[Rewritten] = []
-    if not text.isascii() and _ODD.search(text):
-        steps.append(_replace(text, _ODD, lambda out, m: out.add(_PLAIN[m[0]], m.start(), m.end())))
+    if not text.isascii() and (_ODD_NEAR.search(text) or _ODD_FAR.search(text)):
+        steps.append(_replace(text, _ODD, lambda out, m: out.add(_PLAIN.get(m[0], m[0]), m.start(), m.end())))
     now = "".join(steps[-1].parts) if steps else text
-    if _HINT.search(now):
+    low = now.lower()
+    if any(hint in low for hint in _HINTS) and _HINT_WORD.search(low):
         steps.append(_replace(now, _DISGUISE, _undisguise))
         now = "".join(steps[-1].parts)
     more = []
