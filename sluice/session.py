@@ -52,6 +52,20 @@ def work_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+_MADE: set[str] = set()
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work folder for one run of a job."""
-    return f"{work_dir(spark)}/sluice-runs/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_dir(spark)}/sluice-runs/{name}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``run_dir`` named in this process, once nothing reads it any more."""
+    if path not in _MADE:
+        raise ValueError(f"{path} was not made by run_dir in this process")
+    _MADE.discard(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
