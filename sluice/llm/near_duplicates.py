@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.hashed_words import hash_words, mix, slices
 from sluice.operators.graph import connected_components
-from sluice.session import run_dir, work_dir
+from sluice.session import remove_run_dir, run_dir
 
 TABLE_BITS = 22
 CHUNKS = 64
@@ -116,8 +116,7 @@ def frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
     return levels.reshape(-1)
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    path = run_dir(df.sparkSession, name)
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -156,7 +155,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     has a null component; repeated rows are returned each.
     """
     spark = docs.sparkSession
-    work_dir(spark)
+    kept, buckets = run_dir(spark, "near-duplicates"), run_dir(spark, "shingle-buckets")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     levels = spark.sparkContext.broadcast(frequency_levels(docs, width))
 
@@ -173,7 +172,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
                     ["doc_id", "n", "h1", "h2", "prefix"])
 
     described = _written(docs.mapInArrow(
-        describe, "doc_id long, n long, h1 long, h2 long, prefix array<long>"), "shingle-sets")
+        describe, "doc_id long, n long, h1 long, h2 long, prefix array<long>"), f"{kept}/shingle-sets")
     same_set = ["n", "h1", "h2"]
     linkable = described.filter("n > 0 and doc_id is not null").groupBy(*same_set)
     classes = linkable.agg(F.min("doc_id").alias("node"))
@@ -183,13 +182,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     shared = _written(
         tokens.select("*", F.count(F.lit(1)).over(bucket).alias("size"),
                       F.min(F.struct("pos", "n", "node")).over(bucket).alias("leader"))
-        .filter("size > 1").drop("size"), "shared-tokens")
+        .filter("size > 1").drop("size"), f"{buckets}/shared-tokens")
     others = [f"prefix{k}" for k in range(1, ORDERS)]
     placed = docs.filter("doc_id is not null").select("doc_id", "text", _slot("doc_id").alias("slot"))
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """Those of the distinct pairs ``a, b`` that link."""
-        pairs = _written(pairs, f"{name}-pairs")
+        own = run_dir(spark, name)
+        pairs = _written(pairs, f"{own}/pairs")
         members = spark.sparkContext.broadcast(_members(pairs))
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +204,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
                            for k in range(1, ORDERS))], ["node", "slot", "shingles", "counts", *others])
 
         sets = _written(placed.mapInArrow(fetch, "node long, slot long, shingles binary, counts binary, " + ", ".join(
-            f"{c} array<long>" for c in others)), f"{name}-sets")
+            f"{c} array<long>" for c in others)), f"{own}/sets")
         brief = ["counts", *others]
         both = pairs
         for side in ("a", "b"):
@@ -212,15 +212,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         for c in others:
             both = both.filter(F.arrays_overlap(f"a_{c}", f"b_{c}"))
         both = _written(both.select("a", "b", F.col("a_counts").alias("left"), F.col("b_counts").alias("right"))
-                        .mapInArrow(_passing(_room, percent), "a long, b long"), f"{name}-candidates")
+                        .mapInArrow(_passing(_room, percent), "a long, b long"), f"{own}/candidates")
         left = spark.sparkContext.broadcast(_members(both))
         needed = sets.select("node", "slot", "shingles").mapInArrow(
             lambda batches: (b.filter(_among(b.column("slot").to_numpy(), left.value)) for b in batches),
             "node long, slot long, shingles binary")
         for side, column in (("a", "left"), ("b", "right")):
             both = both.join(needed.select(F.col("node").alias(side), F.col("shingles").alias(column)), side)
-        return _written(both.select("a", "b", "left", "right")
-                        .mapInArrow(_passing(_common, percent), "a long, b long"), name)
+        links = _written(both.select("a", "b", "left", "right")
+                         .mapInArrow(_passing(_common, percent), "a long, b long"), f"{kept}/{name}")
+        remove_run_dir(spark, own)
+        return links
 
     led = shared.select("*", F.expr("leader.node").alias("lead"))
     tried = (led.select(F.struct("node", "n", "pos").alias("x"), F.col("leader").alias("y"))
@@ -230,7 +232,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     settled = to_leader.select(F.col("a").alias("node"), F.col("b").alias("lead"), F.lit(True).alias("linked"))
     state = _written(led.join(settled, ["node", "lead"], "left").select(
         "token", F.struct("node", "n", "pos").alias("row"),
-        F.expr("linked is not null or node = lead").alias("settled")), "bucket-state")
+        F.expr("linked is not null or node = lead").alias("settled")), f"{buckets}/state")
     x = state.filter("not settled").select("token", F.col("row").alias("x"))
     y = state.select("token", F.col("row").alias("y"), "settled")
     rest = (x.join(y, "token").filter("x.node != y.node and (settled or x.node < y.node)")
@@ -238,6 +240,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
             .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct())
     known = to_leader.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = to_leader.union(verified(rest.join(known, ["a", "b"], "left_anti"), "other-links"))
+    remove_run_dir(spark, buckets)
     groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     labels = (classes.join(groups.select(F.col("id").alias("node"), "group_id"), "node", "left")
               .select(*same_set, F.coalesce("group_id", "node").alias("component_id")))
