@@ -53,8 +53,3 @@ def case_fold(c: Column) -> Column:
     folded = F.lower(F.translate(F.replace(F.upper(guarded), F.lit("ẞ"), F.lit("SS")), "Σ", "σ"))
     folded = F.translate(F.translate(folded, "\u03c2", "\u03c3"), "\ue000", "\u0131")
     return F.translate(folded, _CHEROKEE_SMALL, _CHEROKEE_CAPITAL)
-
-
-def byte_length(c: Column | str) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.octet_length(col)

@@ -32,29 +32,43 @@ def order_key() -> Column:
     return F.struct(*[F.col(c) for c in ORDER])
 
 
-def facility_events(decoded: DataFrame) -> DataFrame:
-    """Facility events: valid, with payload, FacilityID and replayId; once per record."""
+def facility_rows(decoded: DataFrame) -> DataFrame:
+    """Facility events as they were read, re-deliveries included: valid, with payload, FacilityID and replayId."""
     ev = valid_records(decoded).filter(
         F.col("has_payload") & F.col("FacilityID").isNotNull() & (F.col("FacilityID") != "")
         & F.col("replayId").isNotNull())
     return ev.select(*BROKER_KEY, "timestamp", *PAYLOAD_FIELDS, "replayId",
-                     "changeType").dropDuplicates(BROKER_KEY)
+                     "changeType")
+
+
+def facility_events(decoded: DataFrame) -> DataFrame:
+    """Facility events, each broker record once."""
+    return facility_rows(decoded).dropDuplicates(BROKER_KEY)
 
 
-def latest_facility_state(events: DataFrame) -> DataFrame:
-    """One row per facility: the payload of its latest event, deletion flag and event count."""
-    latest = F.max_by(F.struct(*[F.col(c) for c in (*PAYLOAD_FIELDS, "replayId", "timestamp", "changeType")]),
-                      order_key())
-    agg = events.groupBy("FacilityID").agg(latest.alias("l"), F.count(F.lit(1)).alias("n_events"))
+def latest_facility_state(rows: DataFrame, fields: tuple[str, ...] = PAYLOAD_FIELDS) -> DataFrame:
+    """One row per facility: the given payload fields of its latest event, and whether that deleted it.
+
+    A re-delivered event can't change the latest one, so ``rows`` may hold
+    re-deliveries and are aggregated as they come.
+    """
+    fields = [n for n in fields if n != "FacilityID"]
+    latest = F.max_by(F.struct(*[F.col(c) for c in (*fields, "replayId", "timestamp", "changeType")]), order_key())
+    agg = rows.groupBy("FacilityID").agg(latest.alias("l"))
     cols = [F.col("FacilityID").alias("facility_id")]
-    cols += [F.col(f"l.{n}").alias(snake_case(n)) for n in PAYLOAD_FIELDS if n != "FacilityID"]
+    cols += [F.col(f"l.{n}").alias(snake_case(n)) for n in fields]
     cols += [F.col("l.replayId").alias("replay_id"), F.col("l.timestamp").alias("event_time"),
              F.col("l.changeType").alias("change_type"),
-             F.coalesce(F.col("l.changeType") == "DELETE", F.lit(False)).alias("deleted"),
-             F.col("n_events")]
+             F.coalesce(F.col("l.changeType") == "DELETE", F.lit(False)).alias("deleted")]
     return agg.select(*cols)
 
 
+def facility_event_counts(rows: DataFrame) -> DataFrame:
+    """``facility_id, n_events``: distinct broker records per facility, from their coordinates alone."""
+    return (rows.select(F.col("FacilityID").alias("facility_id"), *BROKER_KEY).distinct()
+            .groupBy("facility_id").agg(F.count(F.lit(1)).alias("n_events")))
+
+
 def live_facilities(state: DataFrame) -> DataFrame:
     return state.filter(~F.col("deleted"))
 
@@ -86,12 +100,14 @@ def merge_facility_snapshot(snapshot: DataFrame, state: DataFrame) -> DataFrame:
     return j.select(*cols)
 
 
-def facility_state_as_of(snapshot: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
+def facility_state_as_of(snapshot: DataFrame, rows: DataFrame, as_of: datetime) -> DataFrame:
     """Facility state at ``as_of`` from the snapshot and events recorded up to then.
 
     Facilities whose latest event by then is a deletion are left out.
     """
-    state = latest_facility_state(events.filter(F.col("timestamp") <= F.lit(as_of)))
+    state = latest_facility_state(rows.filter(F.col("timestamp") <= F.lit(as_of)),
+                                  ("Customer_ID", "Currency", "GrossAmt", "NetAmt", "GrossAmtGBP", "NetAmtGBP",
+                                   "Status", "MaturityDate"))
     s = snapshot.alias("s")
     e = state.alias("e")
     j = s.join(e, F.col("s.facility_id") == F.col("e.facility_id"), "full_outer")

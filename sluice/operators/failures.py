@@ -78,11 +78,6 @@ def parse_dead_letters(log: DataFrame, keys: tuple[str, ...] = ("partition", "of
     return parsed.filter(F.col("f").isNotNull()).select(*keys, "f.*")
 
 
-def rejected_dead_letters(log: DataFrame) -> DataFrame:
-    """Dead-letter records whose value is null or does not fit the layout."""
-    return log.filter(parse_failure(utf8_text("value")).isNull())
-
-
 def exception_kind(c) -> F.Column:
     """The reason code when it is one of ours, else ``OTHER``."""
     return F.when(c.isin(*REASON_CODES), c).otherwise(F.lit("OTHER"))

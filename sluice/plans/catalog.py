@@ -4,7 +4,8 @@ Each function takes a Spark session and a folder holding the tables
 (``change_log``, ``text_log``, ``dead_letters``, ``facility_snapshot``,
 ``replay_requests``, ``route_rules``, one ``<name>.parquet`` each) and returns
 a DataFrame.  Jobs that publish or land data write to a fresh folder under the
-session's checkpoint folder and return what they wrote.
+session's checkpoint folder and return what they wrote.  Streaming jobs take a
+``run_folder`` instead: a later run with the same folder resumes there.
 """
 
 from __future__ import annotations
@@ -116,8 +117,9 @@ def facility_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return fac.facility_events(strict(spark, data_dir))
 
 
-def facility_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fac.latest_facility_state(facility_events(spark, data_dir))
+def facility_state(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Latest state of every facility, with the named payload fields or all of them."""
+    return fac.latest_facility_state(fac.facility_rows(strict(spark, data_dir)), fields or PAYLOAD_FIELDS)
 
 
 def header_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +240,7 @@ def failure_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     f = dec.failed_records(strict(spark, data_dir))
     return f.groupBy(F.col("error.message").alias("exception")).agg(
         F.count(F.lit(1)).alias("n_failures"),
-        (F.count_distinct("original") + F.max(F.when(F.col("original").isNull(), 1).otherwise(0)))
+        (F.count_distinct(F.sha2("original", 256)) + F.max(F.when(F.col("original").isNull(), 1).otherwise(0)))
         .cast("bigint").alias("n_distinct_inputs"))
 
 
@@ -294,8 +296,8 @@ def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, routed, "redrive_dead_letters", "topic").select("topic", "key", "value")
 
 
-def dead_letter_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = run_dir(spark, "dead_letter_ingest_stream")
+def dead_letter_ingest_stream(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
+    base = run_folder or run_dir(spark, "dead_letter_ingest_stream")
     s = src.read_log_stream(spark, src.table_path(data_dir, "dead_letters"))
     stream.dead_letter_ingest_stream(s, f"{base}/table", f"{base}/rejects", f"{base}/checkpoint")
     return stream.read_batches(spark, f"{base}/table", ["partition", "offset", "timestamp", "pipeline_step",
@@ -353,18 +355,26 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- facility state
 
 def latest_facility_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facility_state(spark, data_dir)
+    """Latest state of every facility with its number of events."""
+    return facility_state(spark, data_dir).join(
+        fac.facility_event_counts(fac.facility_rows(strict(spark, data_dir))), "facility_id")
 
 
-def merge_facility_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the merged snapshot as a new table version and return it."""
-    merged = fac.merge_facility_snapshot(table(spark, data_dir, "facility_snapshot"), facility_state(spark, data_dir))
-    return _written(spark, merged, "facility_snapshot")
+def merge_facility_snapshot(spark: SparkSession, data_dir: str, table_folder: str | None = None) -> DataFrame:
+    """Write the merged snapshot as the table's newest version and return it.
+
+    ``table_folder`` holds the table's versions.  The newest one is merged
+    with the events; the first merge starts from the data folder's snapshot.
+    """
+    folder = table_folder or run_dir(spark, "facility_snapshot")
+    newest = stream.read_versioned(spark, folder)
+    before = table(spark, data_dir, "facility_snapshot") if newest is None else newest
+    return stream.write_next_version(fac.merge_facility_snapshot(before, facility_state(spark, data_dir)), folder)
 
 
 def facility_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fac.facility_state_as_of(table(spark, data_dir, "facility_snapshot"), facility_events(spark, data_dir),
-                                    src.parse_start_time(AS_OF_TIME))
+    return fac.facility_state_as_of(table(spark, data_dir, "facility_snapshot"),
+                                    fac.facility_rows(strict(spark, data_dir)), src.parse_start_time(AS_OF_TIME))
 
 
 def facility_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,15 +394,15 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exposure_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fac.exposure_by_currency(facility_state(spark, data_dir))
+    return fac.exposure_by_currency(facility_state(spark, data_dir, "Currency", "GrossAmtGBP"))
 
 
 def top_customers_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fac.top_customers_by_exposure(facility_state(spark, data_dir))
+    return fac.top_customers_by_exposure(facility_state(spark, data_dir, "Customer_ID", "NetAmtGBP"))
 
 
 def maturity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fac.maturity_profile(facility_state(spark, data_dir))
+    return fac.maturity_profile(facility_state(spark, data_dir, "MaturityDate", "GrossAmtGBP"))
 
 
 def facility_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,8 +421,8 @@ def facility_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return fac.facility_daily_activity(facility_events(spark, data_dir))
 
 
-def facility_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = run_dir(spark, "facility_state_stream")
+def facility_state_stream(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
+    base = run_folder or run_dir(spark, "facility_state_stream")
     s = src.read_log_stream(spark, src.table_path(data_dir, "change_log"))
     stream.facility_state_stream(s, f"{base}/state", f"{base}/checkpoint",
                                  partitions=_spread(spark))
@@ -452,8 +462,8 @@ def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.hourly_volume(_all_logs(spark, data_dir))
 
 
-def hourly_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = run_dir(spark, "hourly_volume_stream")
+def hourly_volume_stream(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
+    base = run_folder or run_dir(spark, "hourly_volume_stream")
     s = src.read_log_stream(spark, src.table_path(data_dir, "change_log"))
     stream.hourly_volume_stream(s, f"{base}/windows", f"{base}/checkpoint")
     return stream.read_versioned(spark, f"{base}/windows")
@@ -540,28 +550,28 @@ def route_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.route_by_rules(_texts(spark, data_dir), table(spark, data_dir, "route_rules"))
 
 
-def route_by_rules_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = run_dir(spark, "route_by_rules_stream")
+def route_by_rules_stream(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
+    base = run_folder or run_dir(spark, "route_by_rules_stream")
     s = src.read_log_stream(spark, src.table_path(data_dir, "text_log"))
     stream.route_by_rules_stream(s, table(spark, data_dir, "route_rules"), f"{base}/out", f"{base}/checkpoint")
     return spark.read.schema(f"rule_id bigint, {PUBLISHED}").parquet(f"{base}/out")
 
 
-def filter_and_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_and_rekey(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
     """Publish kept text messages to their topic folder and audit every value, in one read.
 
     The job checkpoints, so a restart resumes after the last committed input.
     Returns what was published.
     """
-    base = run_dir(spark, "filter_and_rekey")
+    base = run_folder or run_dir(spark, "filter_and_rekey")
     s = src.read_log_stream(spark, src.table_path(data_dir, "text_log"))
     out = f"{base}/topic={TEXT_OUTPUT_TOPIC}"
     stream.filter_and_rekey_with_audit(s, out, f"{base}/audit", f"{base}/checkpoint", TEXT_NEEDLE, TEXT_KEY)
     return stream.read_batches(spark, out, ["key", "value"])
 
 
-def filter_and_rekey_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = run_dir(spark, "filter_and_rekey_stream")
+def filter_and_rekey_stream(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
+    base = run_folder or run_dir(spark, "filter_and_rekey_stream")
     s = src.read_log_stream(spark, src.table_path(data_dir, "text_log"))
     stream.filter_and_rekey_stream(s, f"{base}/out", f"{base}/checkpoint", TEXT_NEEDLE, TEXT_KEY, TEXT_OUTPUT_TOPIC)
     return spark.read.parquet(f"{base}/out/topic={TEXT_OUTPUT_TOPIC}")
@@ -569,17 +579,17 @@ def filter_and_rekey_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def validate_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_and_route(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
     """Run the validate-and-route job over the whole input topic; return what it published."""
-    base = run_dir(spark, "validate_and_route")
+    base = run_folder or run_dir(spark, "validate_and_route")
     s = src.read_log_stream(spark, src.table_path(data_dir, "change_log"))
     stream.validate_and_route_stream(s, f"{base}/out", f"{base}/checkpoint",
                                      partitions=_spread(spark))
     return spark.read.schema(PUBLISHED).parquet(f"{base}/out")
 
 
-def validate_and_route_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate_and_route(spark, data_dir)
+def validate_and_route_stream(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
+    return validate_and_route(spark, data_dir, run_folder)
 
 
 def validate_and_route_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -588,30 +598,30 @@ def validate_and_route_from_time(spark: SparkSession, data_dir: str) -> DataFram
     return _written(spark, routed, "validate_and_route_from_time", "topic").select("topic", "key", "value")
 
 
-def lenient_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def lenient_ingest(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
     """Land leniently decoded events as a flat table with audit lines beside it, in one read.
 
     The job checkpoints, so a restart resumes after the last committed input.
     Returns the landed table.
     """
-    base = run_dir(spark, "lenient_ingest")
+    base = run_folder or run_dir(spark, "lenient_ingest")
     s = src.read_log_stream(spark, src.table_path(data_dir, "change_log"))
     stream.lenient_ingest_with_audit(s, f"{base}/table", f"{base}/audit", f"{base}/checkpoint",
                                      partitions=_spread(spark))
     return stream.read_batches(spark, f"{base}/table", list(dec.LENIENT_NAMES))
 
 
-def lenient_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = run_dir(spark, "lenient_ingest_stream")
+def lenient_ingest_stream(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
+    base = run_folder or run_dir(spark, "lenient_ingest_stream")
     s = src.read_log_stream(spark, src.table_path(data_dir, "change_log"))
     stream.lenient_ingest_stream(s, f"{base}/table", f"{base}/checkpoint",
                                  partitions=_spread(spark))
     return spark.read.parquet(f"{base}/table")
 
 
-def run_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_transform(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
     """Run a transform (key and value as text) between the input topic and a folder sink."""
-    base = run_dir(spark, "run_transform")
+    base = run_folder or run_dir(spark, "run_transform")
     s = src.read_log_stream(spark, src.table_path(data_dir, "change_log"))
     jobs.run_transform(s, src.message_texts, f"{base}/out", f"{base}/checkpoint", duration_s=-1)
     return spark.read.parquet(f"{base}/out")

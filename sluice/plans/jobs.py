@@ -101,35 +101,49 @@ def lenient_ingest_texts(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flat, audit
 
 
-def write_by_topic(messages: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Publish ``topic, key, value`` rows to a folder per topic."""
-    messages.write.mode(mode).partitionBy("topic").parquet(path)
+def kafka_sink_options(servers: str, topic: str | None = None, checkpoint: str | None = None) -> dict[str, str]:
+    """Options for Spark's Kafka sink.
+
+    Without ``topic`` every row goes to the topic in its own ``topic`` column.
+    A streaming sink also needs a ``checkpoint`` folder.
+    """
+    if not servers:
+        raise ValueError("the address of a broker is required")
+    if topic == "":
+        raise ValueError("an output topic can't be empty")
+    opts = {"kafka.bootstrap.servers": servers}
+    if topic is not None:
+        opts["topic"] = topic
+    if checkpoint is not None:
+        opts["checkpointLocation"] = checkpoint
+    return opts
+
+
+def for_kafka(messages: DataFrame, topic: str | None = None) -> DataFrame:
+    """The columns that the Kafka sink takes: ``key, value``, and ``topic`` unless one topic gets everything."""
+    return messages.select(*(["topic"] if topic is None else []), "key", "value")
 
 
 def write_to_kafka(messages: DataFrame, servers: str, topic: str | None = None) -> None:
     """Publish ``key, value`` (and ``topic`` when no topic is given) to Kafka."""
-    w = messages.selectExpr(*(["topic"] if topic is None else []), "key", "value").write.format("kafka")
-    w = w.option("kafka.bootstrap.servers", servers)
-    if topic is not None:
-        w = w.option("topic", topic)
-    w.save()
+    for_kafka(messages, topic).write.format("kafka").options(**kafka_sink_options(servers, topic)).save()
 
 
 def run_transform(source: DataFrame, transform: Callable[[DataFrame], DataFrame], sink_path: str,
-                  checkpoint: str, duration_s: int = -1, partition_by: str | None = None):
+                  checkpoint: str, duration_s: int = -1, partition_by: str | None = None, available_now: bool = True):
     """Run ``transform`` between a streaming source and a folder sink.
 
     The query checkpoints in ``checkpoint``, so a restart resumes after the
     last committed batch.  With a positive ``duration_s`` the query is stopped
-    after that many seconds; -1 or 0 wait until the source is drained (with an
-    available-now trigger) or forever.
+    after that many seconds; with -1 or 0 it runs until the source is drained
+    or, without ``available_now``, until it is stopped from outside.
     """
     out = source.transform(transform)
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     if duration_s is None or duration_s <= 0:
-        q = writer.trigger(availableNow=True).start(sink_path)
+        q = (writer.trigger(availableNow=True) if available_now else writer).start(sink_path)
         q.awaitTermination()
     else:
         q = writer.start(sink_path)

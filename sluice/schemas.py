@@ -156,6 +156,3 @@ FAILURE_COLUMNS = ("pipeline_step", "input_element", "exception", "stack_trace")
 
 # Reason codes of strict validation, in order of precedence.
 REASON_CODES = ("NULL_VALUE", "MALFORMED_JSON", "UNKNOWN_FIELD", "TYPE_MISMATCH", "MISSING_REQUIRED")
-
-# Facility snapshot columns: the payload strings in snake case plus bookkeeping.
-SNAPSHOT_COLUMNS = tuple(snake_case(n) for n in PAYLOAD_FIELDS) + ("last_replay_id", "updated_at")

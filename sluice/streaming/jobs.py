@@ -20,15 +20,19 @@ from sluice.operators.failures import parse_failure
 from sluice.functions.text import utf8_text
 from sluice.operators.logstats import route_by_rules
 from sluice.plans.jobs import (
+    INVALID_TOPIC,
+    VALID_TOPIC,
     filter_and_rekey,
     filter_and_rekey_texts,
+    for_kafka,
+    kafka_sink_options,
     lenient_ingest,
     lenient_ingest_texts,
     validate_and_route,
     with_route_metrics,
 )
 from sluice.schemas import PAYLOAD_FIELDS, snake_case
-from sluice.sources.log import with_message_text
+from sluice.sources.log import read_kafka, with_message_text
 
 # Records may be stamped up to three days before the newest one seen; the open
 # windows of the hourly counts are kept a day longer than that.
@@ -40,7 +44,8 @@ def _run(writer, path: str | None = None, available_now: bool = True, duration_s
 
     With ``available_now`` the query drains what is there and stops, otherwise
     it keeps running.  Either way a positive ``duration_s`` stops it after that
-    many seconds.  The checkpoint makes a stopped query resumable.
+    many seconds.  Of a query that keeps running, -1 or 0 wait for its end and
+    None returns at once.  The checkpoint makes a stopped query resumable.
     """
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -48,7 +53,7 @@ def _run(writer, path: str | None = None, available_now: bool = True, duration_s
     if duration_s is not None and duration_s > 0:
         q.awaitTermination(duration_s)
         q.stop()
-    elif available_now:
+    elif available_now or duration_s is not None:
         q.awaitTermination()
     return q
 
@@ -73,16 +78,42 @@ def spread(stream: DataFrame, partitions: int | None) -> DataFrame:
 
 
 def validate_and_route_stream(log_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
-                              partitions: int | None = None, duration_s: int | None = None):
+                              partitions: int | None = None, duration_s: int | None = None,
+                              valid_topic: str = VALID_TOPIC, invalid_topic: str = INVALID_TOPIC):
     """Validate and route a log stream into a folder per topic (one read serves both topics).
 
     Each micro-batch's progress carries the observed counts of messages,
     published records and dead letters.
     """
-    routed = with_route_metrics(validate_and_route(spread(log_stream, partitions)))
+    routed = with_route_metrics(validate_and_route(spread(log_stream, partitions), valid_topic, invalid_topic))
     return file_sink(routed, out_path, checkpoint, "topic", available_now, duration_s)
 
 
+def publish_stream(messages: DataFrame, servers: str, checkpoint: str, topic: str | None = None,
+                   available_now: bool = False, duration_s: int | None = -1):
+    """Publish a stream of ``topic, key, value`` rows to Kafka (needs the Kafka connector on the classpath).
+
+    It runs for ``duration_s`` seconds, or with -1 until it is stopped.
+    """
+    writer = for_kafka(messages, topic).writeStream.format("kafka").options(
+        **kafka_sink_options(servers, topic, checkpoint))
+    return _run(writer, None, available_now, duration_s)
+
+
+def validate_and_route_topic(spark: SparkSession, servers: str, input_topic: str, checkpoint: str,
+                             valid_topic: str = VALID_TOPIC, invalid_topic: str = INVALID_TOPIC,
+                             start_time: str | None = None, duration_s: int = -1, **source_options):
+    """Validate a Kafka topic's change events and publish them to one topic, and failures to another.
+
+    Reading starts with new messages or at ``start_time``; a restart on the
+    same checkpoint resumes where the last run stopped.  ``source_options`` are
+    those of ``sluice.sources.log.kafka_options``.
+    """
+    log = read_kafka(spark, servers, input_topic, start_time, **source_options)
+    routed = with_route_metrics(validate_and_route(log, valid_topic, invalid_topic))
+    return publish_stream(routed, servers, checkpoint, duration_s=duration_s)
+
+
 def filter_and_rekey_stream(log_stream: DataFrame, out_path: str, checkpoint: str, needle: str = "india",
                             key: str = "IN", output_topic: str = "test-events-output", available_now: bool = True):
     kept, _ = filter_and_rekey(log_stream, needle, key)
@@ -195,6 +226,14 @@ def read_versioned(spark: SparkSession, table_path: str) -> DataFrame | None:
     return spark.read.parquet(versions[-1][1]) if versions else None
 
 
+def write_next_version(df: DataFrame, table_path: str) -> DataFrame:
+    """Write ``df`` as the table's newest version and return it as written."""
+    versions = _versions(df.sparkSession, table_path)
+    path = _batch_dir(table_path, versions[-1][0] + 1 if versions else 0)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _upsert(spark: SparkSession, table_path: str, batch_id: int, updates: DataFrame, key: list[str],
             combine=None) -> None:
     """Write version ``batch_id`` = the previous version with ``updates`` applied by ``key``.

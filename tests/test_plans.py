@@ -49,3 +49,11 @@ def test_per_facility_results_combine_map_side(spark, sf001):
     from sluice.plans import catalog
     plan = _plan(catalog.latest_facility_state(spark, sf001))
     assert "partial_max_by" in plan and "partial_count" in plan
+
+
+def test_state_queries_shuffle_no_full_rows_to_remove_repeats(spark, sf001):
+    from sluice.plans import catalog
+    for query in (catalog.latest_facility_state, catalog.exposure_by_currency, catalog.snapshot_drift):
+        keys = [line for line in _plan(query(spark, sf001)).splitlines() if "hashpartitioning(topic" in line]
+        assert not keys
+    assert "SourceSystem" not in _plan(catalog.exposure_by_currency(spark, sf001))

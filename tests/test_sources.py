@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from sluice.plans.jobs import for_kafka, kafka_sink_options
 from sluice.sources.log import kafka_options, parse_start_time, read_messages
 
 
@@ -48,3 +49,18 @@ def test_replay_job_refuses_bad_start_time(spark, sf001, bad):
     log = spark.read.parquet(f"{sf001}/change_log.parquet")
     with pytest.raises(ValueError):
         validate_and_route_from_time(log, bad)
+
+
+def test_kafka_sink_options():
+    assert kafka_sink_options("h:1") == {"kafka.bootstrap.servers": "h:1"}
+    assert kafka_sink_options("h:1", "out", "/shared/run") == {
+        "kafka.bootstrap.servers": "h:1", "topic": "out", "checkpointLocation": "/shared/run"}
+    for servers, topic in (("", None), (None, "out"), ("h:1", "")):
+        with pytest.raises(ValueError):
+            kafka_sink_options(servers, topic)
+
+
+def test_rows_for_kafka_name_their_topic_unless_one_is_given(spark):
+    rows = spark.createDataFrame([("t", "k", "v", 1)], "topic string, key string, value string, other int")
+    assert for_kafka(rows).columns == ["topic", "key", "value"]
+    assert for_kafka(rows, "out").columns == ["key", "value"]
