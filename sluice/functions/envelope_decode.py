@@ -70,7 +70,10 @@ DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 _INT_TYPES = {"int": "int", "long": "bigint"}
 # "$" would also match before a final line feed
-_INT_TEXT = r"^-?[0-9]+(?![^a]|a)"
+_INT_TEXT = r"^-?[0-9]+\z"
+# Strict mode trims the text first (white space and control characters, as the cast does).
+_TRIMMED_INT_TEXT = r"^[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*\z"
+_BLANK = r"^[\x00-\x20]*\z"
 
 
 def keep_last_duplicate_keys(spark) -> None:
@@ -339,14 +342,15 @@ class EnvelopeDecoder:
     def _integer_sql(self, lf: _Leaf, n: str, k: str) -> tuple[str, str]:
         t = _INT_TYPES[lf.node.kind]
         s = f"try_variant_get({n}, '$', 'string')"
-        as_text = f"CASE WHEN {s} RLIKE {_lit(_INT_TEXT)} THEN try_cast({s} AS {t}) END"
+        pattern = _TRIMMED_INT_TEXT if self.strict else _INT_TEXT
+        as_text = f"CASE WHEN {s} RLIKE {_lit(pattern)} THEN try_cast({s} AS {t}) END"
         as_number = f"try_variant_get({n}, '$', '{t}')"
         if self.strict:
-            # integers, digit strings, fractions truncated toward zero; '' is null
-            val = (f"CASE WHEN {k} = 'STRING' THEN (CASE WHEN {s} = '' THEN NULL ELSE {as_text} END) "
+            # integers, signed digit strings, fractions truncated toward zero; a blank text is null
+            val = (f"CASE WHEN {k} = 'STRING' THEN {as_text} "
                    f"WHEN {_number_sql(k)} THEN {as_number} END")
             bad = (f"coalesce({k} = 'BOOLEAN' OR {_container_sql(k)} OR ({_number_sql(k)} AND {as_number} IS NULL) "
-                   f"OR ({k} = 'STRING' AND {s} <> '' AND ({as_text}) IS NULL), false)")
+                   f"OR ({k} = 'STRING' AND NOT {s} RLIKE {_lit(_BLANK)} AND ({as_text}) IS NULL), false)")
         else:
             # integers or digit strings only; anything else drops the message
             val = f"CASE WHEN {k} = 'STRING' THEN {as_text} WHEN {k} = 'BIGINT' THEN {as_number} END"

@@ -89,12 +89,13 @@ def decode_lenient(df: DataFrame, text_col: str = "original", empty_as_null_obje
     return kept.filter(F.col("__dec_keep")).drop("__dec_keep")
 
 
-def lenient_verdict(df: DataFrame, text_col: str = "original") -> DataFrame:
-    """Add ``lenient_kept``: whether lenient decoding keeps each message."""
+def lenient_verdict(df: DataFrame, text_col: str = "original", record: bool = False) -> DataFrame:
+    """Add ``lenient_kept``: whether lenient decoding keeps each message; with ``record`` also what it reads."""
     keep_last_duplicate_keys(df.sparkSession)
     out = LENIENT_DECODER.apply(df, text_col)
     passthrough = [F.col(f"`{c}`") for c in df.columns]
-    return evaluate_once(out.select(*passthrough, F.col("__dec_keep").alias("lenient_kept")))
+    read = [F.col(n) for n in (*LENIENT_NAMES, *LENIENT_FLAGS)] if record else []
+    return evaluate_once(out.select(*passthrough, *read, F.col("__dec_keep").alias("lenient_kept")))
 
 
 def valid_records(decoded: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ range-chunked ``ordered_scan``.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,13 +32,16 @@ def order_key() -> Column:
     return F.struct(*[F.col(c) for c in ORDER])
 
 
-def facility_rows(decoded: DataFrame) -> DataFrame:
-    """Facility events as they were read, re-deliveries included: valid, with payload, FacilityID and replayId."""
+def facility_rows(decoded: DataFrame, *header: str) -> DataFrame:
+    """Facility events as they were read, re-deliveries included: valid, with payload, FacilityID and replayId.
+
+    ``header`` names further columns to carry along.
+    """
     ev = valid_records(decoded).filter(
         F.col("has_payload") & F.col("FacilityID").isNotNull() & (F.col("FacilityID") != "")
         & F.col("replayId").isNotNull())
     return ev.select(*BROKER_KEY, "timestamp", *PAYLOAD_FIELDS, "replayId",
-                     "changeType")
+                     "changeType", *header)
 
 
 def facility_events(decoded: DataFrame) -> DataFrame:
@@ -178,8 +181,8 @@ def snapshot_drift(snapshot: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def normalised_currency(c: Column) -> Column:
-    t = F.upper(strip_space(c))
-    return F.when(c.isNotNull() & (c != ""), t)
+    """Trimmed and in capitals; null if nothing is left."""
+    return F.nullif(F.upper(strip_space(c)), F.lit(""))
 
 
 def exposure_by_currency(state: DataFrame) -> DataFrame:
@@ -251,3 +254,63 @@ def facility_field_changes(events: DataFrame) -> DataFrame:
         F.col("FacilityID").alias("facility_id"), F.col("replayId").alias("replay_id"),
         F.col("timestamp").alias("event_time"), F.inline(F.array(*pairs)))
     return later.filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def change_header_accuracy(events: DataFrame) -> DataFrame:
+    """Per payload field: how often headers list it, and how often it changed since the facility's previous event.
+
+    ``events`` are facility events with ``has_header`` and ``changeFields``.
+    Events without a header are only compared with.
+    """
+    scanned = ordered_scan(events.select("FacilityID", *ORDER, "has_header", "changeFields",
+                                         *[F.col(n).alias(f"now_{n}") for n in PAYLOAD_FIELDS]),
+                           group=["FacilityID"], order=ORDER, lag=[f"now_{n}" for n in PAYLOAD_FIELDS])
+    compared = scanned.filter((F.col("seq") > 1) & F.col("has_header"))
+    aggs = [F.count(F.lit(1)).alias("n_compared")]
+    for n in PAYLOAD_FIELDS:
+        listed = F.coalesce(F.array_contains("changeFields", n), F.lit(False))
+        changed = ~F.col(f"now_{n}").eqNullSafe(F.col(f"prev_now_{n}"))
+        aggs.append(F.struct(F.lit(n).alias("field"), F.count_if(listed & changed).alias("n_listed_changed"),
+                             F.count_if(listed & ~changed).alias("n_listed_unchanged"),
+                             F.count_if(~listed & changed).alias("n_unlisted_changed")).alias(n))
+    return compared.agg(*aggs).select("n_compared", F.inline(F.array(*PAYLOAD_FIELDS))).select(
+        "field", "n_compared", "n_listed_changed", "n_listed_unchanged", "n_unlisted_changed")
+
+
+def daily_exposure(snapshot: DataFrame, rows: DataFrame, first: date, last: date) -> DataFrame:
+    """Gross sterling exposure per currency at the end of every UTC day from ``first`` to ``last``.
+
+    A facility's state only changes on days with events, so every state adds
+    its amount on the day it begins and takes it away on the day the next one
+    begins.  Running sums of these differences give all days; no facility is
+    repeated for each day.
+    """
+    opening = F.lit(first) - F.expr("interval 1 day")
+    per_day = rows.groupBy(F.col("FacilityID").alias("facility_id"), utc_day(F.col("timestamp")).alias("day")).agg(
+        F.max(F.struct(*ORDER, "Currency", "GrossAmtGBP", "changeType")).alias("e"))
+    by_day = Window.partitionBy("facility_id").orderBy("day")
+    latest = per_day.select("facility_id", "day", F.max("e").over(by_day).alias("e"))
+    s = snapshot.select("facility_id", F.col("currency").alias("s_currency"), F.col("gross_amt_gbp").alias("s_amount"),
+                        "last_replay_id")
+    takes_event = F.col("last_replay_id").isNull() | (F.col("e.replayId") > F.col("last_replay_id"))
+    changed = latest.join(s, "facility_id", "left").select(
+        "facility_id", "day", F.when(takes_event, F.col("e.Currency")).otherwise(F.col("s_currency")).alias("currency"),
+        F.when(takes_event, F.col("e.GrossAmtGBP")).otherwise(F.col("s_amount")).alias("amount"),
+        (~F.coalesce(F.col("e.changeType") == "DELETE", F.lit(False))).alias("live"))
+    states = changed.unionByName(s.select("facility_id", opening.cast("date").alias("day"), F.col("s_currency").alias("currency"),
+                                          F.col("s_amount").alias("amount"), F.lit(True).alias("live")))
+    states = states.select("*", F.lead("day").over(by_day).alias("until")).filter("live").select(
+        "day", "until", normalised_currency(F.col("currency")).alias("currency"),
+        parse_amount_exact(F.col("amount")).alias("amount"))
+    ends = F.explode(F.array(F.struct(F.col("day"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("sign"))))
+    steps = (states.select("currency", "amount", ends.alias("end")).filter("end.day is not null")
+             .groupBy("currency", F.greatest("end.day", F.lit(first)).alias("day")).agg(
+                 F.sum("end.sign").alias("n"), F.sum(F.when(F.col("amount").isNull(), F.col("end.sign")).otherwise(0)).alias("u"),
+                 F.sum(F.when(F.col("end.sign") > 0, F.col("amount")).otherwise(-F.col("amount"))).alias("t")))
+    order = Window.partitionBy("currency").orderBy("day")
+    totals = steps.select("currency", "day", F.sum("n").over(order).alias("n_facilities"),
+                          F.coalesce(F.sum("t").over(order), F.lit(0)).cast("decimal(38,2)").alias("gross_amt_gbp_total"),
+                          F.sum("u").over(order).alias("n_unparsed"),
+                          F.coalesce(F.date_sub(F.lead("day").over(order), 1), F.lit(last)).alias("upto"))
+    return totals.filter("n_facilities > 0").select(
+        F.explode(F.sequence("day", "upto")).alias("day"), "currency", "n_facilities", "gross_amt_gbp_total", "n_unparsed")

@@ -10,6 +10,7 @@ session's checkpoint folder and return what they wrote.  Streaming jobs take a
 
 from __future__ import annotations
 
+from datetime import date
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ from sluice.schemas import (
 from sluice.session import run_dir
 from sluice.sources import log as src
 from sluice.streaming import jobs as stream
+from sluice.streaming import replays
 
 START_TIME = "2026-03-15T00:00:00Z"
 AS_OF_TIME = "2026-03-15T00:00:00Z"
@@ -417,6 +419,24 @@ def failure_reason_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_failures"))
 
 
+def change_header_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the changed fields that event headers name match what really changed."""
+    events = fac.facility_rows(strict(spark, data_dir), "has_header", "changeFields")
+    return fac.change_header_accuracy(events.dropDuplicates(fac.BROKER_KEY))
+
+
+def daily_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total gross sterling exposure per currency at the end of every day of the change log."""
+    decoded = strict(spark, data_dir)
+    day = fac.utc_day(F.col("timestamp"))
+    first, last = decoded.agg(F.min(day), F.max(day)).first()
+    snapshot = table(spark, data_dir, "facility_snapshot")
+    if first is None:  # no records, no days
+        first = last = date(1970, 1, 1)
+        snapshot = snapshot.limit(0)
+    return fac.daily_exposure(snapshot, fac.facility_rows(decoded), first, last)
+
+
 def facility_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return fac.facility_daily_activity(facility_events(spark, data_dir))
 
@@ -598,6 +618,20 @@ def validate_and_route_from_time(spark: SparkSession, data_dir: str) -> DataFram
     return _written(spark, routed, "validate_and_route_from_time", "topic").select("topic", "key", "value")
 
 
+def salvage_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover rejected change events that lenient decoding can read; publish them and dead-letter the rest."""
+    routed = jobs.salvage_rejected(strict(spark, data_dir))
+    return _written(spark, routed, "salvage_rejected_messages", "topic").select(*KEYS, "topic", "key", "value")
+
+
+def run_replay_requests(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Run every replay request as its own stream; return what all of them published."""
+    logs = {"input-events": "change_log", "test-events": "text_log", "error-events": "dead_letters"}
+    return replays.replay_stored_logs(
+        spark, table(spark, data_dir, "replay_requests"), {t: src.table_path(data_dir, n) for t, n in logs.items()},
+        run_folder or run_dir(spark, "run_replay_requests"))
+
+
 def lenient_ingest(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
     """Land leniently decoded events as a flat table with audit lines beside it, in one read.
 

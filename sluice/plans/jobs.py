@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from sluice.functions.canonical import canonical_json
 from sluice.functions.failure_text import render_failure
-from sluice.operators.decode import LENIENT_NAMES, decode_lenient, decode_strict
+from sluice.operators.decode import LENIENT_NAMES, decode_lenient, decode_strict, failed_records, lenient_verdict
 from sluice.operators.messages import audit_lines, filter_contains, key_by_constant
+from sluice.schemas import HEADER_FIELDS, SPARK_TYPES
 from sluice.sources.log import parse_start_time, replay_from_time, with_message_text
 
 VALID_TOPIC = "output-events"
@@ -31,8 +32,8 @@ INVALID_TOPIC = "error-events"
 
 
 def route_decoded(decoded: DataFrame, valid_topic: str = VALID_TOPIC, invalid_topic: str = INVALID_TOPIC,
-                  text_col: str = "original") -> DataFrame:
-    """``topic, key, value`` for strictly decoded rows.
+                  text_col: str = "original", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``topic, key, value`` for strictly decoded rows, after the columns to ``keep``.
 
     Valid rows: ``valid_topic``, a fresh UUID key and the canonical JSON.
     Failed rows: ``invalid_topic``, no key, and the rendered failure text.
@@ -40,6 +41,7 @@ def route_decoded(decoded: DataFrame, valid_topic: str = VALID_TOPIC, invalid_to
     ok = F.col("error").isNull()
     failure = render_failure(F.col("error.step"), F.col(text_col), F.col("error.message"), F.col("error.trace"))
     return decoded.select(
+        *keep,
         F.when(ok, F.lit(valid_topic)).otherwise(F.lit(invalid_topic)).alias("topic"),
         F.when(ok, F.expr("uuid()")).alias("key"),
         F.when(ok, canonical_json()).otherwise(failure).alias("value"))
@@ -52,6 +54,20 @@ def validate_and_route(log: DataFrame, valid_topic: str = VALID_TOPIC, invalid_t
     return route_decoded(decoded, valid_topic, invalid_topic)
 
 
+def salvage_rejected(decoded: DataFrame, valid_topic: str = VALID_TOPIC, invalid_topic: str = INVALID_TOPIC,
+                     keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Route what strict validation rejected: readable leniently to ``valid_topic``, the rest as dead letters.
+
+    A recovered event is written as canonical JSON without its header, which
+    lenient decoding leaves out.  A dead letter gives the strict reason.
+    """
+    failed = failed_records(decoded).select(*keep, "original", "error")
+    header = [F.lit(None).cast(SPARK_TYPES[kind]).alias(name) for name, kind in HEADER_FIELDS]
+    tried = lenient_verdict(failed, record=True).select("*", *header, F.lit(False).alias("has_header"))
+    tried = tried.withColumn("error", F.when(~F.col("lenient_kept"), F.col("error")))
+    return route_decoded(tried, valid_topic, invalid_topic, keep=keep)
+
+
 def validate_and_route_from_time(log: DataFrame, start_time: str, valid_topic: str = VALID_TOPIC,
                                  invalid_topic: str = INVALID_TOPIC) -> DataFrame:
     """Replay a stored log from a point in time (a seek per partition), then validate and route.

@@ -48,9 +48,10 @@ def _int_value(v, bits: int):
         if f is None or not lo <= f <= hi:
             return None, True
         return f, False
+    v = v.strip("".join(map(chr, range(33))))
     if v == "":
         return None, False
-    t = v[1:] if v.startswith("-") else v
+    t = v[1:] if v[0] in "+-" else v
     if t.isdigit() and t.isascii():
         n = int(v)
         return (n, False) if lo <= n <= hi else (None, True)

@@ -20,12 +20,14 @@ def test_empty_logs_give_no_rows(spark, sf001, tmp_path, name):
     assert getattr(catalog, name)(spark, str(tmp_path)).collect() == []
 
 
-def test_digits_with_a_line_feed_are_no_integer(spark):
+def test_integers_given_as_text_are_trimmed_and_may_have_a_sign(spark):
     payload = dict.fromkeys(PAYLOAD_FIELDS, "x")
     texts = [json.dumps({"data": {"schema": "s", "payload": payload, "event": {"replayId": r}}, "channel": "c"})
-             for r in ("5", "5\n")]
+             for r in ("5", " 5\n", "-007", "+7", "", " ", "5 5", "- 5", "1.5", "2147483648")]
     df = spark.createDataFrame([(t,) for t in texts], "original string")
-    assert [r.error is None for r in decode_strict(df).select("error").collect()] == [True, False]
+    got = [r.replayId if r.error is None else r.error.message for r in decode_strict(df).collect()]
+    assert got == [5, 5, -7, 7, None, None, *["TYPE_MISMATCH"] * 4]
+    assert [r.lenient_kept for r in lenient_verdict(df.limit(3)).collect()] == [True, False, True]
 
 
 def test_start_time_with_a_line_feed_is_no_time(spark):
