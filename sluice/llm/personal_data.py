@@ -60,9 +60,10 @@ _DISGUISE = re.compile(
     rf"|(?P<dot>[ \t]*(?:\[[ ]?dot[ ]?\]|\([ ]?dot[ ]?\)|\{{[ ]?dot[ ]?\}}|<[ ]?dot[ ]?>)[ \t]*|(?<=[a-z0-9])[ ]dot[ ](?=[a-z0-9]))"
     rf"|(?P<plus>\bplus[ ](?=(?:{_WORDS}|[0-9])))"
     rf"|(?P<digits>{_SPELLED})", re.IGNORECASE)
-# No disguise but look-alike characters does without one of these.
-_HINTS = ("dot", *(w for w in _DIGITS if len(w) > 3), "six", "two", "one one")
-_HINT_WORD = re.compile(r"\b(?:" + "|".join(_HINTS) + r")\b")
+# No disguise but look-alike characters does without one of these, and few other texts have one.
+_HINTS = ("dot", "plus ", *(f"{b}{gap}at" for b in "[({<" for gap in ("", " ")), *(w + gap for w in _DIGITS for gap in " -"))
+# Tells, in lower case, whether _DISGUISE can match at all, in a fraction of its time.
+_HINT_WORD = re.compile(rf"\b(?:dot\b|plus (?:{_WORDS}|[0-9])|(?:{_WORDS})[ -]+(?:{_WORDS})\b)|[\[({{<] ?at ?[\])}}>]")
 _DIGIT = re.compile("[0-9]")
 
 
@@ -137,7 +138,7 @@ def _replace(text: str, pattern: re.Pattern, write) -> Rewritten:
 def _undisguise(out: Rewritten, m: re.Match) -> None:
     if m.lastgroup == "digits":
         for w in re.finditer(_WORDS, m[0], re.IGNORECASE):
-            out.add(_DIGITS[w[0].lower()], m.start() + w.start(), m.start() + w.end())
+            out.add(_DIGITS[re.sub("[ıİ]", "i", w[0]).lower()], m.start() + w.start(), m.start() + w.end())
     else:
         out.add({"at": "@", "dot": ".", "plus": "+"}[m.lastgroup], m.start(), m.end())
 

@@ -3,7 +3,8 @@ import re
 
 
 from sluice.llm.decontamination import mark_contamination, remove_contaminated
-from sluice.llm.personal_data import _luhn, find_personal_data, find_plain, mark_personal_data, redact, redact_personal_data
+from sluice.llm.personal_data import (_DISGUISE, _HINT_WORD, _HINTS, _luhn, find_personal_data, find_plain, mark_personal_data,
+                                      redact, redact_personal_data)
 
 
 def reference_plain(text):
@@ -39,6 +40,10 @@ def test_disguised_identifiers_map_back_to_the_source():
     cases = {
         "write to jo.li [at] mail [dot] example [dot] com now": "jo.li [at] mail [dot] example [dot] com",
         "write to jo at mail dot com now": "jo at mail dot com",
+        "write to jo.li [at] mail.example.com now": "jo.li [at] mail.example.com",
+        "write to jo(at)mail.example.com now": "jo(at)mail.example.com",
+        "call plus 49 30 1234567 now": "plus 49 30 1234567",
+        "card one oh one oh one oh one oh one oh oh oh oh oh oh oh!": "one oh one oh one oh one oh one oh oh oh oh oh oh oh",
         "mail ｊｏ＠ｍａｉｌ．ｃｏｍ é": "ｊｏ＠ｍａｉｌ．ｃｏｍ",
         "mail jо@mail.com": "jо@mail.com",
         "card ４１１１ 1111 1111 1111!": "４１１１ 1111 1111 1111",
@@ -51,6 +56,18 @@ def test_disguised_identifiers_map_back_to_the_source():
         assert find_personal_data(clean) == ([], [])
 
 
+def test_no_disguise_is_passed_over():
+    rnd = random.Random(5)
+    # made-up disguises
+    parts = ["at", "AT", "dot", "Dot", "plus", "one", "oh", "Six", "fıve", "4", "com", "jo", " ", " ", " ", "-", "[", "]", "(", ")", "<", ">", "{", "}", "."]
+    for _ in range(20_000):
+        text = "".join(rnd.choices(parts, k=rnd.randint(2, 9)))
+        low = text.lower()
+        if _DISGUISE.search(text) and "ı" not in text:
+            assert any(hint in low for hint in _HINTS) and _HINT_WORD.search(low), text
+        find_personal_data(text)
+
+
 def test_personal_data_columns(spark):
     rows = [(1, "a@b.c 1.2.3.4", 13), (2, None, None), (3, "", 0), (4, "x" * 200_000 + " +1 555 010 9999", 9)]
     df = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
@@ -61,6 +78,7 @@ def test_personal_data_columns(spark):
     clean = {r.doc_id: r for r in redact_personal_data(df).collect()}
     assert clean[1].text == "<email> <ip>" and clean[1].n_chars == 12 and clean[2].text is None
     assert redact("nothing here") == "nothing here"
+    assert redact("to jo(at)mail.example.com or plus 49 30 1234567.") == "to <email> or <phone>."  # made up
     assert mark_personal_data(df.limit(0)).collect() == []
 
 
