@@ -72,9 +72,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four fifths of the documents, drawn by their likeness to documents labelled as good."""
     docs = _table(spark, data_dir, "documents")
-    good = (_table(spark, data_dir, "labels").filter("quality = 1 and doc_id is not null").select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(20_000))
-    return importance_sample(docs, docs.join(F.broadcast(good), "doc_id", "left_semi"))
+    good = _table(spark, data_dir, "labels").filter("quality = 1").hint("shuffle_hash")  # no sorting of whole texts
+    return importance_sample(docs, docs.select("doc_id", "text").join(good, "doc_id", "left_semi"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
