@@ -5,14 +5,16 @@ around it.  Pages of one host mostly come from one template, so their streams
 are aligned one after another into a union-free regular expression, the
 wrapper: neighbouring equal blocks become a repeated group, blocks that only
 some streams have become optional, and blocks whose texts differ become slots.
-What has the same text on every page belongs to the template.
+What has the same text wherever it stands, and stands on most pages, belongs to
+the template.  Copies of a page count once.
 
-Every task aligns its own pages first and passes on one wrapper a host, so a
+Every task aligns its share of the pages first and passes on one wrapper a host, so a
 host with a third of all pages doesn't load one task.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -30,8 +32,9 @@ from pyspark.sql import functions as F
 from sluice.session import run_dir
 
 ARTICLE, BODY = "article", "body"
-#: A text is the template's if at least so many pages have it, and all that have the block.
+#: A text is the template's if so many distinct pages and most of the host's have it, and all that have the block.
 TEMPLATE_PAGES = 5
+WRAPPERS = "host string, wrapper string, pages long"
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|[^<]+|<""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""", re.I)
@@ -174,34 +177,53 @@ def align(a: list[Slot], b: list[Slot]) -> list[Slot]:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``pages(host, html)`` -> ``host, wrapper`` (JSON list of slots), learnt from every page."""
+    """``pages(host, html)`` -> ``host, wrapper`` (JSON list of slots) ``, pages``, learnt from every distinct page.
+
+    Pages with the same blocks are copies; ``pages`` counts them once.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = [read_blocks(page.as_py() or "") for page in batch.column("html")]
+            signs = [hashlib.sha256(json.dumps(b).encode()).hexdigest() for b in blocks]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(signs, pa.string()),
+                                              pa.array([json.dumps(fold(b)) for b in blocks], pa.string())],
+                                             ["host", "sign", "wrapper"])
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers: dict[str, list[Slot]] = {}
+        counts: Counter[str] = Counter()
         for batch in batches:
-            for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
-                own = fold(read_blocks(page.as_py() or ""))
+            for host, text in zip(batch.column("host").to_pylist(), batch.column("wrapper")):
+                own = _slots(text.as_py())
                 wrappers[host] = align(wrappers[host], own) if host in wrappers else own
+                counts[host] += 1
         yield pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()),
-                                          pa.array([json.dumps(w) for w in wrappers.values()], pa.string())],
-                                         ["host", "wrapper"])
+                                          pa.array([json.dumps(w) for w in wrappers.values()], pa.string()),
+                                          pa.array([counts[h] for h in wrappers], pa.int64())],
+                                         ["host", "wrapper", "pages"])
 
     def join(parts: pd.DataFrame) -> pd.DataFrame:
         whole: list[Slot] | None = None
         for text in sorted(parts["wrapper"]):
-            own = [Slot(tuple(s[0]), *s[1:]) for s in json.loads(text)]
+            own = _slots(text)
             whole = own if whole is None else align(whole, own)
-        return pd.DataFrame({"host": parts["host"].iloc[:1], "wrapper": [json.dumps(whole)]})
+        return pd.DataFrame({"host": parts["host"].iloc[:1], "wrapper": [json.dumps(whole)], "pages": [parts["pages"].sum()]})
+
+    distinct = (pages.select("host", "html").mapInArrow(read, "host string, sign string, wrapper string")
+                .dropDuplicates(["host", "sign"]).sortWithinPartitions("host", "sign"))
+    return distinct.select("host", "wrapper").mapInArrow(local, WRAPPERS).groupBy("host").applyInPandas(join, WRAPPERS)
+
 
-    schema = "host string, wrapper string"
-    return pages.select("host", "html").mapInArrow(local, schema).groupBy("host").applyInPandas(join, schema)
+def _slots(text: str) -> list[Slot]:
+    return [Slot(tuple(s[0]), *s[1:]) for s in json.loads(text)]
 
 
-def template_texts(wrapper: list[Slot]) -> set[tuple[str, int]]:
-    """Place and checksum of texts that all pages with the block have, if the pages differ elsewhere."""
+def template_texts(wrapper: list[Slot], pages: int) -> set[tuple[str, int]]:
+    """Place and checksum of texts that all pages with the block have, if these are most of the ``pages`` and they differ elsewhere."""
     if all(s.text is not None for s in wrapper):
         return set()
-    return {(s.places[0], s.text) for s in wrapper if s.text is not None and s.pages >= TEMPLATE_PAGES}
+    return {(s.places[0], s.text) for s in wrapper if s.text is not None and s.pages >= max(TEMPLATE_PAGES, pages // 2 + 1)}
 
 
 def main_text(blocks: list[Block], template: set[tuple[str, int]]) -> str:
@@ -222,16 +244,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     path = run_dir(pages.sparkSession, "wrappers")
     infer_wrappers(pages).write.parquet(path)
-    wrappers = pages.sparkSession.read.schema("host string, wrapper string").parquet(path)
+    wrappers = pages.sparkSession.read.schema(WRAPPERS).parquet(path)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str | None, set] = {None: set()}
+        known: dict[tuple[str | None, int | None], set] = {(None, None): set()}
         for batch in batches:
             texts = []
-            for page, wrapper in zip(batch.column("html"), batch.column("wrapper").to_pylist()):
-                if wrapper not in known:
-                    known[wrapper] = template_texts([Slot(tuple(s[0]), *s[1:]) for s in json.loads(wrapper)])
-                texts.append(main_text(read_blocks(page.as_py() or ""), known[wrapper]))
+            for page, *wrapper in zip(batch.column("html"), batch.column("wrapper").to_pylist(), batch.column("pages").to_pylist()):
+                key = tuple(wrapper)
+                if key not in known:
+                    known[key] = template_texts(_slots(key[0]), key[1])
+                texts.append(main_text(read_blocks(page.as_py() or ""), known[key]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                  pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])

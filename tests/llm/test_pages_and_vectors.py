@@ -36,13 +36,23 @@ def test_wrapper_tells_template_from_text(spark):
         assert r.text == "\n\n".join(f"{r.page_id} {j}" for j in range(r.page_id % 4 + 1))
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    """A block that only the copies of one page have is their text, not the host's template."""
+    page = lambda k: f"<div class='t'>Welcome to us</div><div class='c'><p>{k}</p></div>"
+    quoted = "<div class='t'>Welcome to us</div><div class='c'><p>own</p><blockquote>Said once</blockquote></div>"
+    rows = [(k, f"http://a.example/{k}", page(k) if k < 20 else quoted) for k in range(50)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    for r in extract_main_text(df).collect():
+        assert r.text == (str(r.page_id) if r.page_id < 20 else "own\n\nSaid once")
+
+
 def test_alignment_finds_repeats_and_optional_parts():
     parts = lambda html: fold(read_blocks(html))
     one = parts("<h1>a</h1><p>b</p><p>c</p>")
     assert [(len(s.places), s.repeated) for s in one] == [(1, False), (1, True)]
     both = align(one, parts("<h1>a</h1><h2>new</h2><p>d</p>"))
     assert [(s.repeated, s.optional) for s in both] == [(False, False), (False, True), (True, False)]
-    assert both[0].pages == 2 and template_texts(both) == set()
+    assert both[0].pages == 2 and template_texts(both, 2) == set()
     rows = parts("".join(f"<h3>{k}</h3><p>{k}</p>" for k in range(4)))
     assert [(len(s.places), s.repeated) for s in rows] == [(2, True)]
     assert {b.zone for b in read_blocks("<main><p>x</p></main><p>y</p>")} == {ARTICLE, BODY}
