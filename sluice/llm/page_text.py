@@ -5,8 +5,9 @@ around it.  Pages of one host mostly come from one template, so their streams
 are aligned one after another into a union-free regular expression, the
 wrapper: neighbouring equal blocks become a repeated group, blocks that only
 some streams have become optional, and blocks whose texts differ become slots.
-What has the same text wherever it stands, and stands on most pages, belongs to
-the template.  Copies of a page count once.
+A text that most pages have in the same slot belongs to the template, inside a
+marked article too.  Copies of a page count once.  Of the rest, a marked article
+is the main text if it holds at least half; a teaser on a page of text doesn't.
 
 Every task aligns its share of the pages first and passes on one wrapper a host, so a
 host with a third of all pages doesn't load one task.
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from sluice.session import run_dir
 
 ARTICLE, BODY = "article", "body"
-#: A text is the template's if so many distinct pages and most of the host's have it, and all that have the block.
+#: A text is the template's if so many distinct pages and most of the host's have it in the same slot.
 TEMPLATE_PAGES = 5
 WRAPPERS = "host string, wrapper string, pages long"
 
@@ -125,14 +126,18 @@ def read_blocks(page: str) -> list[Block]:
 class Slot(NamedTuple):
     """One part of a wrapper: the places of its blocks, and on how many pages it stood.
 
-    ``text`` is a checksum of the text all of them have there, or None.
+    ``texts`` are checksums of the texts that all of them have there.
     """
 
     places: tuple[str, ...]
     repeated: bool
     optional: bool
     pages: int
-    text: int | None
+    texts: tuple[int, ...]
+
+
+def _checksum(block: Block) -> int:
+    return crc32(block.text.encode(), crc32(block.place.encode()))
 
 
 def fold(blocks: list[Block]) -> list[Slot]:
@@ -148,8 +153,7 @@ def fold(blocks: list[Block]) -> list[Slot]:
                 break
         else:
             size, end = 1, at + 1
-        once = end == at + size
-        out.append(Slot(tuple(places[at:at + size]), not once, False, 1, crc32(blocks[at].text.encode()) if once else None))
+        out.append(Slot(tuple(places[at:at + size]), end > at + size, False, 1, tuple({_checksum(b) for b in blocks[at:end]})))
         at = end
     return out
 
@@ -163,14 +167,14 @@ def align(a: list[Slot], b: list[Slot]) -> list[Slot]:
     for kind, i, j, k, n in steps:
         if kind == "equal":
             out += [Slot(x.places, x.repeated or y.repeated, x.optional or y.optional, x.pages + y.pages,
-                         x.text if x.text == y.text else None) for x, y in zip(a[i:j], b[k:n])]
+                         tuple(set(x.texts) & set(y.texts))) for x, y in zip(a[i:j], b[k:n])]
         else:
             known = {s.places for s in out[-1:]}
             out += [s._replace(optional=True) for s in [*a[i:j], *b[k:n]] if s.places not in known]
     merged: list[Slot] = []
     for s in out:  # neighbours that came to be equal are one repeated slot
         if merged and merged[-1].places == s.places:
-            merged[-1] = merged[-1]._replace(repeated=True, text=None, pages=max(merged[-1].pages, s.pages))
+            merged[-1] = max(merged[-1], s, key=lambda t: t.pages)._replace(repeated=True, optional=merged[-1].optional and s.optional)
         else:
             merged.append(s)
     return merged
@@ -219,19 +223,18 @@ def _slots(text: str) -> list[Slot]:
     return [Slot(tuple(s[0]), *s[1:]) for s in json.loads(text)]
 
 
-def template_texts(wrapper: list[Slot], pages: int) -> set[tuple[str, int]]:
-    """Place and checksum of texts that all pages with the block have, if these are most of the ``pages`` and they differ elsewhere."""
-    if all(s.text is not None for s in wrapper):
-        return set()
-    return {(s.places[0], s.text) for s in wrapper if s.text is not None and s.pages >= max(TEMPLATE_PAGES, pages // 2 + 1)}
+def template_texts(wrapper: list[Slot], pages: int) -> set[int]:
+    """Checksums of the texts that most of the ``pages`` have in the same slot."""
+    return {t for s in wrapper if s.pages >= max(TEMPLATE_PAGES, pages // 2 + 1) for t in s.texts}
 
 
-def main_text(blocks: list[Block], template: set[tuple[str, int]]) -> str:
-    """The blocks inside the article, or without a marked one all that don't belong to the template."""
-    chosen = [b.text for b in blocks if b.zone == ARTICLE]
-    if not chosen:
-        chosen = [b.text for b in blocks if (b.place, crc32(b.text.encode())) not in template]
-    return "\n\n".join(chosen)
+def main_text(blocks: list[Block], template: set[int]) -> str:
+    """The blocks that don't belong to the template; only those in a marked article if they hold at least half of the text."""
+    own = [b for b in blocks if _checksum(b) not in template]
+    marked = [b for b in own if b.zone == ARTICLE]
+    if 2 * sum(len(b.text) for b in marked) >= sum(len(b.text) for b in own):
+        own = marked
+    return "\n\n".join(b.text for b in own)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

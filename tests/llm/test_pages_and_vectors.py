@@ -46,6 +46,17 @@ def test_copies_of_a_page_are_no_template(spark):
         assert r.text == (str(r.page_id) if r.page_id < 20 else "own\n\nSaid once")
 
 
+def test_wrapper_decides_on_pages_with_an_article_too(spark):
+    """Template text inside the article goes, and so does no main text outside a mere teaser."""
+    inside = lambda k: f"<article><h1>T {k}</h1>{''.join(f'<p>{k} {j}</p>' for j in range(k % 3 + 1))}<p>Thanks for reading</p></article>"
+    teaser = lambda k: f"<article><p>See {k}</p></article><div><p>{f'Long {k} ' * 9}</p></div>"
+    rows = [(k, f"http://{'a' if k < 30 else 'b'}.example/{k}", (inside if k < 30 else teaser)(k)) for k in range(60)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    for k, text in ((r.page_id, r.text) for r in extract_main_text(df).collect()):
+        assert text == ("\n\n".join([f"T {k}", *(f"{k} {j}" for j in range(k % 3 + 1))]) if k < 30 else
+                        f"See {k}\n\n{f'Long {k} ' * 9}".strip())
+
+
 def test_alignment_finds_repeats_and_optional_parts():
     parts = lambda html: fold(read_blocks(html))
     one = parts("<h1>a</h1><p>b</p><p>c</p>")
