@@ -9,14 +9,16 @@ probabilities are those of its windows, weighted by their letters.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.hashed_words import LETTERS, text_bytes
+from sluice.llm.hashed_words import LETTERS, slices, text_bytes
 from sluice.llm.text_columns import with_text_columns
 
 WINDOW = 128
@@ -29,21 +31,31 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Windows of folded bytes over whole texts, padded with zeros, and each one's text index.
+STEP = WINDOW - max(WIDTHS) + 1  # neighbours overlap so that every filter sees every position
 
-    Neighbours overlap so that every filter sees every position.  An empty
-    text has no window.
-    """
-    step = WINDOW - max(WIDTHS) + 1
+
+def window_counts(offsets: np.ndarray) -> np.ndarray:
+    """How many windows each text has; an empty one has none."""
     sizes = np.diff(offsets)
-    counts = np.where(sizes > 0, 1 + np.maximum(0, -(-(sizes - WINDOW) // step)), 0)
-    text = np.repeat(np.arange(len(sizes)), counts)
-    nth = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = (offsets[:-1][text] + nth * step)[:, None] + np.arange(WINDOW)
-    out = _LOWER[data[np.minimum(at, max(len(data) - 1, 0))]] if len(text) else np.zeros((0, WINDOW), np.uint8)
+    return np.where(sizes > 0, 1 + np.maximum(0, -(-(sizes - WINDOW) // STEP)), 0)
+
+
+def cut_windows(data: np.ndarray, offsets: np.ndarray, text: np.ndarray, nth: np.ndarray) -> np.ndarray:
+    """The ``nth`` windows of the given texts as folded bytes, padded with zeros."""
+    if not len(text):
+        return np.zeros((0, WINDOW), np.uint8)
+    at = (offsets[:-1][text] + nth * STEP)[:, None] + np.arange(WINDOW)
+    out = _LOWER[data[np.minimum(at, max(len(data) - 1, 0))]]
     out[at >= offsets[1:][text][:, None]] = 0
-    return out, text
+    return out
+
+
+def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All windows of whole texts, and each one's text index."""
+    counts = window_counts(offsets)
+    text = np.repeat(np.arange(len(counts)), counts)
+    nth = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return cut_windows(data, offsets, text, nth), text
 
 
 @dataclass
@@ -79,18 +91,11 @@ class ByteNetwork:
         return out
 
 
-def train_network(texts: pa.Array, languages: list[str], epochs: int = 6, batch: int = 64, per_text: int = 4,
-                  seed: int = 0) -> ByteNetwork:
-    """Train on texts and their languages, with up to ``per_text`` random windows of each text."""
+def train_network(window: np.ndarray, languages: list[str], epochs: int = 6, batch: int = 64, seed: int = 0) -> ByteNetwork:
+    """Train on windows and their languages."""
     rng = np.random.default_rng(seed)
     names = sorted(set(languages))
-    data, offsets = text_bytes(texts)
-    window, text = windows(data, offsets)
-    order = rng.permutation(len(text))
-    order = order[np.argsort(text[order], kind="stable")]
-    nth = np.arange(len(order)) - np.searchsorted(text[order], text[order])
-    order = order[nth < per_text]
-    window, label = window[order], np.array([names.index(x) for x in languages], np.int64)[text[order]]
+    label = np.array([names.index(x) for x in languages], np.int64)
     size = FILTERS * len(WIDTHS)
     net = ByteNetwork(names, rng.normal(0, 0.3, (max(WIDTHS), 256, size)).astype(np.float32),
                       np.zeros(size, np.float32), rng.normal(0, 0.1, (size, len(names))).astype(np.float32),
@@ -124,19 +129,33 @@ def train_network(texts: pa.Array, languages: list[str], epochs: int = 6, batch:
     return net
 
 
-def learn_languages(labelled: DataFrame, sample: int = 4_000) -> ByteNetwork | None:
+def learn_languages(labelled: DataFrame, sample: int = 4_000, per_text: int = 4) -> ByteNetwork | None:
     """Train on ``labelled(doc_id, text, lang)``; None if no row has text and language.
 
-    At most ``sample`` documents take part, picked by a hash of their ids, and
-    at most the first 4,000 characters of each.
+    At most ``sample`` documents take part, picked by a hash of their ids, each
+    with up to ``per_text`` windows drawn from its whole text.
     """
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                data, offsets = text_bytes(part.column("text"))
+                picked = [np.random.default_rng(crc32(doc.encode())).choice(n, min(n, per_text), replace=False)
+                          for doc, n in zip(part.column("doc").to_pylist(), window_counts(offsets))]
+                text, nth = np.repeat(np.arange(len(picked)), [len(p) for p in picked]), np.concatenate(picked)
+                cut = [w.tobytes() for w in cut_windows(data, offsets, text, nth)]
+                yield pa.RecordBatch.from_arrays([part.column("doc").take(pa.array(text)), part.column("lang").take(pa.array(text)),
+                                                  pa.array(nth, pa.int64()), pa.array(cut, pa.binary())], ["doc", "lang", "nth", "bytes"])
+
     ids = (labelled.filter("text != '' and lang is not null").select("doc_id")
            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct())
     rows = (labelled.filter("text != '' and lang is not null").join(F.broadcast(ids), "doc_id")
-            .select("doc_id", F.substring("text", 1, 4_000).alias("text"), "lang").toArrow().sort_by("doc_id"))
+            .select(F.col("doc_id").cast("string").alias("doc"), "text", "lang")
+            .mapInArrow(draw, "doc string, lang string, nth long, bytes binary").toArrow()
+            .sort_by([(c, "ascending") for c in ("doc", "nth", "lang", "bytes")]))
     if not rows.num_rows:
         return None
-    return train_network(rows.column("text").combine_chunks(), rows.column("lang").to_pylist())
+    window = np.frombuffer(b"".join(rows.column("bytes").to_pylist()), np.uint8).reshape(-1, WINDOW)
+    return train_network(window, rows.column("lang").to_pylist())
 
 
 def identify_languages(docs: DataFrame, network: ByteNetwork | None, keep_text: bool = False) -> DataFrame:
