@@ -6,6 +6,8 @@ Every function takes ``(spark, data_dir)``; the folder holds one
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,11 @@ from sluice.llm.mixing import mix_sources
 from sluice.llm.near_duplicates import near_duplicate_groups
 from sluice.llm.page_text import extract_main_text
 from sluice.llm.personal_data import mark_personal_data
+from sluice.llm.token_alignment import align_tokens, score_links
 from sluice.llm.toxicity import learn_toxicity, toxicity_scores
 from sluice.llm.vector_search import scaled_vectors, top_inner_products
+from sluice.llm.whitening import fixed_point, whiten
+from sluice.llm.word_bpe import encode_words
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +91,31 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def word_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Checksums of every document's token ids and of what they decode to; ``tokenizers`` defaults to TOKENIZER_DIR."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    ids = encode_words(_table(spark, data_dir, "documents").select("doc_id", "text"), f"{folder}/word_bpe_49k.json", decode=True)
+    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(_table(spark, data_dir, "documents").select("doc_id", "text"), f"{folder}/byte_bpe_50k.json",
+                           f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    scored = score_links(aligned.select(*(digest if c == "groups" else c for c in aligned.columns)))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the eight leading components, scaled to equal variance.
+
+    ``deviation`` is null where it exceeds a long; ``exact_deviation`` has it in any case.
+    """
+    rows = whiten(fixed_point(_table(spark, data_dir, "embeddings")), most=8)
+    return rows.select("vec_id", "component", "n", F.expr("try_cast(deviation as long)").alias("deviation"), "whitened",
+                       "explained", "identity_error", F.col("deviation").alias("exact_deviation"))
