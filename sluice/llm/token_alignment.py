@@ -4,7 +4,8 @@ Both tokenizers cut a text into stretches of bytes.  Where both cut at the
 same byte, the tokens before and after have nothing to do with each other.
 Such cuts are found by divide and conquer: from the middle of an interval the
 next shared cut on either side is looked up by bisection, what lies between
-the two is one group, and the outer parts are searched in the same way.
+the two is one group, and the outer parts are searched in the same way.  All
+intervals of one depth are searched at once.
 
 A token pair is linked where the two overlap.  How often each pair is linked
 in the whole corpus tells which pairs belong together.  Every task numbers the
@@ -15,7 +16,6 @@ not once for a link.
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
@@ -47,52 +47,57 @@ class TokenizerPair:
         back = {letter: k for k, letter in enumerate(byte_letters())}
         ranks = {bytes(back[c] for c in token): k for token, k in json.loads(a)["model"]["vocab"].items()}
         self.a = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.a_bytes = {k: token for token, k in ranks.items()}
         self.b = sentencepiece.SentencePieceProcessor(model_proto=b)
-        size = self.b.get_piece_size()
-        pieces = self.b.id_to_piece(list(range(size)))
+        pieces = self.b.id_to_piece(list(range(self.b.get_piece_size())))
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
-        self.a_sizes = np.array([len(self.a_bytes.get(k, b"")) for k in range(max(self.a_bytes) + 1)])
+        self.a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.a_sizes[list(ranks.values())] = list(map(len, ranks))
         self.b_sizes = np.array([len(p) for p in self.b_bytes])
+        numbers = [str(k) for k in range(max(len(self.a_sizes), len(pieces)))]
+        self.written = {mark: np.array([n + mark for n in numbers], object) for mark in ",|;"}
 
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Both tokenizers' ids of a text after a space, or none if either changes its bytes."""
         whole = f" {text}".encode()
-        a, b = self.a.encode_ordinary(f" {text}"), self.b.encode(text, num_threads=1)
-        same = b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == whole
-        return (a, b) if text and same else ([], [])
-
-
-def shared_cuts(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
-    """For every common value of two rising lists with the same last one: its place in each, plus one."""
-    left, right = [], []
-    parts = [(0, len(a), 0, len(b))] if a else []
-    while parts:  # a[i:j] and b[k:n] end alike
-        i, j, k, n = parts.pop()
-        after = (i + j) // 2
-        at = bisect_left(b, a[after], k, n)
-        while b[at] != a[after]:
-            after += 1
-            at = bisect_left(b, a[after], at, n)
-        left.append(after + 1)
-        right.append(at + 1)
-        if after + 1 < j:
-            parts.append((after + 1, j, at + 1, n))
-        before = (i + j) // 2 - 1
-        while before >= i:
-            at = bisect_left(b, a[before], k, at)
-            if b[at] == a[before]:
-                parts.append((i, before + 1, k, at + 1))
-                break
-            before -= 1
-    return sorted(left), sorted(right)
-
-
-def write_groups(a: list[int], b: list[int], left: list[int], right: list[int]) -> str:
-    """The ids of both sides by group, as in ``a1,a2|b1;a3|b2,b3``."""
-    a_text, b_text = list(map(str, a)), list(map(str, b))
-    return ";".join([f"{a_text[i]}|{b_text[k]}" if j - i == 1 == n - k else f"{','.join(a_text[i:j])}|{','.join(b_text[k:n])}"
-                     for i, j, k, n in zip([0, *left], left, [0, *right], right)])
+        a, b = self.a.encode_to_numpy(f" {text}", disallowed_special=()), self.b.encode(text, num_threads=1)
+        same = text and self.a_sizes[a].sum() == len(whole) and b"".join(map(self.b_bytes.__getitem__, b)) == whole
+        return (a.astype(np.int64), np.array(b, np.int64)) if same else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+    def write_groups(self, a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ids of both sides by group with a mark after each, as in ``a1,a2|b1;a3|b2,b3;``."""
+        out = np.empty(len(a) + len(b), object)
+        a_text, b_text = self.written[","][a], self.written[","][b]
+        a_text[left - 1], b_text[right - 1] = self.written["|"][a[left - 1]], self.written[";"][b[right - 1]]
+        # before a token come all of its side, and those of the other side in earlier groups (for B, in its own one too)
+        out[np.arange(len(a)) + np.repeat(np.concatenate([[0], right[:-1]]), np.diff(left, prepend=0))] = a_text
+        out[np.arange(len(b)) + np.repeat(left, np.diff(right, prepend=0))] = b_text
+        return out
+
+
+def shared_cuts(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every common value of two rising arrays with the same last one: its place in each, plus one."""
+
+    def nearest(at: np.ndarray, step: int, first: np.ndarray) -> np.ndarray:
+        """The next places from ``at`` on whose value is in ``b``, or just before ``first``."""
+        at = at.copy()
+        looking = np.flatnonzero(at >= first)
+        while len(looking):
+            value = a[at[looking]]
+            looking = looking[b[np.searchsorted(b, value)] != value]
+            at[looking] += step
+            looking = looking[at[looking] >= first[looking]]
+        return at
+
+    found = [np.zeros(0, np.int64)]
+    first, end = np.zeros(min(len(a), 1), np.int64), np.full(min(len(a), 1), len(a))
+    while len(first):  # all intervals of one depth at once; each ends with a shared cut
+        middle = (first + end) // 2
+        after, before = nearest(middle, 1, first), nearest(middle - 1, -1, first)
+        found.append(after)
+        first, end = np.concatenate([first, after + 1]), np.concatenate([before + 1, end])
+        first, end = first[first < end], end[first < end]
+    left = np.sort(np.concatenate(found))
+    return left + 1, np.searchsorted(b, a[left]) + 1
 
 
 def pack(places: np.ndarray) -> bytes:
@@ -117,7 +122,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> Data
     """``docs`` without text, with its tokens in groups between shared cuts.
 
     The tokenizers' files are read on the machine that calls this.  Adds
-    ``n_a, n_b, n_groups, n_links`` and ``groups`` (see ``write_groups``), and
+    ``n_a, n_b, n_groups, n_links`` and ``groups`` (ids by group, as in ``a1,a2|b1;a3|b2,b3``), and
     what ``score_links`` needs: ``links`` of one text number the ``pairs`` of
     its ``chunk``, which the chunk's first row has.  A pair is ``a * 2**32 + b``.
     Null and empty texts, and those whose bytes a tokenizer changes, have no
@@ -132,19 +137,24 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> Data
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers, numbers = _tokenizers(*shared.value), count(TaskContext.get().partitionId() << 32)
         for part in (part for batch in batches for part in slices(batch, "text", CHUNK)):
-            rows, links = [], []
-            for text in part.column("text").to_pylist():
-                a, b = tokenizers.encode(text or "")
-                ends = np.cumsum(tokenizers.a_sizes[a]), np.cumsum(tokenizers.b_sizes[b])
-                left, right = shared_cuts(*(e.tolist() for e in ends))
-                at = np.union1d(*ends)  # each stretch between neighbouring ends lies in one token of each side
-                own = (np.array(a, np.int64)[np.searchsorted(ends[0], at)] << 32) + np.array(b, np.int64)[np.searchsorted(ends[1], at)]
-                links.append(own)
-                rows.append((len(a), len(b), len(left), len(own), write_groups(a, b, left, right)))
-            pairs, place, times = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
-            packed = [pack(p) for p in np.split(place, np.cumsum([len(x) for x in links])[:-1])]
-            rest = [None] * (len(rows) - 1)
-            columns = [*zip(*rows), [next(numbers)] * len(rows), packed, [pairs, *rest], [times, *rest]]
+            a, b = zip(*(tokenizers.encode(text or "") for text in part.column("text").to_pylist()))
+            n_a, n_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
+            a, b = np.concatenate(a), np.concatenate(b)
+            a_ends, b_ends = np.cumsum(tokenizers.a_sizes[a]), np.cumsum(tokenizers.b_sizes[b])
+            left, right = shared_cuts(a_ends, b_ends)  # ends of texts are shared cuts too
+            written = tokenizers.write_groups(a, b, left, right)
+            # each stretch between neighbouring ends lies in one token of each side
+            at = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+            at = at[np.diff(at, prepend=0) > 0]
+            pairs, place, times = np.unique((a[np.searchsorted(a_ends, at)] << 32) + b[np.searchsorted(b_ends, at)],
+                                            return_inverse=True, return_counts=True)
+            last = np.concatenate([[0], a_ends])[np.cumsum(n_a)]
+            groups, links = (np.searchsorted(x, last, "right") for x in (a_ends[left - 1], at))
+            stops = np.cumsum(n_a + n_b)
+            texts = ["".join(written[s - n:s])[:-1] for s, n in zip(stops, n_a + n_b)]
+            rest = [None] * (part.num_rows - 1)
+            columns = [n_a, n_b, np.diff(groups, prepend=0), np.diff(links, prepend=0), texts, [next(numbers)] * part.num_rows,
+                       [pack(p) for p in np.split(place, links[:-1])], [pairs, *rest], [times, *rest]]
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c) for c in names), *(pa.array(v, t) for v, t in zip(columns, [
                     *[pa.int64()] * 4, pa.string(), pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * 2]))], [*names, *added.names])

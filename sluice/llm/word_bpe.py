@@ -193,7 +193,7 @@ def _lexicon(name: str) -> Lexicon:
 
 
 def frequent_words(docs: DataFrame, written: str, most: int) -> list[str]:
-    """The most frequent words of all texts, in normal form; of equally frequent ones the first in order."""
+    """The most frequent words of all texts, in normal form: at most so many, and of about equally frequent ones all or none."""
     shared = docs.sparkSession.sparkContext.broadcast(written)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,8 +214,19 @@ def frequent_words(docs: DataFrame, written: str, most: int) -> list[str]:
                     yield out()
         yield out()
 
-    words = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in words.orderBy(F.desc("n"), "word").limit(most).collect()]
+    path = run_dir(docs.sparkSession, "word-counts")
+    schema = "word string, n long"
+    docs.select("text").mapInArrow(count, schema).groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
+    words = docs.sparkSession.read.schema(schema).parquet(path)
+    # levels of frequency, few whatever the corpus, tell where to stop; only words above it leave the executors
+    level = F.floor(F.log2("n") * 16)
+    above, least = 0, None
+    for row in words.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        above += row.words
+        if above > most:
+            break
+        least = row.level
+    return [] if least is None else [r.word for r in words.filter(level >= least).select("word").collect()]
 
 
 def share_file(spark: SparkSession, content: bytes, name: str) -> str:

@@ -42,8 +42,9 @@ def test_shared_cuts():
     for _ in range(300):
         a, b = (sorted({*rnd.sample(range(1, 60), rnd.randint(0, 40)), 60}) for _ in "ab")
         both = sorted(set(a) & set(b))
-        assert shared_cuts(a, b) == ([a.index(v) + 1 for v in both], [b.index(v) + 1 for v in both])
-    assert shared_cuts([], []) == ([], [])
+        left, right = shared_cuts(np.array(a), np.array(b))
+        assert left.tolist() == [a.index(v) + 1 for v in both] and right.tolist() == [b.index(v) + 1 for v in both]
+    assert [len(x) for x in shared_cuts(np.zeros(0, int), np.zeros(0, int))] == [0, 0]
 
 
 @pytest.mark.parametrize("places", [[], [0], [0, 0, 3], [255], [254, 255, 256, 100_000], [510, 5, 5]])
