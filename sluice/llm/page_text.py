@@ -5,12 +5,14 @@ around it.  Pages of one host mostly come from one template, so their streams
 are aligned one after another into a union-free regular expression, the
 wrapper: neighbouring equal blocks become a repeated group, blocks that only
 some streams have become optional, and blocks whose texts differ become slots.
-A text that most pages have in the same slot belongs to the template, inside a
-marked article too.  Copies of a page count once.  Of the rest, a marked article
-is the main text if it holds at least half; a teaser on a page of text doesn't.
-
-Every task aligns its share of the pages first and passes on one wrapper a host, so a
-host with a third of all pages doesn't load one task.
+Every slot counts its texts, copies of a page once.  A text that most pages
+have in the same slot belongs to the template, inside a marked article too,
+unless it is a heading there.  Of the rest, the article that the page marks is
+the main text, or all of it on pages without one.
+
+Every task aligns its share of the pages first and passes on one wrapper a host,
+and these are joined in two steps, so a host with a third of all pages doesn't
+load one task.
 """
 
 from __future__ import annotations
@@ -22,22 +24,24 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import reduce
 from typing import NamedTuple
 from zlib import crc32
 
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.session import run_dir
 
+#: What a block is part of: a marked article, or the page at large.
 ARTICLE, BODY = "article", "body"
-#: A text is the template's if so many distinct pages and most of the host's have it in the same slot.
-TEMPLATE_PAGES = 5
-WRAPPERS = "host string, wrapper string, pages long"
+WRAPPERS = "host string, part int, wrapper string, pages long"
+PARTS = 256
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|[^<]+|<""", re.S)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|[^<]+|<""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""", re.I)
 _RAW = ("script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "select", "object", "canvas")
 _BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
@@ -45,36 +49,47 @@ _BLOCKS = set("address article aside blockquote body caption center dd details d
               "tbody tfoot thead tr ul".split())
 _VOID = {"hr"}
 _OUTSIDE = {"nav", "aside", "footer", "form", "menu", "dialog", "head", "button"}
-# Words in class, id or role that mark what surrounds an article.
+# Words in class, id or role that mark what surrounds an article.  Names that begin like "has-" or "category-" say
+# something else about their element.
 _AROUND = re.compile(
-    r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|sidebar|side-bar|aside|footer|masthead|banner|cookies?|consent|notices?|alert|"
+    r"(?:^|\s)(?!(?:has|no|with|without|is|hide|show|category|tag|type|status|format|post|page)[_-])(?:\S*[_-])?(?:nav|navbar|navigation|menu|sidebar|side-bar|aside|footer|masthead|banner|cookies?|consent|notices?|alert|"
     r"ad|ads|advert|adverts|advertisement|advertising|sponsor|sponsored|promo|promotion|comments?|disqus|replies|"
     r"respond|share|sharing|social|related|recommended|breadcrumbs?|pagination|pager|newsletter|subscribe|signup|login|"
-    r"popup|modal|overlay|widget|toolbar|search|skip-link|complementary|contentinfo)(?:$|[\s_-])", re.I)
+    r"popup|modal|overlay|widget|toolbar|search|skip-link|teaser|complementary|contentinfo)(?:$|[\s_-])", re.I)
 _MAIN = re.compile(r"(?:^|\s)(?:main|main-content|article|article-body|post-content|entry-content|articlebody)(?:$|\s)", re.I)
 
 
 class Block(NamedTuple):
-    """One block of text; ``place`` names the chain of elements around it."""
+    """One block of text; ``place`` names the chain of elements around it.
+
+    ``doubt`` is how many elements around a marked article, itself included,
+    are named like a sidebar or comments.  Other text named so is left out.
+    """
 
     place: str
     zone: str
     text: str
+    doubt: int = 0
+
+
+def _names(attributes: str) -> str:
+    return " ".join(n.strip("\"'") for n in _NAMES.findall(attributes))
 
 
 def read_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, without those in menus, footers, forms and the like."""
     out: list[Block] = []
-    stack: list[tuple[str, int, str | None]] = [("", 0, BODY)]  # tag, hash of the chain, zone (None: left out)
+    stack: list[tuple[str, int, str | None, int]] = [("", 0, BODY, 0)]  # tag, hash of the chain, zone (None: left out), doubt
+    no_more_spans = False
     opened: Counter[str] = Counter()
     text: list[str] = []
 
     def close_block() -> None:
         words = " ".join(html.unescape("".join(text)).split()) if text else ""
         text.clear()
-        tag, chain, zone = stack[-1]
-        if words and zone:
-            out.append(Block(f"{tag}:{chain:x}", zone, words))
+        tag, chain, zone, doubt = stack[-1]
+        if words and zone and (zone == ARTICLE or not doubt):
+            out.append(Block(f"{tag}:{chain:x}", zone, words, doubt))
 
     at, size = 0, len(page)
     while at < size:
@@ -91,8 +106,9 @@ def read_blocks(page: str) -> list[Block]:
         elif tag not in _BLOCKS and tag != "button":
             if tag in ("br", "td", "th", "img"):
                 text.append(" ")
-            elif _AROUND.search(" ".join(n.strip("\"'") for n in _NAMES.findall(m[3]))) and tag == "span":
+            elif tag == "span" and not (m[1] or no_more_spans) and _AROUND.search(_names(m[3])):
                 end = page.find("</span>", at)
+                no_more_spans = end < 0
                 at = end if end >= 0 else at
         elif m[1]:
             if opened[tag]:
@@ -109,16 +125,19 @@ def read_blocks(page: str) -> list[Block]:
                 opened[stack.pop()[0]] -= 1
             if tag in _VOID:
                 continue
-            names = " ".join(n.strip("\"'") for n in _NAMES.findall(m[3]))
-            _, chain, zone = stack[-1]
-            if zone and (tag in _OUTSIDE or tag == "header" and zone == BODY or _AROUND.search(names)) and tag not in ("html", "body"):
+            names = _names(m[3])
+            _, chain, zone, doubt = stack[-1]
+            marks = tag in ("article", "main") or bool(_MAIN.search(names))
+            around = tag not in ("html", "body") and bool(_AROUND.search(names))
+            if zone and (tag in _OUTSIDE or tag == "header" and zone == BODY or around and zone == ARTICLE and not marks):
                 zone = None
-            elif zone and (tag in ("article", "main") or _MAIN.search(names)):
-                zone = ARTICLE
+            elif zone:
+                doubt += around
+                zone = ARTICLE if marks else zone
             sign = f"{tag} {re.sub('[0-9]+', '', names)}".encode()
             opened[tag] += 1
             # the same element within itself adds nothing to the chain
-            stack.append((tag, chain if tag == stack[-1][0] and tag != "div" else crc32(sign, chain), zone))
+            stack.append((tag, chain if tag == stack[-1][0] and tag != "div" else crc32(sign, chain), zone, doubt))
     close_block()
     return out
 
@@ -126,20 +145,39 @@ def read_blocks(page: str) -> list[Block]:
 class Slot(NamedTuple):
     """One part of a wrapper: the places of its blocks, and on how many pages it stood.
 
-    ``texts`` are checksums of the texts that all of them have there.
+    ``texts`` has checksums of texts with the number of pages that have them
+    here; ``widest`` is the most texts that one page has.
     """
 
     places: tuple[str, ...]
     repeated: bool
     optional: bool
     pages: int
-    texts: tuple[int, ...]
+    widest: int
+    texts: dict[int, int]
 
 
 def _checksum(block: Block) -> int:
     return crc32(block.text.encode(), crc32(block.place.encode()))
 
 
+def _join(x: Slot, y: Slot, **changes) -> Slot:
+    """One slot for the pages of both.
+
+    Rare texts are forgotten: whenever there are over eight times as many as
+    one page can have, all counts fall by that of the first one too many.  A
+    count is thus too low by at most an eighth of the pages.
+    """
+    widest = max(x.widest, y.widest)
+    texts = dict(x.texts)
+    for text, n in y.texts.items():
+        texts[text] = texts.get(text, 0) + n
+    if len(texts) > 8 * widest:
+        excess = sorted(texts.values(), reverse=True)[8 * widest]
+        texts = {t: n - excess for t, n in texts.items() if n > excess}
+    return Slot(x.places, x.repeated or y.repeated, x.optional or y.optional, x.pages + y.pages, widest, texts)._replace(**changes)
+
+
 def fold(blocks: list[Block]) -> list[Slot]:
     """A page as a wrapper of its own: neighbouring repeats of one to three blocks become one repeated slot."""
     out: list[Slot] = []
@@ -153,7 +191,8 @@ def fold(blocks: list[Block]) -> list[Slot]:
                 break
         else:
             size, end = 1, at + 1
-        out.append(Slot(tuple(places[at:at + size]), end > at + size, False, 1, tuple({_checksum(b) for b in blocks[at:end]})))
+        texts = dict.fromkeys(map(_checksum, blocks[at:end]), 1)
+        out.append(Slot(tuple(places[at:at + size]), end > at + size, False, 1, len(texts), texts))
         at = end
     return out
 
@@ -166,22 +205,29 @@ def align(a: list[Slot], b: list[Slot]) -> list[Slot]:
     steps = SequenceMatcher(None, [s.places for s in a], [s.places for s in b], autojunk=False).get_opcodes()
     for kind, i, j, k, n in steps:
         if kind == "equal":
-            out += [Slot(x.places, x.repeated or y.repeated, x.optional or y.optional, x.pages + y.pages,
-                         tuple(set(x.texts) & set(y.texts))) for x, y in zip(a[i:j], b[k:n])]
+            out += map(_join, a[i:j], b[k:n])
         else:
-            known = {s.places for s in out[-1:]}
-            out += [s._replace(optional=True) for s in [*a[i:j], *b[k:n]] if s.places not in known]
+            out += [s._replace(optional=True) for s in [*a[i:j], *b[k:n]]]
     merged: list[Slot] = []
     for s in out:  # neighbours that came to be equal are one repeated slot
         if merged and merged[-1].places == s.places:
-            merged[-1] = max(merged[-1], s, key=lambda t: t.pages)._replace(repeated=True, optional=merged[-1].optional and s.optional)
+            last = merged[-1]
+            merged[-1] = _join(last, s, repeated=True, optional=last.optional and s.optional, pages=max(last.pages, s.pages))
         else:
             merged.append(s)
     return merged
 
 
+def _write(wrapper: list[Slot]) -> str:
+    return json.dumps([(*s[:-1], list(s.texts.items())) for s in wrapper])
+
+
+def _read(text: str) -> list[Slot]:
+    return [Slot(tuple(s[0]), *s[1:-1], dict(s[-1])) for s in json.loads(text)]
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``pages(host, html)`` -> ``host, wrapper`` (JSON list of slots) ``, pages``, learnt from every distinct page.
+    """``pages(host, html)`` -> ``host, wrapper`` (as text) ``, pages``, learnt from every distinct page.
 
     Pages with the same blocks are copies; ``pages`` counts them once.
     """
@@ -191,7 +237,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             blocks = [read_blocks(page.as_py() or "") for page in batch.column("html")]
             signs = [hashlib.sha256(json.dumps(b).encode()).hexdigest() for b in blocks]
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(signs, pa.string()),
-                                              pa.array([json.dumps(fold(b)) for b in blocks], pa.string())],
+                                              pa.array([_write(fold(b)) for b in blocks], pa.string())],
                                              ["host", "sign", "wrapper"])
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,42 +245,51 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         counts: Counter[str] = Counter()
         for batch in batches:
             for host, text in zip(batch.column("host").to_pylist(), batch.column("wrapper")):
-                own = _slots(text.as_py())
+                own = _read(text.as_py())
                 wrappers[host] = align(wrappers[host], own) if host in wrappers else own
                 counts[host] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()),
-                                          pa.array([json.dumps(w) for w in wrappers.values()], pa.string()),
+        part = TaskContext.get().partitionId() % PARTS
+        yield pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()), pa.array([part] * len(wrappers), pa.int32()),
+                                          pa.array([_write(w) for w in wrappers.values()], pa.string()),
                                           pa.array([counts[h] for h in wrappers], pa.int64())],
-                                         ["host", "wrapper", "pages"])
+                                         ["host", "part", "wrapper", "pages"])
 
     def join(parts: pd.DataFrame) -> pd.DataFrame:
-        whole: list[Slot] | None = None
-        for text in sorted(parts["wrapper"]):
-            own = _slots(text)
-            whole = own if whole is None else align(whole, own)
-        return pd.DataFrame({"host": parts["host"].iloc[:1], "wrapper": [json.dumps(whole)], "pages": [parts["pages"].sum()]})
+        whole = reduce(align, map(_read, sorted(parts["wrapper"])))
+        return parts[["host", "part"]].iloc[:1].assign(wrapper=_write(whole), pages=parts["pages"].sum())
 
     distinct = (pages.select("host", "html").mapInArrow(read, "host string, sign string, wrapper string")
                 .dropDuplicates(["host", "sign"]).sortWithinPartitions("host", "sign"))
-    return distinct.select("host", "wrapper").mapInArrow(local, WRAPPERS).groupBy("host").applyInPandas(join, WRAPPERS)
-
-
-def _slots(text: str) -> list[Slot]:
-    return [Slot(tuple(s[0]), *s[1:]) for s in json.loads(text)]
+    some = distinct.select("host", "wrapper").mapInArrow(local, WRAPPERS).groupBy("host", "part").applyInPandas(join, WRAPPERS)
+    return some.groupBy("host").applyInPandas(join, WRAPPERS).drop("part")
 
 
 def template_texts(wrapper: list[Slot], pages: int) -> set[int]:
-    """Checksums of the texts that most of the ``pages`` have in the same slot."""
-    return {t for s in wrapper if s.pages >= max(TEMPLATE_PAGES, pages // 2 + 1) for t in s.texts}
+    """Checksums of the texts that more than half of the ``pages`` have in the same slot, as counted."""
+    return {t for s in wrapper for t, n in s.texts.items() if 2 * n > pages}
 
 
 def main_text(blocks: list[Block], template: set[int]) -> str:
-    """The blocks that don't belong to the template; only those in a marked article if they hold at least half of the text."""
-    own = [b for b in blocks if _checksum(b) not in template]
-    marked = [b for b in own if b.zone == ARTICLE]
-    if 2 * sum(len(b.text) for b in marked) >= sum(len(b.text) for b in own):
-        own = marked
-    return "\n\n".join(b.text for b in own)
+    """The blocks of the article, or of the page if none is marked, that don't belong to the template.
+
+    Of marked articles, those with the least doubt count; if even they are in
+    doubt, the text outside wins if it is longer.  An article of which the
+    template seems to be the greater part, by blocks and by size, has near
+    copies: it stays whole.  So does a page of which nothing would be left.
+    """
+    def size(some: list[Block]) -> int:
+        return sum(len(b.text) for b in some)
+
+    least = min((b.doubt for b in blocks if b.zone == ARTICLE), default=0)
+    article = [b for b in blocks if b.zone == ARTICLE and b.doubt == least]
+    kept = [b for b in article if _checksum(b) not in template or re.match("h[1-6]:", b.place)]
+    if 2 * len(kept) <= len(article) and 2 * size(kept) < size(article):
+        kept = article
+    if not article or least:
+        rest = [b for b in blocks if b.zone == BODY]
+        rest = [b for b in rest if _checksum(b) not in template] or rest
+        kept = kept if size(kept) >= size(rest) else rest
+    return "\n\n".join(b.text for b in kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -245,22 +300,24 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    path = run_dir(pages.sparkSession, "wrappers")
-    infer_wrappers(pages).write.parquet(path)
-    wrappers = pages.sparkSession.read.schema(WRAPPERS).parquet(path)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [template_texts(_read(w.as_py()), n.as_py()) for w, n in zip(batch.column("wrapper"), batch.column("pages"))]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array([sorted(t) for t in found], pa.list_(pa.int64()))],
+                                             ["host", "template"])
+
+    path, schema = run_dir(pages.sparkSession, "templates"), "host string, template array<long>"
+    infer_wrappers(pages).mapInArrow(find, schema).write.parquet(path)
+    templates = pages.sparkSession.read.schema(schema).parquet(path)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[tuple[str | None, int | None], set] = {(None, None): set()}
         for batch in batches:
-            texts = []
-            for page, *wrapper in zip(batch.column("html"), batch.column("wrapper").to_pylist(), batch.column("pages").to_pylist()):
-                key = tuple(wrapper)
-                if key not in known:
-                    known[key] = template_texts(_slots(key[0]), key[1])
-                texts.append(main_text(read_blocks(page.as_py() or ""), known[key]))
+            texts = [main_text(read_blocks(page.as_py() or ""), set(template.as_py() or ()))
+                     for page, template in zip(batch.column("html"), batch.column("template"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                  pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     schema = pages.select("page_id", "url").schema.add("text", "string").add("n_chars", "long")
-    return pages.join(wrappers, "host", "left").mapInArrow(extract, schema)
+    return pages.join(templates, "host", "left").mapInArrow(extract, schema)
