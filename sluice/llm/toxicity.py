@@ -71,54 +71,81 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def fit_machine(terms: list[np.ndarray], toxic: np.ndarray, rank: int = 4, most_terms: int = 512,
-                steps: int = 150, decay: float = 1e-4, seed: int = 0) -> FactorizationMachine:
+def evidence(seen: np.ndarray, bad: np.ndarray, share: float) -> np.ndarray:
+    """What each term's presence alone adds to the log odds of a toxic text, zero where chance explains it."""
+    error = (bad - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
+    odds = np.log((bad + 0.5) / (seen - bad + 0.5)) - np.log(share / (1 - share))
+    return np.where(np.abs(error) > 4, odds, 0.0)
+
+
+def _margins(params: np.ndarray, rows: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Log odds of texts given as rows of ``params``, with what a step down needs: rows, texts and factors one after another, and sums."""
+    row, text = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    own = params[row]
+    sums = np.stack([np.bincount(text, f, len(rows)) for f in own[:, 1:].T], 1)
+    pairs = 0.5 * ((sums ** 2).sum(1) - np.bincount(text, (own[:, 1:] ** 2).sum(1), len(rows)))
+    return params[-1, 0] + np.bincount(text, own[:, 0], len(rows)) + pairs, row, text, own, sums
+
+
+def _descend(params: np.ndarray, rows: list[np.ndarray], toxic: np.ndarray, decay: float, steps: int, batch: int, rate: float,
+             rng: np.random.Generator) -> np.ndarray:
+    """Adam on random batches; ``decay`` draws the factors to zero.  The mean of the last quarter of steps counts."""
+    shrink = 1 - rate * np.array([0.02, *[decay] * (params.shape[1] - 1)])
+    floor = np.array([1e-2, *[1e-3] * (params.shape[1] - 1)])  # keeps the steps of rare terms small
+    moment, square, mean, params = np.zeros_like(params), np.zeros_like(params), np.zeros_like(params), params.copy()
+    late = steps - steps // 4
+    for step in range(1, steps + 1):
+        some = rng.integers(0, len(rows), batch)
+        z, row, text, own, sums = _margins(params, [rows[k] for k in some])
+        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic[some]) / batch
+        slope = np.stack([np.bincount(row, error[text] * g, len(params)) for g in (np.ones(len(row)), *(sums[text] - own[:, 1:]).T)], 1)
+        slope[-1, 0] = error.sum()
+        moment += 0.1 * (slope - moment)
+        square += 0.01 * (slope * slope - square)
+        params[:-1] *= shrink
+        params -= rate * (moment / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + floor)
+        if step > late:
+            mean += (params - mean) / (step - late)
+    return mean
+
+
+def fit_machine(terms: list[np.ndarray], toxic: np.ndarray, rank: int = 4, least_texts: int = 5, steps: int = 240,
+                batch: int = 256, rate: float = 0.05, decays: tuple[float, ...] = (18.0, 0.3), seed: int = 0) -> FactorizationMachine:
     """Fit on the distinct hashed terms of labelled texts.
 
-    Terms take part if their presence tells the labels apart beyond chance
-    (likelihood ratio), the most telling ones first.  With one label only, or
-    no texts at all, every text scores the share of toxic ones.
+    Every term of at least ``least_texts`` texts takes part: what it says
+    alone tells nothing about what it says beside another one.  Where pairs
+    mean nothing, long texts would add up much noise; a tenth of the texts
+    therefore tells which of the ``decays`` of factors fits best.  With one
+    label only, or no texts at all, every text scores the share of toxic ones.
     """
     n, positive = len(toxic), int(toxic.sum())
     share = (positive + 0.5) / (n + 1)
+    bias = float(np.log(share / (1 - share)))
     known = np.full(1 << TERM_BITS, -1, np.int32)
     if not 0 < positive < n:
-        return FactorizationMachine(known, float(np.log(share / (1 - share))), np.zeros(1), np.zeros((1, rank)))
-    text = np.repeat(np.arange(n), [len(t) for t in terms])
-    flat = np.concatenate(terms).astype(np.int64)
-    seen = np.bincount(flat, minlength=1 << TERM_BITS).astype(float)
-    bad = np.bincount(flat[toxic[text] > 0], minlength=1 << TERM_BITS).astype(float)
-
-    def fit_of(hits, total):  # log likelihood of hits among total at their own rate
-        rate = np.clip(hits / np.maximum(total, 1), 1e-12, 1 - 1e-12)
-        return hits * np.log(rate) + (total - hits) * np.log(1 - rate)
-
-    gain = 2 * (fit_of(bad, seen) + fit_of(positive - bad, n - seen) - fit_of(np.float64(positive), np.float64(n)))
-    chosen = np.argsort(-gain, kind="stable")[:most_terms]
-    chosen = chosen[gain[chosen] > 15]
+        return FactorizationMachine(known, bias, np.zeros(1), np.zeros((1, rank)))
+    seen, bad = (np.bincount(np.concatenate(some).astype(np.int64), minlength=1 << TERM_BITS)
+                 for some in (terms, [t for t, y in zip(terms, toxic) if y]))
+    chosen = np.flatnonzero(seen >= least_texts)
     known[chosen] = np.arange(len(chosen))
-    x = np.zeros((n, max(len(chosen), 1)), np.float32)
-    row = known[flat]
-    x[text[row >= 0], row[row >= 0]] = 1
-
+    rows = [own[own >= 0] for own in (known[t] for t in terms)]
     rng = np.random.default_rng(seed)
-    y = toxic.astype(np.float32)
-    params = [np.array([np.log(share / (1 - share))], np.float32), np.zeros(x.shape[1], np.float32),
-              rng.normal(0, 0.05, (x.shape[1], rank)).astype(np.float32)]
-    moment, square = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-    for step in range(1, steps + 1):
-        bias, w, v = params
-        xv = x @ v
-        z = bias + x @ w + 0.5 * ((xv ** 2).sum(1) - x @ (v ** 2).sum(1))
-        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y) / n
-        grads = [error.sum(keepdims=True), x.T @ error + decay * w,
-                 x.T @ (error[:, None] * xv) - (x.T @ error)[:, None] * v + decay * v]
-        for k, g in enumerate(grads):  # Adam
-            moment[k] = 0.9 * moment[k] + 0.1 * g
-            square[k] = 0.99 * square[k] + 0.01 * g * g
-            params[k] = params[k] - 0.1 * (moment[k] / (1 - 0.9 ** step)) / (
-                np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)
-    return FactorizationMachine(known, float(params[0][0]), params[1].astype(float), params[2].astype(float))
+    # one line a term: its weight, then its factors; the last line has the bias
+    start = np.concatenate([np.zeros((len(chosen) + 2, 1)), rng.normal(0, 0.02, (len(chosen) + 2, rank))], 1)
+    start[:len(chosen), 0] = evidence(seen[chosen], bad[chosen], share)
+    start[-1] = [bias, *[0.0] * rank]
+    order = rng.permutation(n)
+    held, used = order[:n // 10], order[n // 10:]
+
+    def loss(params: np.ndarray) -> float:
+        if not len(held):
+            return 0.0
+        z = np.concatenate([_margins(params, [rows[k] for k in some])[0] for some in np.array_split(held, -(-len(held) // batch))])
+        return float(np.logaddexp(0, np.where(toxic[held] > 0, -z, z)).mean())
+
+    best = min((_descend(start, [rows[k] for k in used], toxic[used], d, steps, batch, rate, rng) for d in decays), key=loss)
+    return FactorizationMachine(known, float(best[-1, 0]), best[:-1, 0].copy(), best[:-1, 1:].copy())
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> FactorizationMachine:
