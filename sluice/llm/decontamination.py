@@ -1,14 +1,16 @@
 """Benchmark decontamination with one Aho-Corasick automaton.
 
-Test items are cut into windows of consecutive words.  One automaton holds all
-windows, and every document is scanned once, whole, in normalised form: A-Z in
-lower case, and single spaces between words.  Hits are mapped back to words
-and to character offsets of the original text.
+Test items are cut into windows of consecutive words, in lower case for A-Z.
+Their words are numbered, and one automaton holds all windows as sequences of
+numbers, which takes a fraction of the memory that their characters would.
+Every document is scanned once, whole.  Hits are mapped back to character
+offsets of the original text.
 """
 
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -26,47 +28,45 @@ _NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 12
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
-def _spaced(words: list[bytes]) -> str:
-    """Words between single spaces, with bytes as characters so that positions are byte positions."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
+class Windows(NamedTuple):
+    """The numbers of the test items' words (0 for all others), and the automaton over their windows."""
 
+    numbers: dict[bytes, int]
+    automaton: ahocorasick.Automaton
 
-def build_automaton(items: list[tuple[object, str | None]], window: int) -> ahocorasick.Automaton:
-    """An automaton over the word windows of ``(item_id, text)``.
 
-    Each pattern carries its number of words and the items that have it.  An
-    item with fewer words than a window is one window; one without words has
-    none.
+def build_windows(items: list[tuple[object, str | None]], window: int) -> Windows:
+    """The word windows of ``(item_id, text)``.
+
+    Each carries its number of words and the items that have it.  An item with
+    fewer words than a window is one window; one without words has none.
     """
-    patterns: dict[str, tuple[int, set]] = {}
+    numbers: dict[bytes, int] = {}
+    patterns: dict[tuple[int, ...], tuple[int, set]] = {}
     for item, text in items:
-        words = (text or "").encode().translate(_NORMAL).split()
+        words = tuple(numbers.setdefault(w, len(numbers) + 1) for w in (text or "").encode().translate(_NORMAL).split())
         for k in range(max(1, len(words) - window + 1) if words else 0):
             part = words[k:k + window]
-            patterns.setdefault(_spaced(part), (len(part), set()))[1].add(item)
-    automaton = ahocorasick.Automaton()
+            patterns.setdefault(part, (len(part), set()))[1].add(item)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
     for pattern, value in patterns.items():
         automaton.add_word(pattern, value)
     if patterns:
         automaton.make_automaton()
-    return automaton
+    return Windows(numbers, automaton)
 
 
-def scan(automaton: ahocorasick.Automaton, text: bytes) -> tuple[int, np.ndarray, set]:
+def scan(windows: Windows, text: bytes) -> tuple[int, np.ndarray, set]:
     """The number of words of a UTF-8 text, which of them lie in a window, and the items found."""
     words = text.translate(_NORMAL).split()
     items: set = set()
-    matches = list(automaton.iter(_spaced(words))) if words and len(automaton) else []
-    if not matches:
-        return len(words), np.zeros(0, np.int64), items
-    ends = np.cumsum([len(w) + 1 for w in words])
     change = np.zeros(len(words) + 1, np.int64)
-    for end, (n, found) in matches:
-        last = int(np.searchsorted(ends, end))
-        change[last + 1 - n] += 1
-        change[last + 1] -= 1
-        items |= found
-    return len(words), np.flatnonzero(np.cumsum(change[:-1])), items
+    if words and len(windows.automaton):
+        for last, (n, found) in windows.automaton.iter(tuple([windows.numbers.get(w, 0) for w in words])):
+            change[last + 1 - n] += 1
+            change[last + 1] -= 1
+            items |= found
+    return len(words), np.flatnonzero(np.cumsum(change[:-1])) if items else np.zeros(0, np.int64), items
 
 
 def hit_spans(text: str, hits: np.ndarray) -> list[tuple[int, int]]:
@@ -84,7 +84,7 @@ def hit_spans(text: str, hits: np.ndarray) -> list[tuple[int, int]]:
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, keep_text: bool = False,
-                       most_characters: int = 200_000_000) -> DataFrame:
+                       most_characters: int = 4_000_000) -> DataFrame:
     """``docs`` with ``n_words, n_hit, n_items, items, spans, contaminated``.
 
     ``benchmark(item_id, text)`` is held in memory by every task, so it may have
@@ -97,13 +97,13 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     if size > most_characters:
         raise ValueError(f"the benchmark has {size} characters, over {most_characters}; apply it in parts")
-    automaton = docs.sparkSession.sparkContext.broadcast(build_automaton([tuple(r) for r in items.collect()], window))
+    windows = docs.sparkSession.sparkContext.broadcast(build_windows([tuple(r) for r in items.collect()], window))
 
     def find(column: pa.Array) -> list[pa.Array]:
         data, offsets = text_bytes(column)
         rows = []
         for k in range(len(column)):
-            n, hits, found = scan(automaton.value, data[offsets[k]:offsets[k + 1]].tobytes())
+            n, hits, found = scan(windows.value, data[offsets[k]:offsets[k + 1]].tobytes())
             spans = [{"start": a, "end": b} for a, b in hit_spans(column[k].as_py(), hits)] if len(hits) else []
             rows.append((n, len(hits), len(found), sorted(found), spans, len(hits) > 0))
         types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string()),

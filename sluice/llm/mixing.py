@@ -20,6 +20,7 @@ from sluice.session import work_dir
 WEIGHTS = (3, 1, 2)
 OFFSETS = 16
 WORD = r"[^\x20\x09-\x0D]+"
+SALTS = 64
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
@@ -51,6 +52,12 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
                       F.least("cap", F.coalesce(F.col("weight") * final, F.col("cap"))).alias("target"))
 
 
+def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add what ``sources`` has for each ``key``; rows of one source are spread over many tasks."""
+    copies = sources.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(SALTS)).cast("int")).join(copies, ["key", "salt"]).drop("salt")
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
                 seed: int = 0) -> DataFrame:
     """``docs(doc_id, text, source, ...)`` -> ``doc_id, source, size, source_size, target, copies, taken``.
@@ -61,8 +68,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     the same copies.
     """
     work_dir(docs.sparkSession)
-    size = F.coalesce(F.size(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))), F.lit(0)).cast("long")
-    size = F.when(F.col("text").isNull(), F.lit(0).cast("long")).otherwise(size)
+    # one letter for each word, then without the space between them: no array of all words of a long text
+    size = F.length(F.translate(F.regexp_replace("text", WORD, "w"), " \t\n\x0b\x0c\r", ""))
+    size = F.coalesce(size, F.lit(0)).cast("long")
     sizes = docs.select("doc_id", "source", size.alias("size"))
     # one key for null and none of the real sources
     keyed = sizes.select("*", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"),
@@ -72,7 +80,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     targets = source_targets(placed.select("source", "size"), weights, share, most).select(
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"), "source_size", "target")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    placed = placed.join(targets, "key").withColumn("expected", expected)
+    placed = _join_sources(placed, targets).withColumn("expected", expected)
 
     def copies(offset: Column) -> Column:
         upto = F.floor(F.col("seq") * F.col("expected") + offset)
@@ -85,14 +93,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
                                          for k, o in enumerate(drawn)])
     offsets = missed.select("key", F.array_min(F.array(*[
         F.struct(F.col(f"m{k}").alias("missed"), o.alias("offset")) for k, o in enumerate(drawn)])).offset.alias("offset"))
-    return (placed.join(offsets, "key").withColumn("copies", copies(F.col("offset")))
+    return (_join_sources(placed, offsets).withColumn("copies", copies(F.col("offset")))
             .select("doc_id", "source", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, each repeated as often as the mix takes it."""
-    copies = mix_sources(docs, **options).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    times = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
-    return (docs.join(copies.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-            .select(*[docs[c] for c in docs.columns], times.alias("_copy")).drop("_copy"))
+    taken = mix_sources(docs, **options).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    times = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"))  # so that no names clash
+    return rows.join(taken, F.col("row.doc_id").eqNullSafe(F.col("doc_id"))).select("row", times.alias("time")).select("row.*")

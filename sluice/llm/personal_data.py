@@ -54,10 +54,11 @@ _ODD_FAR = re.compile("[\U0001D400-\U0001D7FF]")
 _ODD = re.compile(f"{_ODD_NEAR.pattern}|{_ODD_FAR.pattern}")
 _WORDS = "|".join(_DIGITS)
 _SPELLED = rf"\b(?:{_WORDS})(?:[ \-]+(?:{_WORDS}))+\b"
+# A match never starts inside a run of spaces: trying each of them would take quadratic time.
 _DISGUISE = re.compile(
-    rf"(?P<at>[ \t]*(?:\[[ ]?at[ ]?\]|\([ ]?at[ ]?\)|\{{[ ]?at[ ]?\}}|<[ ]?at[ ]?>)[ \t]*"
+    rf"(?P<at>(?<![ \t])[ \t]*(?:\[[ ]?at[ ]?\]|\([ ]?at[ ]?\)|\{{[ ]?at[ ]?\}}|<[ ]?at[ ]?>)[ \t]*"
     rf"|[ ]at[ ](?=[a-z0-9-]+(?:(?:[ ]dot[ ]|\.)[a-z0-9-]+)*[ ]dot[ ](?:{_ENDINGS})\b))"
-    rf"|(?P<dot>[ \t]*(?:\[[ ]?dot[ ]?\]|\([ ]?dot[ ]?\)|\{{[ ]?dot[ ]?\}}|<[ ]?dot[ ]?>)[ \t]*|(?<=[a-z0-9])[ ]dot[ ](?=[a-z0-9]))"
+    rf"|(?P<dot>(?<![ \t])[ \t]*(?:\[[ ]?dot[ ]?\]|\([ ]?dot[ ]?\)|\{{[ ]?dot[ ]?\}}|<[ ]?dot[ ]?>)[ \t]*|(?<=[a-z0-9])[ ]dot[ ](?=[a-z0-9]))"
     rf"|(?P<plus>\bplus[ ](?=(?:{_WORDS}|[0-9])))"
     rf"|(?P<digits>{_SPELLED})", re.IGNORECASE)
 # No disguise but look-alike characters does without one of these, and few other texts have one.
@@ -205,6 +206,5 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     def clean(column: pa.Array) -> list[pa.Array]:
         return [pa.array([None if t is None else redact(t) for t in column.to_pylist()], pa.string())]
 
-    marked = with_text_columns(docs, "_redacted string", clean)
-    columns = {"text": F.col("_redacted"), "n_chars": F.length("_redacted").cast("long")}
-    return marked.select(*[columns[c].alias(c) if c in columns else F.col(f"`{c}`") for c in docs.columns])
+    cleaned = with_text_columns(docs, "text string", clean)
+    return cleaned.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns])

@@ -23,7 +23,7 @@ OWN_HEADERS = ["connection", "content-encoding", "content-length", "content-rang
 def canonical_url(url: Column) -> Column:
     """One form for the spellings of a URL.
 
-    Scheme, default port and fragment go, the host is in lower case, an empty
+    Scheme, the scheme's default port and fragment go, the host is in lower case, an empty
     path is ``/`` and the query's parameters are sorted.
     """
     plain = F.regexp_replace(F.trim(url), "#.*$", "")
@@ -31,7 +31,8 @@ def canonical_url(url: Column) -> Column:
     rest = F.regexp_replace(plain, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?]*", "")
     path = F.regexp_extract(rest, r"^[^?]*", 0)
     query = F.array_join(F.array_sort(F.split(F.regexp_extract(rest, r"\?(.*)$", 1), "&")), "&")
-    return F.concat(F.regexp_replace(host, ":(80|443)$", ""), F.when(path == "", "/").otherwise(path),
+    port = F.when(plain.rlike("(?i)^http:"), ":80$").when(plain.rlike("(?i)^https:"), ":443$").otherwise("$")
+    return F.concat(F.regexp_replace(host, port, F.lit("")), F.when(path == "", "/").otherwise(path),
                     F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
 
 
@@ -52,33 +53,30 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     ``etag_differs`` or ``last_modified_differs``.  ETags compare weakly, and a
     validator that either side lacks is not compared.  ``headers`` are those of
     the response with the permitted ones of the 304 put in, null unless
-    resolved.  Records without URL or time find no response.  Repeated records
+    resolved.  A response without record_id counts like any other.  Records without URL or time find no response.  Repeated records
     are resolved each.
     """
     work_dir(captures.sparkSession)
     key = F.coalesce(canonical_url(F.col("url")), F.lit(""))
     usable = F.col("url").isNotNull() & F.col("captured_at").isNotNull()
+    row = F.monotonically_increasing_id()
     visits = captures.filter("status in (200, 304)").select(
         "record_id", key.alias("url_key"), "captured_at", (F.col("status") == 304).alias("revisit"),
-        F.when(usable & (F.col("status") == 200), F.struct("captured_at", "record_id")).alias("full"),
-        usable.alias("usable"), F.monotonically_increasing_id().alias("row")).checkpoint()
-    placed = ordered_scan(visits, ["url_key"], ["captured_at", "revisit", "record_id", "row"], running_max="full")
+        _named("headers").alias("sent"), usable.alias("usable"), row.alias("row")).checkpoint()
+    full = F.when(F.col("usable") & ~F.col("revisit"), F.struct("captured_at", "record_id", "row"))
+    placed = ordered_scan(visits.withColumn("full", full), ["url_key"], ["captured_at", "revisit", "record_id", "row"], running_max="full")
     found = placed.filter("revisit").select(
-        "record_id", "url_key", "captured_at", F.when(F.col("usable"), F.col("prior_max.record_id")).alias("response_id"))
-    stored = (captures.filter("status = 200 and record_id is not null").select(
-        F.col("record_id").alias("response_id"), _named("headers").alias("stored")).groupBy("response_id")
-        .agg(F.any_value("stored").alias("stored")))
-    sent = (captures.filter("status = 304").select("record_id", _named("headers").alias("sent"))
-            .groupBy("record_id").agg(F.any_value("sent").alias("sent")))
-    both = (found.join(sent.withColumnRenamed("record_id", "_id"), F.col("record_id").eqNullSafe(F.col("_id")))
-            .join(stored, "response_id", "left"))
+        "record_id", "url_key", "captured_at", "sent", F.when(F.col("usable"), F.col("prior_max")).alias("response"))
+    stored = visits.filter("not revisit").select(F.col("row").alias("response_row"), F.col("sent").alias("stored"))
+    both = (found.select("*", F.col("response.record_id").alias("response_id"), F.col("response.row").alias("response_row"))
+            .join(stored, "response_row", "left"))
 
     def validator(side: str, name: str) -> str:
         return f"regexp_replace(trim({side}['{name}']), '^W/', '')"
 
     differs = {name: F.expr(f"coalesce({validator('stored', name)} != {validator('sent', name)}, false)")
                for name in ("etag", "last-modified")}
-    outcome = (F.when(F.col("response_id").isNull(), "no_response").when(differs["etag"], "etag_differs")
+    outcome = (F.when(F.col("response").isNull(), "no_response").when(differs["etag"], "etag_differs")
                .when(differs["last-modified"], "last_modified_differs").otherwise("resolved"))
     hop = F.split(F.lower(F.coalesce(F.expr("sent['connection']"), F.lit(""))), r"\s*,\s*")
     new = F.map_filter("sent", lambda k, _: ~k.isin(OWN_HEADERS) & ~F.array_contains(hop, k))

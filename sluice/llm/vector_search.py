@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 SHARD_ROWS = 8192
 QUERY_ROWS = 4096
 LEAF_ROWS = 256
+NONE = np.iinfo(np.int64).min  # below every score
 FOUND = "query_id long, vec_id long, score long"
 
 
@@ -55,16 +56,16 @@ def search_shard(ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, que
     Equal scores go to the smaller id.  A point is no match for the query with its own id.
     """
     size = float(max(np.abs(points).max(initial=0), np.abs(queries).max(initial=0)))
-    exact = size * size * points.shape[1] < 2 ** 53  # then products of doubles are exact integers
+    most = size * size * points.shape[1]
     cells = leaves(points)
     low, high = (np.stack([f(points[c], axis=0) for c in cells]) for f in (np.min, np.max))
     bound = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
-    if not exact:
+    bound += most * 1e-12  # more than all rounding
+    if most >= 2 ** 53:  # products of doubles would no longer be exact integers
         points, queries = points.astype(np.int64), queries.astype(np.int64)
-        bound[:] = np.inf
     order = np.argsort(-bound, axis=1)
-    best = np.full((len(queries), k), -np.inf)
-    found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    best = np.full((len(queries), k), NONE)
+    found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for step in range(len(cells)):
         kth = np.maximum(best[:, 0], least)
         cell = order[:, step]
@@ -73,14 +74,13 @@ def search_shard(ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, que
             break
         for c in np.unique(cell[open_]):
             q = open_[cell[open_] == c]
-            score = (queries[q] @ points[cells[c]].T).astype(float if exact else object)
-            score[query_ids[q][:, None] == ids[cells[c]]] = -np.inf
-            both = np.concatenate([best[q], score.astype(float)], 1)
+            score = (queries[q] @ points[cells[c]].T).astype(np.int64)
+            score[query_ids[q][:, None] == ids[cells[c]]] = NONE
+            both = np.concatenate([best[q], score], 1)
             best[q] = np.sort(np.partition(both, -k, axis=1)[:, -k:], axis=1)
-            a, b = np.nonzero((score >= np.maximum(best[q, 0], least[q])[:, None]) & (score != -np.inf))
+            a, b = np.nonzero((score >= np.maximum(best[q, 0], least[q])[:, None]) & (score != NONE))
             found.append((q[a], ids[cells[c]][b], score[a, b]))
     q, i, s = (np.concatenate(x) for x in zip(*found))
-    s = s.astype(np.int64)
     rank = np.lexsort((i, -s, q))
     q, i, s = q[rank], i[rank], s[rank]
     top = np.arange(len(q)) - np.searchsorted(q, q) < k
@@ -92,14 +92,14 @@ def _matrix(table: pa.Table, column: str) -> np.ndarray:
     return flat.reshape(table.num_rows, -1)
 
 
-def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """``query_id, rank, vec_id, score``: the k vectors with the greatest inner products for each query.
 
     Both sides have ``vec_id`` and ``vector`` (see ``scaled_vectors``); queries
     are among the vectors.  Vectors only meet others of their length.  Equal
     scores rank by vec_id.  With fewer than k other vectors all are returned.
     """
-    shards = max(1, -(-vectors.count() // SHARD_ROWS))
+    shards = max(1, -(-vectors.count() // shard_rows))
     blocks = max(1, -(-queries.count() // QUERY_ROWS))
     dealt = [F.size("vector").alias("length"), F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard")]
     stored = vectors.select("*", *dealt)
@@ -115,11 +115,11 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
                          "score": pa.array(s, pa.int64())})
 
     home = (stored.groupBy("length", "shard")
-            .cogroup(asked.withColumn("least", F.lit(float("-inf"))).groupBy("length", "shard"))
+            .cogroup(asked.withColumn("least", F.lit(int(NONE))).groupBy("length", "shard"))
             .applyInArrow(search, FOUND)).checkpoint()
-    kth = home.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("least"))
+    kth = home.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
     away = (asked.join(kth, F.col("asker") == F.col("query_id"), "left")
-            .select("asker", "query", "length", F.coalesce("least", F.lit(float("-inf"))).alias("least"),
+            .select("asker", "query", "length", F.coalesce("least", F.lit(int(NONE))).alias("least"),
                     F.pmod(F.xxhash64("asker", F.lit(1)), F.lit(blocks)).cast("int").alias("block"), F.col("shard").alias("own"),
                     F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
             .filter("shard != own").drop("own"))

@@ -1,12 +1,14 @@
 import math
 import random
+import time
 from datetime import datetime
+from functools import reduce
 
 import numpy as np
 
-from sluice.llm.page_text import ARTICLE, BODY, align, extract_main_text, fold, read_blocks, template_texts
+from sluice.llm.page_text import ARTICLE, BODY, align, extract_main_text, fold, main_text, read_blocks, template_texts
 from sluice.llm.revisits import resolve_revisits
-from sluice.llm.vector_search import scaled_vectors, search_shard, top_inner_products
+from sluice.llm.vector_search import NONE, scaled_vectors, search_shard, top_inner_products
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body>
 <header><h2>Site</h2></header><nav><ul><li><a href="/x">Menu</a></ul></nav><div class="cookie-notice">We use cookies</div>
@@ -47,14 +49,58 @@ def test_copies_of_a_page_are_no_template(spark):
 
 
 def test_wrapper_decides_on_pages_with_an_article_too(spark):
-    """Template text inside the article goes, and so does no main text outside a mere teaser."""
+    """Template text inside the article goes, and a teaser doesn't hide the main text."""
     inside = lambda k: f"<article><h1>T {k}</h1>{''.join(f'<p>{k} {j}</p>' for j in range(k % 3 + 1))}<p>Thanks for reading</p></article>"
-    teaser = lambda k: f"<article><p>See {k}</p></article><div><p>{f'Long {k} ' * 9}</p></div>"
+    teaser = lambda k: f"<article class='teaser'><p>See {k}</p></article><div><p>{f'Long {k} ' * 9}</p></div>"
     rows = [(k, f"http://{'a' if k < 30 else 'b'}.example/{k}", (inside if k < 30 else teaser)(k)) for k in range(60)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
     for k, text in ((r.page_id, r.text) for r in extract_main_text(df).collect()):
         assert text == ("\n\n".join([f"T {k}", *(f"{k} {j}" for j in range(k % 3 + 1))]) if k < 30 else
-                        f"See {k}\n\n{f'Long {k} ' * 9}".strip())
+                        f"{f'Long {k} ' * 9}".strip())
+
+
+def text_of(page):
+    return main_text(read_blocks(page), set())
+
+
+def test_class_names_never_hide_a_marked_article():
+    """Blog software names elements after categories, layouts and the like."""
+    for page in ("<article class='post category-social'><p>Text</p></article>", "<article class='post tag-search'><p>Text</p></article>",
+                 "<main class='no-sidebar'><p>Text</p></main>", "<div class='site has-sidebar'><article><p>Text</p></article></div>",
+                 "<div class='widget'><article class='social'><p>Text</p></article></div>",
+                 "<article><p>Text</p></article><div>" + "Long links beside it. " * 50 + "</div>",
+                 "<div class='promo-page'><article><p>Text</p><div class='comments'><article class='comment'><p>No!</p></article></div></article></div>"):
+        assert text_of(page) == "Text", page
+    assert text_of("<div class='sidebar'><p>Links</p></div><div class='site-footer'>Us</div>") == ""
+    assert text_of("<div class='site has-sidebar'><p>Text</p></div>") == "Text"
+
+
+def test_malformed_pages_take_no_longer():
+    start = time.perf_counter()
+    for part in ("<!", "<?", "<a \"", "<span class=ad>", "<p", "<div>", "<!--"):
+        read_blocks(part * 100_000)
+    assert time.perf_counter() - start < 10
+
+
+def test_odd_pages_leave_the_template_as_it_is(spark):
+    """Headings that articles share stay; what most pages repeat goes, however many don't; near copies stay whole."""
+    page = lambda k: f"<article><h2>Summary</h2><p>Own {k}, at some length</p><p>{'Odd one' if k == 7 else 'Sign up now'}</p></article>"
+    near = lambda k: f"<article><p>A text with two addresses.</p><p>And {k}</p></article>"
+    rows = [(k, f"http://{'a' if k < 31 else 'b'}.example/{k}", (page if k < 31 else near)(k)) for k in range(33)]
+    rows += [(k, f"http://c.example/{k}", f"<div>Welcome</div><p>Page {k}</p>") for k in (40, 41)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)).collect()
+    for k, text in ((r.page_id, r.text) for r in got):
+        own = f"Summary\n\nOwn {k}, at some length" + "\n\nOdd one" * (k == 7)
+        assert text == (own if k < 31 else f"A text with two addresses.\n\nAnd {k}" if k < 33 else f"Page {k}")
+
+
+def test_slot_counts_keep_frequent_texts():
+    """Whatever order pages come in, a text that most have is found, and one that few have isn't."""
+    rnd = random.Random(5)
+    for often in (0.7, 0.3):
+        pages = [fold(read_blocks(f"<p>{rnd.random()}</p><p>{'Same' if rnd.random() < often else k}</p><p>{k}</p>")) for k in range(400)]
+        parts = [reduce(align, pages[k::7]) for k in range(7)]
+        assert len(template_texts(reduce(align, parts), 400)) == (often > 0.5)
 
 
 def test_alignment_finds_repeats_and_optional_parts():
@@ -63,7 +109,7 @@ def test_alignment_finds_repeats_and_optional_parts():
     assert [(len(s.places), s.repeated) for s in one] == [(1, False), (1, True)]
     both = align(one, parts("<h1>a</h1><h2>new</h2><p>d</p>"))
     assert [(s.repeated, s.optional) for s in both] == [(False, False), (False, True), (True, False)]
-    assert both[0].pages == 2 and template_texts(both, 2) == set()
+    assert both[0].pages == 2 and len(template_texts(both, 2)) == 1
     rows = parts("".join(f"<h3>{k}</h3><p>{k}</p>" for k in range(4)))
     assert [(len(s.places), s.repeated) for s in rows] == [(2, True)]
     assert {b.zone for b in read_blocks("<main><p>x</p></main><p>y</p>")} == {ARTICLE, BODY}
@@ -97,10 +143,24 @@ def test_search_matches_brute_force(spark, monkeypatch):
 
 def test_products_beyond_exact_doubles():
     points = np.array([[2.0 ** 30, 1.0], [2.0 ** 30, 2.0], [2.0 ** 30, 3.0]])
-    q, i, s = search_shard(np.arange(3), points, np.array([9]), np.array([[2.0 ** 30, 1.0]]), np.array([-np.inf]), 2)
+    q, i, s = search_shard(np.arange(3), points, np.array([9]), np.array([[2.0 ** 30, 1.0]]), np.array([NONE]), 2)
     assert i.tolist() == [2, 1] and s.tolist() == [2 ** 60 + 3, 2 ** 60 + 2]
 
 
+def test_best_vectors_with_great_scores(spark):
+    """Scores beyond the exact range of doubles, in more shards than one."""
+    rnd = random.Random(6)
+    rows = [(k, [float(2 ** 30 + rnd.randint(0, 9)), float(rnd.randint(-9, 9))]) for k in range(40)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    for shard_rows in (10, 8192):
+        got = {}
+        for r in top_inner_products(vectors, vectors.filter("vec_id < 4"), 3, shard_rows=shard_rows).collect():
+            got.setdefault(r.query_id, {})[r.rank] = (r.vec_id, r.score)
+        for q in range(4):
+            scores = sorted((-sum(int(a) * int(b) for a, b in zip(rows[q][1], v)), k) for k, v in rows if k != q)[:3]
+            assert got[q] == {n + 1: (k, -s) for n, (s, k) in enumerate(scores)}
+
+
 def test_revisits(spark):
     day = lambda d: datetime(2024, 1, d)
     rows = [  # made-up captures
@@ -121,3 +181,22 @@ def test_revisits(spark):
     assert got[2].headers == {"etag": 'W/"v1"', "content-type": "text/html", "x": "new"}
     assert got[5].headers == {"etag": '"v2"'} and got[4].headers is None
     assert resolve_revisits(df.limit(0)).collect() == []
+
+
+def test_revisits_against_a_plain_search(spark):
+    """Made-up captures, some without id, on ports that are the default of one scheme only."""
+    rnd = random.Random(8)
+    urls = {"http://h.example/": "h", "http://H.example:80": "h", "https://h.example:443/#x": "h", "http://h.example:443/": "h:443",
+            "https://h.example:80/": "h:80", "http://h.example/b": "b"}
+    rows = [(k if rnd.random() < 0.7 else None, rnd.choice(list(urls)), datetime(2024, 1, 1, k // 60, k % 60), rnd.choice([200, 304, 304, 500]),
+             {"N": str(k)}) for k in range(300)]
+    df = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, status int, headers map<string,string>")
+    wanted, last = [], {}
+    for i, url, at, status, headers in rows:
+        if status == 200:
+            last[urls[url]] = i
+        elif status == 304:
+            known = urls[url] in last
+            wanted.append((at, i, last.get(urls[url]), "resolved" if known else "no_response", headers["N"] if known else None))
+    got = [(r.captured_at, r.record_id, r.response_id, r.outcome, r.headers and r.headers["n"]) for r in resolve_revisits(df.repartition(5)).collect()]
+    assert sorted(got, key=lambda r: r[0]) == wanted

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 
 from sluice.llm.decontamination import mark_contamination, remove_contaminated
@@ -82,6 +83,17 @@ def test_personal_data_columns(spark):
     assert mark_personal_data(df.limit(0)).collect() == []
 
 
+def test_runs_of_spaces_take_no_longer():
+    start = time.perf_counter()
+    assert find_personal_data("a dot" + " " * 1_000_000 + "b one" + " \t" * 500_000)[1] == []
+    assert time.perf_counter() - start < 10
+
+
+def test_names_of_other_columns_stay(spark):
+    df = spark.createDataFrame([(1, "a@b.c", "x", "y", 3)], "doc_id long, text string, _redacted string, row string, n_chars int")
+    assert [tuple(r) for r in redact_personal_data(df).collect()] == [(1, "<email>", "x", "y", 7)]
+
+
 def brute_force_hits(text, items, window):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     doc, hits, found = words(text), set(), set()
