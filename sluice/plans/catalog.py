@@ -585,9 +585,9 @@ def filter_and_rekey(spark: SparkSession, data_dir: str, run_folder: str | None
     """
     base = run_folder or run_dir(spark, "filter_and_rekey")
     s = src.read_log_stream(spark, src.table_path(data_dir, "text_log"))
-    out = f"{base}/topic={TEXT_OUTPUT_TOPIC}"
-    stream.filter_and_rekey_with_audit(s, out, f"{base}/audit", f"{base}/checkpoint", TEXT_NEEDLE, TEXT_KEY)
-    return stream.read_batches(spark, out, ["key", "value"])
+    stream.filter_and_rekey_with_audit(s, f"{base}/out", f"{base}/checkpoint", TEXT_NEEDLE, TEXT_KEY, TEXT_OUTPUT_TOPIC)
+    published = spark.read.schema("key string, value string, output string").parquet(f"{base}/out")
+    return published.filter(F.col("output") == TEXT_OUTPUT_TOPIC).select("key", "value")
 
 
 def filter_and_rekey_stream(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
@@ -640,9 +640,8 @@ def lenient_ingest(spark: SparkSession, data_dir: str, run_folder: str | None =
     """
     base = run_folder or run_dir(spark, "lenient_ingest")
     s = src.read_log_stream(spark, src.table_path(data_dir, "change_log"))
-    stream.lenient_ingest_with_audit(s, f"{base}/table", f"{base}/audit", f"{base}/checkpoint",
-                                     partitions=_spread(spark))
-    return stream.read_batches(spark, f"{base}/table", list(dec.LENIENT_NAMES))
+    stream.lenient_ingest_with_audit(s, f"{base}/out", f"{base}/checkpoint", partitions=_spread(spark))
+    return spark.read.parquet(f"{base}/out").filter("output = 'table'").select(*dec.LENIENT_NAMES)
 
 
 def lenient_ingest_stream(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:

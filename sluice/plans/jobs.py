@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.canonical import canonical_json
@@ -92,29 +92,29 @@ def with_route_metrics(routed: DataFrame, name: str = "validate_and_route") -> D
         F.count(F.when(F.col("key").isNull(), F.lit(1))).alias("dead_letters"))
 
 
+def with_audit(messages: DataFrame, text: str, kept: Column, columns: tuple[str, ...], output: str) -> DataFrame:
+    """Every message as an audit line and, where ``kept``, as ``columns`` too, told apart by the column ``output``.
+
+    Both come from one row, so a single write can serve both outputs.
+    """
+    line = F.struct(F.lit("audit").alias("output"), *[F.lit(None).cast(messages.schema[c].dataType).alias(c) for c in columns],
+                    F.lit("ingested").alias("stage"), F.format_string("Ingested Messages: %s", F.col(text)).alias("line"))
+    row = F.struct(F.lit(output).alias("output"), *columns, F.lit(None).cast("string").alias("stage"),
+                   F.lit(None).cast("string").alias("line"))
+    return messages.select(F.inline(F.when(kept, F.array(line, row)).otherwise(F.array(line))))
+
+
 def filter_and_rekey(log: DataFrame, needle: str = "india", key: str = "IN") -> tuple[DataFrame, DataFrame]:
     """Messages containing ``needle`` under ``key``, plus audit lines of every incoming value."""
     texts = with_message_text(log, target="value_text").select(F.col("value_text").alias("value"))
-    return filter_and_rekey_texts(texts, needle, key)
-
-
-def filter_and_rekey_texts(texts: DataFrame, needle: str = "india", key: str = "IN") -> tuple[DataFrame, DataFrame]:
-    """``filter_and_rekey`` over message texts in column ``value``."""
-    audit = audit_lines(texts, "ingested", "Ingested Messages: ")
-    kept = key_by_constant(filter_contains(texts, needle), key)
-    return kept, audit
+    return key_by_constant(filter_contains(texts, needle), key), audit_lines(texts, "ingested", "Ingested Messages: ")
 
 
 def lenient_ingest(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Leniently decoded change events as a flat table, plus audit lines of every incoming value."""
-    return lenient_ingest_texts(with_message_text(log))
-
-
-def lenient_ingest_texts(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``lenient_ingest`` over message texts in column ``original``."""
-    audit = audit_lines(texts, "ingested", "Ingested Messages: ", col="original")
+    texts = with_message_text(log)
     flat = decode_lenient(texts.select("original")).select(*LENIENT_NAMES)
-    return flat, audit
+    return flat, audit_lines(texts, "ingested", "Ingested Messages: ", col="original")
 
 
 def kafka_sink_options(servers: str, topic: str | None = None, checkpoint: str | None = None) -> dict[str, str]:

@@ -14,7 +14,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.decode import decode_strict
+from sluice.operators.decode import LENIENT_NAMES, decode_strict, lenient_verdict
 from sluice.operators.facility import ORDER
 from sluice.operators.failures import parse_failure
 from sluice.functions.text import utf8_text
@@ -23,12 +23,11 @@ from sluice.plans.jobs import (
     INVALID_TOPIC,
     VALID_TOPIC,
     filter_and_rekey,
-    filter_and_rekey_texts,
     for_kafka,
     kafka_sink_options,
     lenient_ingest,
-    lenient_ingest_texts,
     validate_and_route,
+    with_audit,
     with_route_metrics,
 )
 from sluice.schemas import PAYLOAD_FIELDS, snake_case
@@ -126,39 +125,27 @@ def lenient_ingest_stream(log_stream: DataFrame, out_path: str, checkpoint: str,
     return file_sink(flat, out_path, checkpoint, None, available_now)
 
 
-def _write_batch_outputs(outputs, checkpoint: str, stream: DataFrame, available_now: bool):
-    """Run ``stream`` and write several outputs of every micro-batch from one read.
+def lenient_ingest_with_audit(log_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
+                              partitions: int | None = None):
+    """Land leniently decoded events and an audit line of every incoming value: one read, one write.
 
-    ``outputs`` maps a folder to a function of the batch.  Every output reads
-    the batch's slice of the source again, so no batch has to fit in memory;
-    each goes to a ``batch_id=N`` folder that a retried batch overwrites.
+    ``out_path`` gets a folder ``output=table`` and one ``output=audit``.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        for path, make in outputs.items():
-            make(batch).write.mode("overwrite").parquet(_batch_dir(path, batch_id))
+    texts = spread(log_stream, partitions).select(utf8_text("value").alias("original"))
+    read = lenient_verdict(texts, record=True)
+    both = with_audit(read, "original", F.col("lenient_kept"), LENIENT_NAMES, "table")
+    return file_sink(both, out_path, checkpoint, "output", available_now)
 
-    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _run(w, None, available_now)
 
+def filter_and_rekey_with_audit(text_stream: DataFrame, out_path: str, checkpoint: str, needle: str = "india",
+                                key: str = "IN", output_topic: str = "test-events-output", available_now: bool = True):
+    """Publish kept text messages and an audit line of every incoming value: one read, one write.
 
-def lenient_ingest_with_audit(log_stream: DataFrame, table_path: str, audit_path: str, checkpoint: str,
-                              available_now: bool = True, partitions: int | None = None):
-    """Land leniently decoded events and audit lines of every incoming value, from one read."""
-    texts = spread(log_stream, partitions).select(utf8_text("value").alias("original"))
-    return _write_batch_outputs({
-        table_path: lambda b: lenient_ingest_texts(b)[0],
-        audit_path: lambda b: lenient_ingest_texts(b)[1],
-    }, checkpoint, texts, available_now)
-
-
-def filter_and_rekey_with_audit(text_stream: DataFrame, out_path: str, audit_path: str, checkpoint: str,
-                                needle: str = "india", key: str = "IN", available_now: bool = True):
-    """Publish kept text messages and audit lines of every incoming value, from one read."""
-    texts = text_stream.select(utf8_text("value").alias("value"))
-    return _write_batch_outputs({
-        out_path: lambda b: filter_and_rekey_texts(b, needle, key)[0],
-        audit_path: lambda b: filter_and_rekey_texts(b, needle, key)[1],
-    }, checkpoint, texts, available_now)
+    ``out_path`` gets a folder ``output=<output_topic>`` and one ``output=audit``.
+    """
+    texts = text_stream.select(F.lit(key).alias("key"), utf8_text("value").alias("value"))
+    kept = F.col("value").contains(needle) if needle else F.lit(False)
+    return file_sink(with_audit(texts, "value", kept, ("key", "value"), output_topic), out_path, checkpoint, "output", available_now)
 
 
 def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

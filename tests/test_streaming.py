@@ -136,15 +136,29 @@ def test_dead_letter_stream_once_per_record(spark, sf001, tmp_path):
 def test_lenient_ingest_with_audit_one_read(spark, sf001, split_log, tmp_path):
     base = str(tmp_path)
     s = read_log_stream(spark, split_log, max_files_per_trigger=2)
-    stream.lenient_ingest_with_audit(s, f"{base}/t", f"{base}/a", f"{base}/cp")
-    table = stream.read_batches(spark, f"{base}/t", ["FacilityID", "replayId", "channel"])
+    query = stream.lenient_ingest_with_audit(s, f"{base}/out", f"{base}/cp")
+    n = spark.read.parquet(f"{sf001}/change_log.parquet").count()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == n  # each record is read once for both outputs
+    out = spark.read.parquet(f"{base}/out")
+    table = out.filter("output = 'table'").select("FacilityID", "replayId", "channel")
     expect = catalog.decode_lenient(spark, sf001).select("FacilityID", "replayId", "channel")
     assert Counter(tuple(r) for r in table.collect()) == Counter(tuple(r) for r in expect.collect())
-    audit = stream.read_batches(spark, f"{base}/a", ["stage", "line"])
-    assert audit.count() == spark.read.parquet(f"{sf001}/change_log.parquet").count()
+    audit = out.filter("output = 'audit'")
+    assert audit.count() == n
     assert audit.filter(~F.col("line").startswith("Ingested Messages: ")).count() == 0
 
 
+def test_filter_and_rekey_with_audit_one_read(spark, sf001, tmp_path):
+    s = read_log_stream(spark, f"{sf001}/text_log.parquet")
+    query = stream.filter_and_rekey_with_audit(s, str(tmp_path / "out"), str(tmp_path / "cp"), output_topic="found")
+    texts = spark.read.parquet(f"{sf001}/text_log.parquet")
+    out = spark.read.parquet(str(tmp_path / "out"))
+    assert sum(p["numInputRows"] for p in query.recentProgress) == out.filter("output = 'audit'").count() == texts.count()
+    kept = out.filter("output = 'found'")
+    assert kept.count() == texts.filter(F.col("value").cast("string").contains("india")).count() > 0
+    assert {r.key for r in kept.collect()} == {"IN"}
+
+
 def test_run_transform_stops_after_duration(spark, sf001, tmp_path):
     from sluice.plans.jobs import run_transform
     from sluice.sources.log import message_texts
