@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.text import strip_space
-from sluice.operators.decode import parse_amount_exact, parse_date, valid_records
+from sluice.operators.decode import parse_amount_exact, parse_date
 from sluice.operators.sequence import ordered_scan
 from sluice.schemas import PAYLOAD_FIELDS, snake_case
 
@@ -32,16 +32,18 @@ def order_key() -> Column:
     return F.struct(*[F.col(c) for c in ORDER])
 
 
+def is_facility_event() -> Column:
+    """Whether a strictly decoded row is an event of a facility."""
+    return F.coalesce(F.col("error").isNull() & F.col("has_payload") & F.col("FacilityID").isNotNull() & (F.col("FacilityID") != "")
+                      & F.col("replayId").isNotNull(), F.lit(False))
+
+
 def facility_rows(decoded: DataFrame, *header: str) -> DataFrame:
     """Facility events as they were read, re-deliveries included: valid, with payload, FacilityID and replayId.
 
     ``header`` names further columns to carry along.
     """
-    ev = valid_records(decoded).filter(
-        F.col("has_payload") & F.col("FacilityID").isNotNull() & (F.col("FacilityID") != "")
-        & F.col("replayId").isNotNull())
-    return ev.select(*BROKER_KEY, "timestamp", *PAYLOAD_FIELDS, "replayId",
-                     "changeType", *header)
+    return decoded.filter(is_facility_event()).select(*BROKER_KEY, "timestamp", *PAYLOAD_FIELDS, "replayId", "changeType", *header)
 
 
 def facility_events(decoded: DataFrame) -> DataFrame:
@@ -277,16 +279,18 @@ def change_header_accuracy(events: DataFrame) -> DataFrame:
         "field", "n_compared", "n_listed_changed", "n_listed_unchanged", "n_unlisted_changed")
 
 
-def daily_exposure(snapshot: DataFrame, rows: DataFrame, first: date, last: date) -> DataFrame:
+def daily_exposure(snapshot: DataFrame, rows: DataFrame, first: date, last: date, known_from: str = "timestamp") -> DataFrame:
     """Gross sterling exposure per currency at the end of every UTC day from ``first`` to ``last``.
 
+    An event counts from the day of its ``known_from`` time on; none may be older than ``first``.
+
     A facility's state only changes on days with events, so every state adds
     its amount on the day it begins and takes it away on the day the next one
     begins.  Running sums of these differences give all days; no facility is
     repeated for each day.
     """
     opening = F.lit(first) - F.expr("interval 1 day")
-    per_day = rows.groupBy(F.col("FacilityID").alias("facility_id"), utc_day(F.col("timestamp")).alias("day")).agg(
+    per_day = rows.groupBy(F.col("FacilityID").alias("facility_id"), utc_day(F.col(known_from)).alias("day")).agg(
         F.max(F.struct(*ORDER, "Currency", "GrossAmtGBP", "changeType")).alias("e"))
     by_day = Window.partitionBy("facility_id").orderBy("day")
     latest = per_day.select("facility_id", "day", F.max("e").over(by_day).alias("e"))

@@ -19,10 +19,11 @@ from sluice.session import work_dir
 
 
 def ordered_scan(df: DataFrame, group: list[str], order: list[str], lag: list[str] = (),
-                 lead: list[str] = (), running_max: str | None = None,
+                 lead: list[str] = (), running_max: str | None = None, latest: list[str] = (),
                  chunks: int | None = None) -> DataFrame:
     """Add ``seq`` (1-based position in the group by ``order``), ``prev_<c>``
-    for ``c`` in ``lag``, ``next_<c>`` for ``c`` in ``lead`` and, with
+    for ``c`` in ``lag``, ``next_<c>`` for ``c`` in ``lead``, ``latest_<c>``
+    (the last earlier value that isn't null) for ``c`` in ``latest`` and, with
     ``running_max``, ``prior_max`` (the greatest value over earlier rows).
 
     Group keys must be non-null and the order keys must be unique within a
@@ -43,13 +44,16 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[str], lag: list[st
     local_cols = [F.row_number().over(w).alias("_lseq"), F.count(F.lit(1)).over(in_chunk).alias("_lcnt")]
     local_cols += [F.lag(c).over(w).alias(f"_lprev_{c}") for c in lag]
     local_cols += [F.lead(c).over(w).alias(f"_lnext_{c}") for c in lead]
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    local_cols += [F.last(c, ignorenulls=True).over(earlier).alias(f"_llatest_{c}") for c in latest]
     if running_max:
-        local_cols.append(F.max(running_max).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_lmax"))
+        local_cols.append(F.max(running_max).over(earlier).alias("_lmax"))
     local = ranged.select("*", *local_cols)
 
     aggs = [F.count(F.lit(1)).alias("_cnt")]
     aggs += [F.max_by(F.col(c), order_key).alias(f"_last_{c}") for c in lag]
     aggs += [F.min_by(F.col(c), order_key).alias(f"_first_{c}") for c in lead]
+    aggs += [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order_key)).alias(f"_filled_{c}") for c in latest]
     if running_max:
         aggs.append(F.max(running_max).alias("_cmax"))
     summary = ranged.groupBy("_chunk", *group).agg(*aggs)
@@ -58,6 +62,7 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[str], lag: list[st
     scols = [F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_base")]
     scols += [F.lag(f"_last_{c}").over(across).alias(f"_cprev_{c}") for c in lag]
     scols += [F.lead(f"_first_{c}").over(across).alias(f"_cnext_{c}") for c in lead]
+    scols += [F.last(f"_filled_{c}", ignorenulls=True).over(before).alias(f"_clatest_{c}") for c in latest]
     if running_max:
         scols.append(F.max("_cmax").over(before).alias("_cprior"))
     summary = summary.select("_chunk", *group, *scols)
@@ -69,6 +74,7 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[str], lag: list[st
             for c in lag]
     out += [F.when(F.col("_lseq") == F.col("_lcnt"), F.col(f"_cnext_{c}")).otherwise(F.col(f"_lnext_{c}"))
             .alias(f"next_{c}") for c in lead]
+    out += [F.coalesce(f"_llatest_{c}", f"_clatest_{c}").alias(f"latest_{c}") for c in latest]
     if running_max:
         out.append(F.greatest(F.col("_lmax"), F.col("_cprior")).alias("prior_max"))
     return j.select(*out)

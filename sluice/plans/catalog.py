@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.canonical import canonical_json
 from sluice.functions.text import is_valid_utf8, strip_space, utf8_text
+from sluice.operators import corrections as fix
 from sluice.operators import decode as dec
 from sluice.operators import facility as fac
 from sluice.operators import failures as fail
@@ -38,6 +39,7 @@ from sluice.streaming import replays
 
 START_TIME = "2026-03-15T00:00:00Z"
 AS_OF_TIME = "2026-03-15T00:00:00Z"
+LOADER = "loader-svc"  # the commit user of the load to undo
 TEXT_NEEDLE = "india"
 TEXT_KEY = "IN"
 TEXT_OUTPUT_TOPIC = "test-events-output"
@@ -425,18 +427,53 @@ def change_header_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return fac.change_header_accuracy(events.dropDuplicates(fac.BROKER_KEY))
 
 
-def daily_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total gross sterling exposure per currency at the end of every day of the change log."""
+def _days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, date, date]:
+    """The decoded change log, the facility snapshot, and the log's first and last day."""
     decoded = strict(spark, data_dir)
     day = fac.utc_day(F.col("timestamp"))
     first, last = decoded.agg(F.min(day), F.max(day)).first()
     snapshot = table(spark, data_dir, "facility_snapshot")
     if first is None:  # no records, no days
-        first = last = date(1970, 1, 1)
-        snapshot = snapshot.limit(0)
+        return decoded, snapshot.limit(0), date(1970, 1, 1), date(1970, 1, 1)
+    return decoded, snapshot, first, last
+
+
+def daily_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total gross sterling exposure per currency at the end of every day of the change log."""
+    decoded, snapshot, first, last = _days(spark, data_dir)
     return fac.daily_exposure(snapshot, fac.facility_rows(decoded), first, last)
 
 
+def exposure_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late records changed each day-end exposure after it was first reported."""
+    return fix.exposure_restatements(*_days(spark, data_dir))
+
+
+def lifecycle_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change events that can't follow the facility's previous state, as signs of lost or misordered messages."""
+    return fix.lifecycle_breaks(facility_events(spark, data_dir), table(spark, data_dir, "facility_snapshot"))
+
+
+def republish_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the facility events keyed by facility, each facility's events in one partition and in order."""
+    placed = fix.republish_in_order(strict(spark, data_dir))
+    ranged = placed.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
+    return _written(spark, ranged, "republish_in_order")
+
+
+def revert_bad_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a message for each facility that the faulty load changed last, restoring its state before."""
+    messages = fix.revert_bad_load(strict(spark, data_dir), table(spark, data_dir, "facility_snapshot"), LOADER)
+    return _written(spark, messages, "revert_bad_load")
+
+
+def complete_sparse_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and route the change events with missing payload fields filled from the facility's earlier state."""
+    completed = fix.complete_sparse_events(strict(spark, data_dir), table(spark, data_dir, "facility_snapshot"))
+    routed = jobs.route_decoded(completed, keep=(*KEYS, "n_filled"))
+    return _written(spark, routed, "complete_sparse_events", "topic").select(*KEYS, "topic", "key", "value", "n_filled")
+
+
 def facility_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return fac.facility_daily_activity(facility_events(spark, data_dir))
 
