@@ -144,7 +144,7 @@ def exposure(events, snapshot):
     out = defaultdict(lambda: (0, Decimal(0)))
     for facility in events.keys() | snapshot.keys():
         last, row = (events.get(facility) or [None])[-1], snapshot.get(facility)
-        if last and last.changeType == "DELETE":
+        if not (last or row) or last and last.changeType == "DELETE":
             continue
         newer = last and (row is None or last.replayId > row.last_replay_id)
         currency, amount = (last.Currency, last.GrossAmtGBP) if newer else (row.currency, row.gross_amt_gbp)

@@ -35,7 +35,8 @@ def test_connected_components(spark):
     rnd = random.Random(3)
     edges = [(f"n{rnd.randint(0, 60)}", f"n{rnd.randint(0, 60)}") for _ in range(50)]
     edges += [(f"c{i}", f"c{i + 1}") for i in range(300)]  # a long chain
-    edges += [("solo", "solo")]
+    edges += [("solo", "solo"), (None, "n1")]
+    edges += [("hub", f"h{i}") for i in range(400)] + [(f"h{i}", f"i{i}") for i in range(0, 400, 3)]  # a frequent id
     parent = {}
 
     def find(x):
@@ -46,6 +47,8 @@ def test_connected_components(spark):
         return x
 
     for a, b in edges:
+        if a is None:
+            continue
         ra, rb = find(a), find(b)
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
