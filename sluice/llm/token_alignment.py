@@ -59,9 +59,9 @@ class TokenizerPair:
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Both tokenizers' ids of a text after a space, or none if either changes its bytes."""
         whole = f" {text}".encode()
-        a, b = self.a.encode_to_numpy(f" {text}", disallowed_special=()), self.b.encode(text, num_threads=1)
+        a, b = np.array(self.a.encode_ordinary(f" {text}"), np.int64), self.b.encode(text, num_threads=1)
         same = text and self.a_sizes[a].sum() == len(whole) and b"".join(map(self.b_bytes.__getitem__, b)) == whole
-        return (a.astype(np.int64), np.array(b, np.int64)) if same else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        return (a, np.array(b, np.int64)) if same else (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
     def write_groups(self, a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The ids of both sides by group with a mark after each, as in ``a1,a2|b1;a3|b2,b3;``."""
@@ -94,7 +94,8 @@ def shared_cuts(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         middle = (first + end) // 2
         after, before = nearest(middle, 1, first), nearest(middle - 1, -1, first)
         found.append(after)
-        first, end = np.concatenate([first, after + 1]), np.concatenate([before + 1, end])
+        # left and right parts side by side stay in order, which makes looking them up far faster
+        first, end = np.stack([first, after + 1], 1).ravel(), np.stack([before + 1, end], 1).ravel()
         first, end = first[first < end], end[first < end]
     left = np.sort(np.concatenate(found))
     return left + 1, np.searchsorted(b, a[left]) + 1
