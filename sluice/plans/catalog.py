@@ -15,6 +15,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from sluice.functions.canonical import canonical_json
 from sluice.functions.text import is_valid_utf8, strip_space, utf8_text
@@ -29,7 +30,9 @@ from sluice.operators.sequence import ordered_scan
 from sluice.plans import jobs
 from sluice.schemas import (
     LENIENT_FLAGS,
+    LENIENT_RECORD_COLUMNS,
     PAYLOAD_FIELDS,
+    SPARK_TYPES,
     STRICT_FLAGS,
 )
 from sluice.session import run_dir
@@ -678,7 +681,8 @@ def lenient_ingest(spark: SparkSession, data_dir: str, run_folder: str | None =
     base = run_folder or run_dir(spark, "lenient_ingest")
     s = src.read_log_stream(spark, src.table_path(data_dir, "change_log"))
     stream.lenient_ingest_with_audit(s, f"{base}/out", f"{base}/checkpoint", partitions=_spread(spark))
-    return spark.read.parquet(f"{base}/out").filter("output = 'table'").select(*dec.LENIENT_NAMES)
+    schema = StructType([StructField(n, SPARK_TYPES[kind]) for n, kind in LENIENT_RECORD_COLUMNS]).add("output", "string")
+    return spark.read.schema(schema).parquet(f"{base}/out").filter("output = 'table'").select(*dec.LENIENT_NAMES)
 
 
 def lenient_ingest_stream(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
