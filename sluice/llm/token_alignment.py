@@ -37,7 +37,7 @@ from sluice.session import run_dir
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 ALIGNED = ("n_a long, n_b long, n_groups long, n_links long, groups string, chunk long, links binary, "
            "pairs array<long>, times array<long>")
-CHUNK = 8 << 20
+CHUNK = 3 << 20  # bytes of text; a task needs about a hundred times as much memory
 
 
 class TokenizerPair:
