@@ -8,7 +8,7 @@ import numpy as np
 
 from sluice.llm.page_text import ARTICLE, BODY, align, extract_main_text, fold, main_text, read_blocks, template_texts
 from sluice.llm.revisits import resolve_revisits
-from sluice.llm.vector_search import NONE, scaled_vectors, search_shard, top_inner_products
+from sluice.llm.vector_search import NONE, reached_shards, scaled_vectors, search_shard, space_cells, top_inner_products
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body>
 <header><h2>Site</h2></header><nav><ul><li><a href="/x">Menu</a></ul></nav><div class="cookie-notice">We use cookies</div>
@@ -161,6 +161,23 @@ def test_best_vectors_with_great_scores(spark):
             assert got[q] == {n + 1: (k, -s) for n, (s, k) in enumerate(scores)}
 
 
+def test_queries_skip_shards_that_cannot_reach_their_score(spark):
+    asked = spark.createDataFrame([(1, [4.0, 1.0], 2, 7, 0, 40), (2, [-1.0, 0.0], 2, 8, 0, int(NONE)), (3, [1.0], 1, 7, 0, 0)],
+                                  "asker long, query array<double>, length int, shard long, block int, least long")
+    boxes = spark.createDataFrame([(2, 7, [9.0, 0.0], [10.0, 1.0]), (2, 8, [-9.0, 0.0], [9.0, 3.0]), (2, 9, [9.0, 0.0], [9.0, 4.0])],
+                                  "length int, shard long, low array<double>, high array<double>")
+    for areas in (1, 3):
+        assert {(r.asker, r.shard, r.least) for r in reached_shards(asked, boxes, 1, areas).collect()} == {
+            (1, 9, 40), (2, 7, int(NONE)), (2, 9, int(NONE))}
+
+
+def test_neighbours_share_a_cell_of_space(spark):
+    rows = [(k, [float(k % 4 * 100 + k % 3), float(k % 5)]) for k in range(400)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    cells = {(r.vec_id % 4, r.cell) for r in vectors.select("vec_id", space_cells(vectors, 4).alias("cell")).collect()}
+    assert len(cells) == len({cell for _, cell in cells}) == 4
+
+
 def test_revisits(spark):
     day = lambda d: datetime(2024, 1, d)
     rows = [  # made-up captures
