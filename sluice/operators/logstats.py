@@ -93,17 +93,28 @@ def replay_window_counts(requests: DataFrame, log: DataFrame) -> DataFrame:
 
     Per partition of the requested topic, the replay starts at the least offset
     stamped at or after the start time and reads every row from there.
+
+    Only a record stamped later than all before it can be such a start.  One
+    scan by offset finds these records and how many rows precede each; a second
+    one, by time, puts the requests among them, each next to its start.
     """
     req = requests.select("request_id", F.col("input_topic").alias("topic"),
                           instant_from_text(F.col("read_start_time")).alias("start_time"))
-    valid = req.filter(F.col("start_time").isNotNull())
-    starts = (log.join(valid, "topic").filter(F.col("timestamp") >= F.col("start_time"))
-              .groupBy("request_id", "topic", "partition").agg(F.min("offset").alias("start")))
-    read = (log.join(starts, ["topic", "partition"])
-            .filter(F.col("offset") >= F.col("start"))
-            .groupBy("request_id").agg(F.count(F.lit(1)).alias("n_records"),
-                                       F.count_distinct("partition").alias("n_partitions")))
-    out = req.join(read, "request_id", "left")
+    group = ["topic", "partition"]
+    placed = log.filter(F.col("topic").isNotNull() & F.col("partition").isNotNull() & F.col("offset").isNotNull())
+    once = placed.groupBy(*group, "offset").agg(F.max("timestamp").alias("at"), F.count(F.lit(1)).alias("n"))
+    scanned = ordered_scan(once, group, ["offset"], running_max="at", running_sum="n")
+    starts = (scanned.filter(F.col("at").isNotNull() & (F.col("prior_max").isNull() | (F.col("at") > F.col("prior_max"))))
+              .select(*group, "at", F.col("prior_sum").alias("skipped"), F.lit(None).cast("bigint").alias("total")))
+    asked = (req.filter(F.col("start_time").isNotNull()).select("topic", F.col("start_time").alias("at")).distinct()
+             .join(scanned.groupBy(*group).agg(F.sum("n").alias("total")), "topic")
+             .select(*group, "at", F.lit(None).cast("bigint").alias("skipped"), "total"))
+    newest_first = starts.unionByName(asked).withColumns({"age": -F.unix_micros("at"), "asks": F.col("total").isNotNull()})
+    read = (ordered_scan(newest_first, group, ["age", "asks"], latest=["skipped"])
+            .filter(F.col("asks") & F.col("latest_skipped").isNotNull())
+            .groupBy("topic", F.col("at").alias("start_time"))
+            .agg(F.sum(F.col("total") - F.col("latest_skipped")).alias("n_records"), F.count(F.lit(1)).alias("n_partitions")))
+    out = req.join(read, ["topic", "start_time"], "left")
     is_valid = F.col("start_time").isNotNull()
     return out.select("request_id", is_valid.alias("valid"), "start_time",
                       F.when(is_valid, F.coalesce("n_records", F.lit(0))).cast("bigint").alias("n_records"),

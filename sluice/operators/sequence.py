@@ -19,12 +19,13 @@ from sluice.session import work_dir
 
 
 def ordered_scan(df: DataFrame, group: list[str], order: list[str], lag: list[str] = (),
-                 lead: list[str] = (), running_max: str | None = None, latest: list[str] = (),
-                 chunks: int | None = None) -> DataFrame:
+                 lead: list[str] = (), running_max: str | None = None, running_sum: str | None = None,
+                 latest: list[str] = (), chunks: int | None = None) -> DataFrame:
     """Add ``seq`` (1-based position in the group by ``order``), ``prev_<c>``
     for ``c`` in ``lag``, ``next_<c>`` for ``c`` in ``lead``, ``latest_<c>``
     (the last earlier value that isn't null) for ``c`` in ``latest`` and, with
-    ``running_max``, ``prior_max`` (the greatest value over earlier rows).
+    ``running_max`` or ``running_sum``, ``prior_max`` or ``prior_sum`` (the
+    greatest value, or the sum, over earlier rows).
 
     Group keys must be non-null and the order keys must be unique within a
     group.  The range-partitioned rows are checkpointed to the shared
@@ -48,6 +49,8 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[str], lag: list[st
     local_cols += [F.last(c, ignorenulls=True).over(earlier).alias(f"_llatest_{c}") for c in latest]
     if running_max:
         local_cols.append(F.max(running_max).over(earlier).alias("_lmax"))
+    if running_sum:
+        local_cols.append(F.coalesce(F.sum(running_sum).over(earlier), F.lit(0)).alias("_lsum"))
     local = ranged.select("*", *local_cols)
 
     aggs = [F.count(F.lit(1)).alias("_cnt")]
@@ -56,6 +59,8 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[str], lag: list[st
     aggs += [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order_key)).alias(f"_filled_{c}") for c in latest]
     if running_max:
         aggs.append(F.max(running_max).alias("_cmax"))
+    if running_sum:
+        aggs.append(F.sum(running_sum).alias("_csum"))
     summary = ranged.groupBy("_chunk", *group).agg(*aggs)
     across = Window.partitionBy(*group).orderBy("_chunk")
     before = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -65,6 +70,8 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[str], lag: list[st
     scols += [F.last(f"_filled_{c}", ignorenulls=True).over(before).alias(f"_clatest_{c}") for c in latest]
     if running_max:
         scols.append(F.max("_cmax").over(before).alias("_cprior"))
+    if running_sum:
+        scols.append(F.coalesce(F.sum("_csum").over(before), F.lit(0)).alias("_cbase"))
     summary = summary.select("_chunk", *group, *scols)
 
     j = local.join(summary, ["_chunk", *group])
@@ -77,4 +84,6 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[str], lag: list[st
     out += [F.coalesce(f"_llatest_{c}", f"_clatest_{c}").alias(f"latest_{c}") for c in latest]
     if running_max:
         out.append(F.greatest(F.col("_lmax"), F.col("_cprior")).alias("prior_max"))
+    if running_sum:
+        out.append((F.col("_lsum") + F.col("_cbase")).alias("prior_sum"))
     return j.select(*out)
