@@ -12,10 +12,10 @@ variant normalises numbers.  Only for rows that have such a number, the text
 is parsed a second time after every bare number token has been wrapped in
 quotes; string fields then read from that copy.
 
-Most messages have a plain shape: every name declared, text fields holding
-strings, integer fields holding integers or digit strings.  The variant's
-schema (one short string per message) recognises them, and they are read by a
-single struct cast; only the others go through the per-field checks.
+Most messages have a plain shape: standard JSON, every name declared, text
+fields holding text or numbers, integer fields holding short integers.  One
+pattern over the text recognises them, and one struct read gives all their
+fields; only the others are parsed into a variant and checked field by field.
 
 Strict mode follows standard JSON (double quotes only, no comments, no leading
 zeros, no NaN) and reports why a message fails.  Lenient mode accepts single
@@ -85,40 +85,53 @@ def _json_path(path: tuple[str, ...]) -> str:
     return "$" + "".join("." + p for p in path)
 
 
-def plain_shape_pattern(node: Node) -> str:
-    """A pattern for ``schema_of_variant`` of documents that need no slow checks.
+# Parts of plain messages.  A pattern repeats its groups a bounded number of times,
+# since each repeat takes stack; texts beyond that are checked field by field.
+_GAP = r"[ \t\r\n]*+"
+_UNESCAPED = r'[^"\\' + "".join(f"\\x{c:02x}" for c in range(32)) + "]*+"  # single characters match faster than a range
+_STRING = f'"{_UNESCAPED}' + r'(?:\\(?:["\\/bfnrt]|u(?![dD][89a-fA-F])[0-9a-fA-F]{4})' + _UNESCAPED + '){0,200}+"'
+_INTEGER = r"(?:0|-?[1-9][0-9]{0,17}+)"
+_NUMBER = r"-?(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,18}+)?+"
+_LONGEST_PLAIN = 1_000_000
 
-    It accepts exactly the documents whose names are all declared, whose
-    objects are objects or null, whose text fields hold strings, booleans or
-    null, whose integer fields hold strings, integers or null, and whose list
-    fields hold lists of strings.  Fields are listed in byte order of their
-    names, each one optional.
+
+def plain_text_pattern(node: Node, number: str = _NUMBER) -> str:
+    """A pattern for the text of documents that need no checks beyond their required fields.
+
+    It accepts standard JSON only.  All names are declared, in any order,
+    objects are objects or null, text fields hold strings, numbers or null,
+    integer fields hold integers that surely fit, as numbers or digit strings,
+    or null, and list fields hold lists of strings and nulls, or null.
+    ``number`` is the pattern of numbers in text fields.
     """
+    def items(item: str) -> str:
+        return f"{_GAP}(?:{item}{_GAP}(?:,{_GAP}{item}{_GAP}){{0,99}}+)?+"
+
     def obj(n: Node) -> str:
-        parts = []
-        for c in sorted(n.children, key=lambda c: c.name.encode("utf-8")):
-            parts.append(f"(?:{re.escape(c.name)}: {kind(c)}(?:, |(?=>)))?")
-        return "OBJECT<" + "".join(parts) + ">"
+        names: dict[str, list[str]] = {}
+        for c in n.children:
+            names.setdefault(value(c), []).append(re.escape(c.name))
+        fields = "|".join(f'"(?:{"|".join(own)})"{_GAP}:{_GAP}{v}' for v, own in names.items())
+        return r"\{" + items(f"(?:{fields})") + r"\}"
 
-    def kind(c: Node) -> str:
+    def value(c: Node) -> str:
         if c.kind == "object":
-            return f"(?:{obj(c)}|VOID)"
+            return f"(?:null|{obj(c)})"
         if c.kind == "string":
-            return "(?:STRING|BOOLEAN|VOID)"
+            return f"(?:{_STRING}|{number}|null)"
         if c.kind in _INT_TYPES:
-            return "(?:STRING|BIGINT|VOID)"
-        return "(?:ARRAY<(?:STRING|VOID)>|VOID)"
+            digits = 9 if c.kind == "int" else 18
+            return f'(?:"-?0{{0,20}}[0-9]{{1,{digits}}}"|0|-?[1-9][0-9]{{0,{digits - 1}}}+|null)'
+        return r"(?:\[" + items(f"(?:{_STRING}|null)") + r"\]|null)"
 
-    return "^" + obj(node) + "$"
+    return r"\A" + _GAP + obj(node) + _GAP + r"\z"
 
 
 def plain_struct_type(node: Node) -> str:
-    """Spark type that reads a plain document in one cast (integer fields stay variants)."""
-    def t(c: Node) -> str:
-        if c.kind == "object":
-            return "struct<" + ", ".join(f"`{k.name}`: {t(k)}" for k in c.children) + ">"
-        return {"string": "string", "strings": "array<string>"}.get(c.kind, "variant")
-    return t(node)
+    """Spark type that reads a plain document; integer fields are digits."""
+    if node.kind == "object":
+        return "struct<" + ", ".join(f"`{c.name}`: {plain_struct_type(c)}" for c in node.children) + ">"
+    return "array<string>" if node.kind == "strings" else "string"
 
 
 @dataclass
@@ -143,7 +156,7 @@ class EnvelopeDecoder:
                  plain_shape: Node | None = None, empty_as_null_objects: bool = False):
         self.root = root
         self.strict = strict
-        # Documents of this shape skip the per-field checks (see plain_shape_pattern);
+        # Documents of this shape skip the per-field checks (see plain_text_pattern);
         # lenient decoding may list fields it ignores, such as the change-event header.
         self.plain_path = plain_path
         # Read "" given for an object or a list as null instead of a wrong kind.
@@ -238,18 +251,20 @@ class EnvelopeDecoder:
         V, FS, FAST, V2 = (_q(n) for n in (v, fs, fast, v2))
         text = _q(text_col)
         stages: list[list[tuple[str, str]]] = []
-        # Stage 1: one parse per message.
-        stages.append([(v, self._parse_sql(text))])
-        # Stage 1b: plain documents (most of them) are read by one struct cast;
-        # their shape is recognised from the variant's schema.
+        # Stage 1: plain documents (most of them) are read as one struct, numbers by their source text.
         plain_type = plain_struct_type(self.root)
         if self.plain_path:
-            shape = _lit(plain_shape_pattern(self.plain_shape))
-            stages.append([(fs, f"CASE WHEN {V} IS NOT NULL AND schema_of_variant({V}) RLIKE {shape} "
-                                f"THEN try_variant_get({V}, '$', {_lit(plain_type)}) END")])
-            stages.append([(fast, f"coalesce({FS} IS NOT NULL, false)")])
+            exact, any_number = (_lit(plain_text_pattern(self.plain_shape, n)) for n in (_INTEGER, _NUMBER))
+            quoted = f"regexp_replace({text}, {_lit(STRICT_NUMBER_TOKEN)}, {_lit(QUOTE_NUMBER)})"
+            # reading keeps the text of integers, other numbers have to be quoted first
+            stages.append([(fs, f"CASE WHEN length({text}) > {_LONGEST_PLAIN} THEN NULL "
+                                f"WHEN {text} RLIKE {exact} THEN from_json({text}, {_lit(plain_type)}) "
+                                f"WHEN {text} RLIKE {any_number} THEN from_json({quoted}, {_lit(plain_type)}) END")])
+            stages.append([(fast, f"{FS} IS NOT NULL")])
         else:
             stages.append([(fs, f"CAST(NULL AS {plain_type})"), (fast, "false")])
+        # Stage 1b: one parse of every other message.
+        stages.append([(v, f"CASE WHEN NOT {FAST} THEN {self._parse_sql(text)} END")])
         # Stage 2: object nodes as maps (for key sets) and variants; leaf children as one struct.
         s2 = []
         for o in self.objects:
@@ -263,15 +278,8 @@ class EnvelopeDecoder:
                 s2.append((o.col + "s", f"CASE WHEN NOT {FAST} THEN try_variant_get({V}, {jp}, "
                                         f"{_lit('struct<' + fields + '>')}) END"))
         stages.append(s2)
-        # Leaves as variants; integer leaves of plain documents come from the plain struct.
-        parents = {lf.col: self._obj(lf.path[:-1]) for lf in self.leaves}
-        s2b = []
-        for lf in self.leaves:
-            from_slow = f"{_q(parents[lf.col].col + 's')}.{_q(lf.node.name)}"
-            if lf.node.kind in _INT_TYPES:
-                s2b.append((lf.col + "n", f"CASE WHEN {FAST} THEN {self._plain(lf.path)} ELSE {from_slow} END"))
-            else:
-                s2b.append((lf.col + "n", from_slow))
+        # Leaves as variants.
+        s2b = [(lf.col + "n", f"{_q(self._obj(lf.path[:-1]).col + 's')}.{_q(lf.node.name)}") for lf in self.leaves]
         stages.append(s2b)
         self._drops[(text_col, len(stages) - 1)] = [o.col + "s" for o in self.objects
                                                      if any(c.kind != "object" for c in o.node.children)]
@@ -309,7 +317,11 @@ class EnvelopeDecoder:
             n, k = _q(lf.col + "n"), _q(lf.col + "k")
             jp = _lit(_json_path(lf.path))
             if lf.node.kind in _INT_TYPES:
-                out.append((lf.node.name, _q(lf.col + "v")))
+                plain = f"CAST({self._plain(lf.path)} AS {_INT_TYPES[lf.node.kind]})"
+                if lf.node.name in self.defaults:
+                    plain = (f"coalesce({plain}, CASE WHEN {self._plain(lf.path[:-1])} IS NOT NULL "
+                             f"THEN {int(self.defaults[lf.node.name])} END)")
+                out.append((lf.node.name, f"CASE WHEN {FAST} THEN {plain} ELSE {_q(lf.col + 'v')} END"))
             elif lf.node.kind == "string":
                 out.append((lf.node.name, f"CASE WHEN {FAST} THEN {self._plain(lf.path)} "
                                           f"WHEN {_number_sql(k)} THEN try_variant_get({V2}, {jp}, 'string') "
@@ -357,8 +369,7 @@ class EnvelopeDecoder:
             bad = f"coalesce(NOT ({k} IS NULL OR {k} = 'VOID') AND ({val}) IS NULL, false)"
             if lf.node.name in self.defaults:
                 parent = self._obj(lf.path[:-1])
-                present = (f"CASE WHEN {_q(self._c('fast'))} THEN {self._plain(parent.path)} IS NOT NULL "
-                           f"ELSE {_q(parent.col + 'm')} IS NOT NULL END")
+                present = f"{_q(parent.col + 'm')} IS NOT NULL"
                 val = (f"CASE WHEN ({n} IS NULL OR is_variant_null({n})) AND {present} "
                        f"THEN {int(self.defaults[lf.node.name])} ELSE {val} END")
         return f"CAST({val} AS {t})", bad
@@ -368,7 +379,7 @@ class EnvelopeDecoder:
         root = self.objects[0]
         root_m, root_n = _q(root.col + "m"), _q(root.col + "n")
         fast = _q(self._c("fast"))
-        parsed = f"({_q(self._c('v'))} IS NOT NULL)"
+        parsed = f"({fast} OR {_q(self._c('v'))} IS NOT NULL)"
         root_is_obj = f"({root_m} IS NOT NULL)"
         root_null = f"is_variant_null({root_n})"
         empty = _EMPTY
@@ -399,16 +410,13 @@ class EnvelopeDecoder:
         missing = [f"CASE WHEN {root_null} OR ({root_is_obj} AND "
                    f"({_q(self._obj((r,)).col + 'n')} IS NULL OR is_variant_null({_q(self._obj((r,)).col + 'n')}))) "
                    f"THEN {_lit(_json_path((r,)))} END" for r in self.required]
-        int_bad = [f"CASE WHEN {_q(lf.col + 'bad')} THEN {_lit(_json_path(lf.path))} END"
-                   for lf in self.leaves if lf.node.kind in _INT_TYPES]
-        plain_mismatch = (f"array_sort(filter(array({', '.join(int_bad)}), x -> x IS NOT NULL))"
-                          if int_bad else empty)
-        plain_missing = ("filter(array(" + ", ".join(
+        complete = " AND ".join(f"{self._plain((r,))} IS NOT NULL" for r in self.required) or "true"
+        plain_missing = (f"CASE WHEN {complete} THEN {empty} ELSE filter(array(" + ", ".join(
             f"CASE WHEN {self._plain((r,))} IS NULL THEN {_lit(_json_path((r,)))} END" for r in self.required)
-            + "), x -> x IS NOT NULL)")
+            + "), x -> x IS NOT NULL) END")
         cols = [(self._c("parsed"), parsed),
                 (self._c("rootobj"), f"{fast} OR {root_is_obj}"),
-                (self._c("mismatch"), f"CASE WHEN {fast} THEN {plain_mismatch} ELSE array_sort({slow_mismatch}) END"),
+                (self._c("mismatch"), f"CASE WHEN {fast} THEN {empty} ELSE array_sort({slow_mismatch}) END"),
                 (self._c("missing"), f"CASE WHEN {fast} THEN {plain_missing} "
                                      f"ELSE filter(array({', '.join(missing)}), x -> x IS NOT NULL) END")]
         if self.strict:
