@@ -80,13 +80,14 @@ def revert_bad_load(decoded: DataFrame, snapshot: DataFrame, commit_user: str) -
 
 def complete_sparse_events(decoded: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Decoded records, each once, with ``n_filled``: null payload fields of facility events take their last earlier value."""
-    once = decoded.dropDuplicates(BROKER_KEY)
-    events = with_snapshot(once.filter(is_facility_event()), snapshot)
+    # split first: copies of a record agree, and each row is then shuffled for one side only
+    events, others = (decoded.filter(side).dropDuplicates(BROKER_KEY) for side in (is_facility_event(), ~is_facility_event()))
+    events = with_snapshot(events, snapshot)
     placed = ordered_scan(events, ["FacilityID"], PLACE, latest=list(PAYLOAD_FIELDS)).filter("not from_snapshot")
     filled = [(F.col(n).isNull() & F.col(f"latest_{n}").isNotNull()).cast("int") for n in PAYLOAD_FIELDS]
     values = {n: F.coalesce(n, f"latest_{n}").alias(n) for n in PAYLOAD_FIELDS}
     completed = placed.select(*[values.get(c, F.col(c)) for c in decoded.columns], sum(filled[1:], filled[0]).alias("n_filled"))
-    return completed.unionByName(once.filter(~is_facility_event()).withColumn("n_filled", F.lit(0)))
+    return completed.unionByName(others.withColumn("n_filled", F.lit(0)))
 
 
 def exposure_restatements(decoded: DataFrame, snapshot: DataFrame, first: date, last: date) -> DataFrame:
