@@ -49,9 +49,8 @@ TEXT_OUTPUT_TOPIC = "test-events-output"
 KEYS = ("partition", "offset")
 
 
-# Session setting: deal messages over this many tasks before decoding them.  It costs
-# a shuffle of the whole log and only helps where a few unsplittable files hold it, so
-# it is off unless set.
+# Session setting: deal messages over this many tasks before decoding them.  Batch decodes
+# deal them anyway, over as many tasks as shuffles have; streams only if it is set.
 PUBLISHED = "topic string, key string, value string"
 SPREAD_CONF = "spark.sluice.spreadPartitions"
 
@@ -77,9 +76,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def change_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change-log records as text with their broker position; raw bytes are not carried along."""
-    log = src.with_message_text(log_table(spark, data_dir, "change_log", spread=True))
-    return log.select("topic", "partition", "offset", "timestamp", "original")
+    """Change-log records as text with their broker position; raw bytes are not carried along.
+
+    Decoding costs far more than a shuffle, and a few files may hold the whole
+    log, so its records are dealt over all cores by their position.
+    """
+    log = log_table(spark, data_dir, "change_log").select("topic", "partition", "offset", "timestamp", "value")
+    return src.with_message_text(stream.deal_records(log, _spread(spark))).select("topic", "partition", "offset", "timestamp", "original")
 
 
 # Landed strict decodes of change logs in this application, by input fingerprint.

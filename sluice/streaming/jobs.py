@@ -76,6 +76,13 @@ def spread(stream: DataFrame, partitions: int | None) -> DataFrame:
     return stream.repartition(partitions) if partitions else stream
 
 
+def deal_records(log: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal a log's records evenly over tasks by their broker position, as many as shuffles have unless given."""
+    spark = log.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return log.repartition(n, "topic", "partition", "offset")
+
+
 def validate_and_route_stream(log_stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
                               partitions: int | None = None, duration_s: int | None = None,
                               valid_topic: str = VALID_TOPIC, invalid_topic: str = INVALID_TOPIC):
