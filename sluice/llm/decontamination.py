@@ -3,13 +3,16 @@
 Test items are cut into windows of consecutive words, in lower case for A-Z.
 Their words are numbered, and one automaton holds all windows as sequences of
 numbers, which takes a fraction of the memory that their characters would.
-Every document is scanned once, whole.  Hits are mapped back to character
+Every document is scanned once, whole; the automaton skips passages with two
+neighbouring words that are nowhere neighbours in the items, since no window
+can lie across them.  Hits are mapped back to character
 offsets of the original text.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import ahocorasick
@@ -29,10 +32,16 @@ _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 class Windows(NamedTuple):
-    """The numbers of the test items' words (0 for all others), and the automaton over their windows."""
+    """The numbers of the test items' words (0 for all others), and the automaton over their windows.
+
+    ``pairs`` has a sorted code for every two neighbouring words of an item,
+    ``shortest`` is the number of words of the shortest window.
+    """
 
     numbers: dict[bytes, int]
     automaton: ahocorasick.Automaton
+    pairs: np.ndarray
+    shortest: int
 
 
 def build_windows(items: list[tuple[object, str | None]], window: int) -> Windows:
@@ -43,8 +52,10 @@ def build_windows(items: list[tuple[object, str | None]], window: int) -> Window
     """
     numbers: dict[bytes, int] = {}
     patterns: dict[tuple[int, ...], tuple[int, set]] = {}
+    neighbours: set[tuple[int, int]] = set()
     for item, text in items:
         words = tuple(numbers.setdefault(w, len(numbers) + 1) for w in (text or "").encode().translate(_NORMAL).split())
+        neighbours.update(zip(words, words[1:]))
         for k in range(max(1, len(words) - window + 1) if words else 0):
             part = words[k:k + window]
             patterns.setdefault(part, (len(part), set()))[1].add(item)
@@ -53,7 +64,21 @@ def build_windows(items: list[tuple[object, str | None]], window: int) -> Window
         automaton.add_word(pattern, value)
     if patterns:
         automaton.make_automaton()
-    return Windows(numbers, automaton)
+    pairs = np.array(sorted(neighbours), np.int64).reshape(-1, 2)
+    return Windows(numbers, automaton, pairs[:, 0] * (len(numbers) + 1) + pairs[:, 1], min(map(len, patterns), default=0))
+
+
+def passages(windows: Windows, numbers: np.ndarray) -> Iterator[tuple[int, list[int]]]:
+    """Where a window may lie in a sequence of word numbers: the first position and the numbers of each passage."""
+    joined = (numbers[:-1] > 0) & (numbers[1:] > 0)
+    at = np.flatnonzero(joined)
+    codes = numbers[at] * (len(windows.numbers) + 1) + numbers[at + 1]
+    found = np.searchsorted(windows.pairs, codes)
+    joined[at] = windows.pairs[np.minimum(found, len(windows.pairs) - 1)] == codes if len(windows.pairs) else False
+    bounds = np.concatenate([[0], np.flatnonzero(~joined) + 1, [len(numbers)]])
+    for k in np.flatnonzero(np.diff(bounds) >= windows.shortest):
+        if numbers[bounds[k]]:
+            yield int(bounds[k]), numbers[bounds[k]:bounds[k + 1]].tolist()
 
 
 def scan(windows: Windows, text: bytes) -> tuple[int, np.ndarray, set]:
@@ -62,10 +87,11 @@ def scan(windows: Windows, text: bytes) -> tuple[int, np.ndarray, set]:
     items: set = set()
     change = np.zeros(len(words) + 1, np.int64)
     if words and len(windows.automaton):
-        for last, (n, found) in windows.automaton.iter(tuple([windows.numbers.get(w, 0) for w in words])):
-            change[last + 1 - n] += 1
-            change[last + 1] -= 1
-            items |= found
+        for start, part in passages(windows, np.array([windows.numbers.get(w, 0) for w in words], np.int64)):
+            for last, (n, found) in windows.automaton.iter(tuple(part)):
+                change[start + last + 1 - n] += 1
+                change[start + last + 1] -= 1
+                items |= found
     return len(words), np.flatnonzero(np.cumsum(change[:-1])) if items else np.zeros(0, np.int64), items
 
 

@@ -35,6 +35,12 @@ ORDERS = 3
 MEMBER_BITS = 26
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for sets as small as a text's, sorting is several times faster than hashing."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text.
 
@@ -51,7 +57,7 @@ def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
     out = []
     for n, end in zip(counts.tolist(), ends.tolist()):
         if n >= width:
-            out.append(np.unique(rolled[end - n:end - width + 1]))
+            out.append(_distinct(rolled[end - n:end - width + 1]))
         elif n:
             own = words[end - n:end] + np.arange(1, n + 1, dtype=np.uint64)
             out.append(mix(mix(own).sum(keepdims=True) + np.uint64(n)))

@@ -3,7 +3,7 @@ import re
 import time
 
 
-from sluice.llm.decontamination import mark_contamination, remove_contaminated
+from sluice.llm.decontamination import build_windows, mark_contamination, remove_contaminated, scan
 from sluice.llm.personal_data import (_DISGUISE, _HINT_WORD, _HINTS, _luhn, find_personal_data, find_plain, mark_personal_data,
                                       redact, redact_personal_data)
 
@@ -108,6 +108,24 @@ def brute_force_hits(text, items, window):
     return len(doc), len(hits), sorted(found)
 
 
+def test_the_automaton_only_reads_where_a_window_can_lie():
+    windows = build_windows([("x", "one two three four five"), ("y", "six seven eight")], 4)
+    read = []
+
+    class Recorder:
+        def __len__(self):
+            return len(windows.automaton)
+
+        def iter(self, numbers):
+            read.append(len(numbers))
+            return windows.automaton.iter(numbers)
+
+    text = "two one four three " * 500 + "one two three four " + "other seven six " * 500 + "six seven eight"
+    n, hits, items = scan(windows._replace(automaton=Recorder()), text.encode())
+    assert (n, hits.tolist(), items) == (3507, [*range(2000, 2004), *range(3504, 3507)], {"x", "y"})
+    assert sum(read) == 7
+
+
 def test_contamination_matches_brute_force(spark):
     rnd = random.Random(3)
     word = lambda: rnd.choice(["a", "B", "cé", "D1", "e"])
