@@ -66,10 +66,9 @@ def decode_strict(df: DataFrame, text_col: str = "original", step: str = "decode
     keep_last_duplicate_keys(df.sparkSession)
     out = _decoder(True, empty_as_null_objects).apply(df, text_col)
     code, trace = F.col("__dec_code"), F.col("__dec_trace")
-    ok = code.isNull()
     passthrough = [F.col(f"`{c}`") for c in df.columns]
-    record = [F.when(ok, F.col(n)).alias(n) for n in (*RECORD_NAMES, *STRICT_FLAGS)]
-    error = F.when(~ok, F.struct(F.lit(step).alias("step"), code.alias("message"), trace.alias("trace")))
+    record = [F.col(n) for n in (*RECORD_NAMES, *STRICT_FLAGS)]
+    error = F.when(code.isNotNull(), F.struct(F.lit(step).alias("step"), code.alias("message"), trace.alias("trace")))
     return evaluate_once(out.select(*passthrough, *record, error.alias("error")))
 
 
@@ -179,15 +178,17 @@ def typed_projection(decoded: DataFrame, keys: tuple[str, ...] = ("partition", "
         "maturity_date": ("MaturityDate", parse_date(F.col("MaturityDate"))),
         "last_modified": ("LastModifiedDate", parse_utc_datetime(F.col("LastModifiedDate"))),
     }
-    errors = [F.when(val.isNull() & F.col(src).isNotNull() & (F.col(src) != ""), F.lit(src))
-              for src, val in typed.values()]
+    # a projection of their own, so that each text is parsed once for its value and its error
+    v = v.select("*", *[val.alias(name) for name, (_, val) in typed.items()])
+    errors = [F.when(F.col(name).isNull() & F.col(src).isNotNull() & (F.col(src) != ""), F.lit(src))
+              for name, (src, _) in typed.items()]
     return v.select(
         *keys,
         F.col("FacilityID").alias("facility_id"),
         F.col("Customer_ID").alias("customer_id"),
         F.col("Status").alias("status"),
         F.upper(strip_space(F.col("Currency"))).alias("currency"),
-        *[val.alias(name) for name, (_, val) in typed.items()],
+        *typed,
         F.col("replayId").alias("replay_id"),
         F.array_sort(F.filter(F.array(*errors), lambda x: x.isNotNull())).alias("type_errors"),
     )
